@@ -1,0 +1,17 @@
+"""Broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it.
+
+    Meant for dimension tables (teams, ignore patterns) whose size does not grow
+    with the data. The count reads the small side once; beyond the bound the
+    planner's own size-based choice (shuffle join, adaptive re-planning) applies.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

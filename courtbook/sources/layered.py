@@ -153,6 +153,15 @@ class LayeredTable:
             return self.spark.createDataFrame([], self._schema)
         return df.drop(LOAD_COLUMN)
 
+    def scan(self, predicate: str | Column | None = None) -> DataFrame:
+        """Production rows where ``predicate`` is TRUE (all rows when it is blank).
+
+        Read straight from the files, so the filter reaches the Parquet scan;
+        rows where the predicate is NULL are left out.
+        """
+        df = self.production()
+        return df if _is_blank(predicate) else df.where(is_true(predicate))
+
     def read(self, predicate: str | Column | None = None, force_refresh: bool = False) -> DataFrame:
         """Production rows where ``predicate`` is TRUE, served from a kept copy.
 

@@ -213,7 +213,7 @@ def _gamelog_batches(batches):
 
 
 def _count(c: Column) -> Column:
-    return F.try_cast(F.regexp_replace(c, ",", ""), "bigint")
+    return F.regexp_replace(c, ",", "").try_cast("bigint")
 
 
 def parse_gamelogs(pages: DataFrame) -> DataFrame:
@@ -233,8 +233,8 @@ def parse_gamelogs(pages: DataFrame) -> DataFrame:
     return raw.select(
         "cache_key",
         F.nullif(F.regexp_extract("url", url_parts, 1), F.lit("")).alias("slug"),
-        F.try_cast(F.nullif(F.regexp_extract("url", url_parts, 2), F.lit("")), "int").alias("season"),
-        F.try_cast("rk", "int").alias("rk"),
+        F.nullif(F.regexp_extract("url", url_parts, 2), F.lit("")).try_cast("int").alias("season"),
+        F.col("rk").try_cast("int").alias("rk"),
         F.try_to_date("date").alias("game_date"),
         F.col("team"),
         F.regexp_replace("opp", "^@", "").alias("opp"),

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from courtbook.functions.columns import cache_key
 from courtbook.functions.html import extract_tables, parse_html, select_texts
 from courtbook.schema import CURRENT_SEASON
+from courtbook.session import ship_package
 
 # Base of every game-log URL the scraper requests.
 GAMELOG_BASE_URL = "https://stats.hoopsledger.example/players/"
@@ -135,6 +136,7 @@ def _cells_batches(batches):
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """One row per body slot of every table: cache_key, table/row/col index, header, value."""
+    ship_package(pages.sparkSession)
     return pages.select("cache_key", "html").mapInPandas(_cells_batches, TABLE_CELL_SCHEMA)
 
 
@@ -163,6 +165,7 @@ def html_select(pages: DataFrame, selectors: list[str] = PAGE_SELECTORS) -> Data
                     out.append((key, sel, pos, text))
             yield pd.DataFrame(out, columns=SELECT_SCHEMA.fieldNames())
 
+    ship_package(pages.sparkSession)
     return pages.select("cache_key", "html").mapInPandas(run, SELECT_SCHEMA)
 
 
@@ -224,6 +227,7 @@ def parse_gamelogs(pages: DataFrame) -> DataFrame:
     row per page that failed). 'Did Not Play' rows have NULL minutes, field
     goals and points; minutes 'MM:SS' become whole minutes.
     """
+    ship_package(pages.sparkSession)
     raw = pages.select("cache_key", "url", "html").mapInPandas(_gamelog_batches, GAMELOG_RAW_SCHEMA)
     url_parts = "(?i)/players/(.+?)/gamelog/([0-9]+)"
     dnp = F.col("mp") == DID_NOT_PLAY

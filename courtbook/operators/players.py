@@ -237,6 +237,9 @@ def top_scorers(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def scoring_report(lines: DataFrame, players: DataFrame, clean_name) -> DataFrame:
     """One row per players row: cleaned name and current-line scoring figures."""
+    from courtbook.session import ship_package
+
+    ship_package(players.sparkSession)
     games = current_lines(lines).where(F.col("points").isNotNull())
     agg = games.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("games"),

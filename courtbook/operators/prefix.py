@@ -39,9 +39,7 @@ def running_sums(
     an arbitrary order among themselves.
     """
     names = list(sums)
-    staged = df.withColumn("_chunk", chunk)
-    for name, expr in sums.items():
-        staged = staged.withColumn(f"_v_{name}", expr)
+    staged = df.select("*", chunk.alias("_chunk"), *[e.alias(f"_v_{n}") for n, e in sums.items()])
 
     totals = staged.groupBy(key, "_chunk").agg(
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names]
@@ -57,12 +55,7 @@ def running_sums(
     inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = staged
-    for n in names:
-        local = local.withColumn(f"_l_{n}", F.sum(f"_v_{n}").over(inside))
-
+    local = staged.select("*", *[F.sum(f"_v_{n}").over(inside).alias(f"_l_{n}") for n in names])
     joined = local.join(offsets, [key, "_chunk"], "inner")
-    for n in names:
-        joined = joined.withColumn(n, F.col(f"_o_{n}") + F.col(f"_l_{n}"))
-    drop = ["_chunk"] + [f"_{p}_{n}" for n in names for p in ("v", "l", "o")]
-    return joined.drop(*drop)
+    keep = [c for c in df.columns if c not in names]
+    return joined.select(*keep, *[(F.col(f"_o_{n}") + F.col(f"_l_{n}")).alias(n) for n in names])

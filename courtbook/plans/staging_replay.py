@@ -4,27 +4,26 @@ The log records calls made against a staged table: ``append`` and ``replace``
 add one load batch of lines, ``delete`` and ``replace`` remove staged rows where
 a predicate is true, ``truncate`` empties staging and ``promote`` moves
 everything staged to production. Applying the calls one by one would rewrite
-staging once per delete. Instead, every added row's fate is decided directly:
-
-* a row added by action *a* leaves staging at the first later action that
-  either removes everything (truncate, promote, delete without predicate) or
-  removes rows matching a predicate that is true for it;
-* if that action is a promotion the row ends in production, otherwise it is
-  gone; with no such action it is still staged.
-
-Positions in the log come from running counts (chunked by day, so the log is
-never sorted in one task). "The next action of kind k after a" is the action
-whose running count of kind k is one more than a's: an equi-join on
-(kind, occurrence), unique per action. Each added row is then checked against
-every distinct predicate once; predicates are the log's own SQL conditions,
-parsed by Spark on the driver, so their number is bounded and checked.
+staging once per delete. Instead, every added row's fate is decided directly.
+
+Calls that empty staging (truncate, promote, delete without predicate) cut the
+log into *epochs*. A row added in an epoch is removed when a later predicate
+call of the same epoch is true for it; otherwise the call that closes the
+epoch decides: a promotion moves it to production, any other closing call
+drops it, and in the still open epoch it stays staged.
+
+Positions and epochs come from running counts over the log (chunked by day,
+so the log is never sorted in one task). For each add call the predicate
+calls after it in its epoch are listed from the log alone, which is small
+next to the lines, and broadcast with a checked size. The lines themselves are
+never shuffled: each row is checked against its own list of predicates with
+``exists``. Predicates are the log's own SQL conditions, parsed by Spark on
+the driver, so their number is bounded and checked.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.operators.broadcast import broadcast_if_small
@@ -33,7 +32,6 @@ from courtbook.sources.layered import is_true
 
 ADDING = ("append", "replace")
 MAX_PREDICATES = 10_000
-_UNCONDITIONAL = 0
 
 
 def _normalise_log(actions: DataFrame, dataset: str) -> DataFrame:
@@ -62,73 +60,64 @@ def collect_predicates(log: DataFrame) -> list[str]:
 def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
     """Lines added by the log with ``layer`` 'staging' or 'production' (removed rows dropped).
 
-    ``lines`` must carry ``batch_id``; each add action contributes every line
-    of its batch, once per action, repeats included.
+    ``lines`` must carry ``batch_id``; each add call contributes every line of
+    its batch, once per call, repeats included.
     """
     log = _normalise_log(actions, dataset)
     predicates = collect_predicates(log)
-    pred_id = {p: i + 1 for i, p in enumerate(predicates)}
 
-    # Kind of removal event each action is: 0 = removes everything, i = predicate i.
-    kind = F.when(
-        F.col("action").isin("truncate", "promote")
-        | ((F.col("action") == "delete") & F.col("predicate").isNull()),
-        F.lit(_UNCONDITIONAL),
+    pred_id = F.lit(None).cast("int")
+    if predicates:
+        pred_id = F.when(F.lit(False), F.lit(None))
+        for i, p in enumerate(predicates, start=1):
+            pred_id = pred_id.when(F.col("predicate") == p, F.lit(i))
+    clears = F.col("action").isin("truncate", "promote") | (
+        (F.col("action") == "delete") & F.col("predicate").isNull())
+    typed = log.select(
+        "*", F.lit(dataset).alias("dataset_key"), clears.alias("clears"),
+        F.when(F.col("action").isin("delete", "replace"), pred_id).alias("pred_id"),
     )
-    for p, i in pred_id.items():
-        kind = kind.when(F.col("action").isin("delete", "replace") & (F.col("predicate") == p), F.lit(i))
-    kinds = list(range(len(predicates) + 1))
-    typed = log.withColumn("kind", kind).withColumn("dataset_key", F.lit(dataset))
-    counts = {f"n{k}": (F.col("kind") == k).cast("bigint") for k in kinds}
-    counts["seq"] = F.lit(1).cast("bigint")
     numbered = running_sums(
-        typed,
-        "dataset_key",
-        [F.col("issued_at"), F.col("action_id")],
-        F.to_date("issued_at"),
-        {k: F.coalesce(v, F.lit(0).cast("bigint")) for k, v in counts.items()},
+        typed, "dataset_key", [F.col("issued_at"), F.col("action_id")], F.to_date("issued_at"),
+        {"seq": F.lit(1).cast("bigint"), "cleared": F.col("clears").cast("bigint")},
     ).cache()
 
-    # Every removal event, addressed by (kind, its occurrence number of that kind).
-    events = numbered.where(F.col("kind").isNotNull()).select(
-        "kind",
-        F.coalesce(*[F.when(F.col("kind") == k, F.col(f"n{k}")) for k in kinds]).alias("occurrence"),
-        F.col("seq").alias("event_seq"),
-        (F.col("action") == "promote").alias("event_promotes"),
+    # Epoch e is closed by the (e+1)-th clearing call; other calls belong to epoch 'cleared'.
+    closes = numbered.where("clears").select(
+        (F.col("cleared") - 1).alias("epoch"), F.col("seq").alias("close_seq"),
+        (F.col("action") == "promote").alias("close_promotes"),
+    )
+    removals = numbered.where(~F.col("clears") & F.col("pred_id").isNotNull()).select(
+        F.col("cleared").alias("epoch"), F.col("seq").alias("event_seq"), "pred_id"
+    )
+    adds = numbered.where(F.col("action").isin(*ADDING) & F.col("batch_id").isNotNull()).select(
+        F.col("cleared").alias("epoch"), F.col("seq").alias("add_seq"), "batch_id"
     )
-    adds = numbered.where(F.col("action").isin(*ADDING) & F.col("batch_id").isNotNull())
-    wanted = adds.select(
-        "seq", "batch_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(k).alias("kind"), (F.col(f"n{k}") + 1).alias("occurrence")) for k in kinds
-        ])).alias("w"),
-    ).select("seq", "batch_id", "w.kind", "w.occurrence")
-    nexts = wanted.join(events, ["kind", "occurrence"], "inner")
-    schedule = nexts.groupBy("seq", "batch_id").agg(
-        F.max(F.when(F.col("kind") == _UNCONDITIONAL, F.col("event_seq"))).alias("all_seq"),
-        F.max(F.when(F.col("kind") == _UNCONDITIONAL, F.col("event_promotes"))).alias("all_promotes"),
-        F.map_from_entries(F.collect_list(F.when(
-            F.col("kind") != _UNCONDITIONAL, F.struct("kind", "event_seq")))).alias("pred_seq"),
+    later = adds.join(removals, "epoch").where(F.col("event_seq") > F.col("add_seq")).groupBy(
+        "add_seq").agg(F.collect_list("pred_id").alias("later_preds"))
+    schedule = adds.join(later, "add_seq", "left").join(closes, "epoch", "left").select(
+        "batch_id",
+        F.coalesce("later_preds", F.array().cast("array<int>")).alias("_later_preds"),
+        F.col("close_seq").alias("_close_seq"),
+        F.col("close_promotes").alias("_close_promotes"),
     )
-    all_adds = adds.select("seq", "batch_id").join(schedule, ["seq", "batch_id"], "left")
-    add_side = broadcast_if_small(all_adds.select(
-        F.col("seq").alias("_add_seq"), "batch_id", F.col("all_seq").alias("_all_seq"),
-        F.col("all_promotes").alias("_all_promotes"), F.col("pred_seq").alias("_pred_seq"),
-    ), max_rows=1_000_000)
+    add_side = broadcast_if_small(schedule, max_rows=1_000_000)
+
+    def removed_by(p: Column) -> Column:
+        test = F.when(F.lit(False), F.lit(False))
+        for i, text in enumerate(predicates, start=1):
+            test = test.when(p == i, is_true(text))
+        return F.coalesce(test, F.lit(False))
 
     rows = lines.join(add_side, "batch_id", "inner")
-    removal_terms = [
-        F.when(is_true(p), F.element_at(F.col("_pred_seq"), F.lit(i)))
-        for p, i in pred_id.items()
-    ]
-    first_pred = reduce(lambda a, b: F.least(a, b), removal_terms) if removal_terms else F.lit(None)
-    first_pred = first_pred.cast("bigint")
-    all_seq = F.col("_all_seq")
-    staged = all_seq.isNull() & first_pred.isNull()
-    promoted = all_seq.isNotNull() & F.col("_all_promotes") & (first_pred.isNull() | (first_pred > all_seq))
-    layer = F.when(staged, F.lit("staging")).when(promoted, F.lit("production"))
+    removed = F.exists("_later_preds", removed_by) if predicates else F.lit(False)
+    layer = (
+        F.when(removed, F.lit(None))
+        .when(F.col("_close_seq").isNull(), F.lit("staging"))
+        .when(F.col("_close_promotes"), F.lit("production"))
+    )
     out = rows.withColumn("layer", layer).where(F.col("layer").isNotNull())
-    return out.drop("_add_seq", "_all_seq", "_all_promotes", "_pred_seq")
+    return out.drop("_later_preds", "_close_seq", "_close_promotes")
 
 
 def replay_in_order(table, actions: DataFrame, lines: DataFrame, dataset: str) -> None:

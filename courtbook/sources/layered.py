@@ -160,7 +160,9 @@ class LayeredTable:
         rows where the predicate is NULL are left out.
         """
         df = self.production()
-        return df if _is_blank(predicate) else df.where(is_true(predicate))
+        # A plain condition: where() already drops NULL results, and unlike a
+        # coalesce() around it, it can be pushed into the Parquet scan.
+        return df if _is_blank(predicate) else df.where(predicate_column(predicate))
 
     def read(self, predicate: str | Column | None = None, force_refresh: bool = False) -> DataFrame:
         """Production rows where ``predicate`` is TRUE, served from a kept copy.
@@ -177,7 +179,7 @@ class LayeredTable:
             self._cached_version = self._production_version
         if _is_blank(predicate):
             return self._cached
-        return self._cached.where(is_true(predicate))
+        return self._cached.where(predicate_column(predicate))
 
     # ------------------------------------------------------------ writes
     def append(self, rows: DataFrame) -> None:

@@ -18,7 +18,11 @@ def test_scan_filter_is_pushed_down(spark, sf001):
     table = LayeredTable(spark, tempfile.mkdtemp(), "box_scores")
     table.append(read_table(spark, sf001, "game_lines"))
     table.promote()
-    plan = plan_of(table.scan("season BETWEEN 2001 AND 2003 AND points >= 30"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_of(table.scan("season BETWEEN 2001 AND 2003 AND points >= 30"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
     assert pushed and "GreaterThanOrEqual(points,30)" in pushed[0]
 
@@ -41,8 +45,13 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_running_totals_never_window_by_player_alone(spark, sf001):
+def test_running_totals_never_window_raw_rows_by_player_alone(spark, sf001):
+    # Only per-(player, day) totals are windowed by player; windows over the rows
+    # themselves are partitioned by player and chunk, so one busy player spreads out.
     plan = plan_of(running_totals(read_table(spark, sf001, "game_lines")))
-    for line in plan.split("\n"):
-        if "Exchange hashpartitioning(player_id" in line:
-            assert "_chunk" in line, line
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    over_rows = [line for line in windows if "sum(_v_" in line]
+    over_totals = [line for line in windows if "sum(_t_" in line]
+    assert over_rows and over_totals
+    for line in over_rows:
+        assert "_chunk" in line.split("specifiedwindowframe")[0], line

@@ -70,7 +70,9 @@ def test_running_sums_match_a_plain_window(spark):
     want = {}
     for k in {r[0] for r in rows}:
         acc, n = 0, 0
-        for key, t, v, i in sorted((rk, t, v, i) for i, (rk, t, v) in enumerate(rows) if rk == k):
+        ordered = sorted(((rk, t, v, i) for i, (rk, t, v) in enumerate(rows) if rk == k),
+                         key=lambda x: (x[1], x[3]))
+        for key, t, v, i in ordered:
             acc += v
             n += 1
             want[(key, i)] = (acc, n)

@@ -109,6 +109,20 @@ def fetch_error_report(cache: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- extraction
 
+def spread_for_parsing(pages: DataFrame, key: str = "cache_key") -> DataFrame:
+    """Hash-spread pages over enough tasks for CPU-bound parsing in Python.
+
+    Pages reach the parser after a shuffle that adaptive execution sizes by
+    bytes, which for pages means very few, long tasks. An explicit partition
+    count (at least the cluster's parallelism and the shuffle setting) keeps
+    every core parsing. Keys are unique here, so the spread is even.
+    """
+    spark = pages.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * 2,
+            int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return pages.repartition(n, key)
+
+
 TABLE_CELL_SCHEMA = T.StructType([
     T.StructField("cache_key", T.StringType()),
     T.StructField("table_index", T.IntegerType()),
@@ -137,7 +151,7 @@ def _cells_batches(batches):
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """One row per body slot of every table: cache_key, table/row/col index, header, value."""
     ship_package(pages.sparkSession)
-    return pages.select("cache_key", "html").mapInPandas(_cells_batches, TABLE_CELL_SCHEMA)
+    return spread_for_parsing(pages.select("cache_key", "html")).mapInPandas(_cells_batches, TABLE_CELL_SCHEMA)
 
 
 SELECT_SCHEMA = T.StructType([
@@ -166,7 +180,7 @@ def html_select(pages: DataFrame, selectors: list[str] = PAGE_SELECTORS) -> Data
             yield pd.DataFrame(out, columns=SELECT_SCHEMA.fieldNames())
 
     ship_package(pages.sparkSession)
-    return pages.select("cache_key", "html").mapInPandas(run, SELECT_SCHEMA)
+    return spread_for_parsing(pages.select("cache_key", "html")).mapInPandas(run, SELECT_SCHEMA)
 
 
 # Leaf header names of the game-log table's columns, as printed on the page.
@@ -228,7 +242,8 @@ def parse_gamelogs(pages: DataFrame) -> DataFrame:
     goals and points; minutes 'MM:SS' become whole minutes.
     """
     ship_package(pages.sparkSession)
-    raw = pages.select("cache_key", "url", "html").mapInPandas(_gamelog_batches, GAMELOG_RAW_SCHEMA)
+    raw = spread_for_parsing(pages.select("cache_key", "url", "html")).mapInPandas(
+        _gamelog_batches, GAMELOG_RAW_SCHEMA)
     url_parts = "(?i)/players/(.+?)/gamelog/([0-9]+)"
     dnp = F.col("mp") == DID_NOT_PLAY
     minutes = F.when(F.col("mp").contains(":"), _count(F.substring_index("mp", ":", 1))).otherwise(

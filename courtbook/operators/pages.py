@@ -78,7 +78,8 @@ def fetch_plan(frontier: DataFrame, cache: DataFrame, override: bool = False) ->
     planned = with_cache_key(frontier, selector=None)
     if override:
         return planned
-    cached = with_cache_key(cache).where(F.col("http_status") == 200).select("cache_key")
+    # Distinct keys, combined map-side, so a page fetched many times is one row.
+    cached = with_cache_key(cache).where(F.col("http_status") == 200).select("cache_key").distinct()
     return planned.join(cached, "cache_key", "left_anti")
 
 

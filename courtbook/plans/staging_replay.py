@@ -13,9 +13,10 @@ epoch decides: a promotion moves it to production, any other closing call
 drops it, and in the still open epoch it stays staged.
 
 Positions and epochs come from running counts over the log (chunked by day,
-so the log is never sorted in one task). For each add call the predicate
-calls after it in its epoch are listed from the log alone, which is small
-next to the lines, and broadcast with a checked size. The lines themselves are
+so the log is never sorted in one task). For each add call the distinct
+predicates used later in its epoch are listed from the log alone, through
+each predicate's last use per epoch; the lists are bounded by the number of
+distinct predicates and broadcast with a checked size. The lines themselves are
 never shuffled: each row is checked against its own list of predicates with
 ``exists``. Predicates are the log's own SQL conditions, parsed by Spark on
 the driver, so their number is bounded and checked.
@@ -93,8 +94,11 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
     adds = numbered.where(F.col("action").isin(*ADDING) & F.col("batch_id").isNotNull()).select(
         F.col("cleared").alias("epoch"), F.col("seq").alias("add_seq"), "batch_id"
     )
-    later = adds.join(removals, "epoch").where(F.col("event_seq") > F.col("add_seq")).groupBy(
-        "add_seq").agg(F.collect_list("pred_id").alias("later_preds"))
+    # A predicate matters to an add call when its last use in the epoch comes later;
+    # each call's list is then a set of distinct predicates, bounded like them.
+    last_use = removals.groupBy("epoch", "pred_id").agg(F.max("event_seq").alias("last_seq"))
+    later = adds.join(last_use, "epoch").where(F.col("last_seq") > F.col("add_seq")).groupBy(
+        "add_seq").agg(F.collect_set("pred_id").alias("later_preds"))
     schedule = adds.join(later, "add_seq", "left").join(closes, "epoch", "left").select(
         "batch_id",
         F.coalesce("later_preds", F.array().cast("array<int>")).alias("_later_preds"),

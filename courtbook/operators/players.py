@@ -96,7 +96,8 @@ def rolling_average(lines: DataFrame, span: int = 10) -> DataFrame:
     S(g) - S(g - span): a join on (player_id, game number), which is unique per
     row and so spreads evenly however many games one player has.
     """
-    numbered = _numbered_current_games(lines).cache()
+    # Both sides share one subtree; Spark reuses its shuffles instead of recomputing.
+    numbered = _numbered_current_games(lines)
     earlier = numbered.select(
         "player_id",
         (F.col("game_no") + span).alias("game_no"),

@@ -35,7 +35,8 @@ ADDING = ("append", "replace")
 MAX_PREDICATES = 10_000
 
 
-def _normalise_log(actions: DataFrame, dataset: str) -> DataFrame:
+def normalised_log(actions: DataFrame, dataset: str) -> DataFrame:
+    """One dataset's log: repeats of an action_id dropped, action lower-cased, blank predicates NULL."""
     pred = F.trim(F.col("predicate"))
     return (
         actions.where(F.col("dataset") == dataset)
@@ -64,7 +65,7 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
     ``lines`` must carry ``batch_id``; each add call contributes every line of
     its batch, once per call, repeats included.
     """
-    log = _normalise_log(actions, dataset)
+    log = normalised_log(actions, dataset)
     predicates = collect_predicates(log)
 
     pred_id = F.lit(None).cast("int")
@@ -122,27 +123,3 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
     )
     out = rows.withColumn("layer", layer).where(F.col("layer").isNotNull())
     return out.drop("_later_preds", "_close_seq", "_close_promotes")
-
-
-def replay_in_order(table, actions: DataFrame, lines: DataFrame, dataset: str) -> None:
-    """Apply a (small) action log call by call to a ``LayeredTable``.
-
-    The straightforward reading of the log, one Spark write per call; used to
-    check ``fates`` and for short logs where each step should be visible.
-    """
-    log = _normalise_log(actions, dataset).orderBy("issued_at", "action_id").collect()
-    for a in log:
-        batch = lines.where(F.col("batch_id") == a["batch_id"]) if a["batch_id"] is not None else None
-        if a["action"] == "append" and batch is not None:
-            table.append(batch)
-        elif a["action"] == "replace":
-            if batch is None:
-                table.delete_where(a["predicate"]) if a["predicate"] else None
-            else:
-                table.replace_where(a["predicate"], batch)
-        elif a["action"] == "delete":
-            table.delete_where(a["predicate"])
-        elif a["action"] == "truncate":
-            table.truncate()
-        elif a["action"] == "promote":
-            table.promote()

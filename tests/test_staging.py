@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from courtbook.plans.staging_replay import fates, replay_in_order
+from courtbook.plans.staging_replay import normalised_log, fates
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.layered import LayeredTable, SchemaConflict
 from courtbook.sources.tables import read_table
@@ -28,6 +28,26 @@ def bag(df):
     return sorted(tuple(r) for r in df.select("name", "points").collect())
 
 
+def replay_in_order(table, actions, lines, dataset):
+    """Brute force: apply a short action log call by call through a LayeredTable."""
+    log = normalised_log(actions, dataset).orderBy("issued_at", "action_id").collect()
+    for a in log:
+        batch = lines.where(F.col("batch_id") == a["batch_id"]) if a["batch_id"] is not None else None
+        if a["action"] == "append" and batch is not None:
+            table.append(batch)
+        elif a["action"] == "replace":
+            if batch is not None:
+                table.replace_where(a["predicate"], batch)
+            elif a["predicate"]:
+                table.delete_where(a["predicate"])
+        elif a["action"] == "delete":
+            table.delete_where(a["predicate"])
+        elif a["action"] == "truncate":
+            table.truncate()
+        elif a["action"] == "promote":
+            table.promote()
+
+
 def test_delete_keeps_rows_where_predicate_is_null(table):
     table.delete_where("points > 15")
     assert bag(table.staged()) == [("A", 10), ("C", None)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtbook.operators.lines import classify_lines, scoring_games
 from courtbook.functions.columns import guarded_ratio, status_clean
-from courtbook.plans.staging_replay import fates
+from courtbook.plans.staging_replay import fates, load_outcomes
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.session import work_dir
 from courtbook.sources.layered import LayeredTable
@@ -113,6 +113,18 @@ def stage_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("layer", *GAME_LINE_COLUMNS)
 
 
+def stage_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per append or replace call of the box_scores log: where its rows ended up.
+
+    For reviewers: of the rows each load added, how many were deleted in
+    review, dropped by a truncation or unconditional delete, promoted to
+    production, or are still staged after the whole log.
+    """
+    return load_outcomes(
+        read_table(spark, data_dir, "stage_actions"), read_table(spark, data_dir, "game_lines"), BOX_SCORES
+    )
+
+
 def game_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage valid lines and quarantine invalid ones with the first rule they fail.
 

@@ -59,11 +59,14 @@ def collect_predicates(log: DataFrame) -> list[str]:
     return [r["predicate"] for r in rows]
 
 
-def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
-    """Lines added by the log with ``layer`` 'staging' or 'production' (removed rows dropped).
-
-    ``lines`` must carry ``batch_id``; each add call contributes every line of
-    its batch, once per call, repeats included.
+def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, adds): every line each add call contributes, with its fate, and the add calls.
+
+    ``rows`` carries the lines' columns plus ``_add_seq`` (the adding call's
+    position in the log) and ``_fate``: 'deleted' (a later predicate call of its
+    epoch is true for it), 'cleared' (its epoch was closed by a truncate or a
+    delete without predicate), 'promoted', or 'staged' (its epoch is still open).
+    ``adds`` has one row per add call: add_seq, action_id, issued_at, action, batch_id.
     """
     log = normalised_log(actions, dataset)
     predicates = collect_predicates(log)
@@ -93,7 +96,8 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
         F.col("cleared").alias("epoch"), F.col("seq").alias("event_seq"), "pred_id"
     )
     adds = numbered.where(F.col("action").isin(*ADDING) & F.col("batch_id").isNotNull()).select(
-        F.col("cleared").alias("epoch"), F.col("seq").alias("add_seq"), "batch_id"
+        F.col("cleared").alias("epoch"), F.col("seq").alias("add_seq"),
+        "action_id", "issued_at", "action", "batch_id",
     )
     # A predicate matters to an add call when its last use in the epoch comes later;
     # each call's list is then a set of distinct predicates, bounded like them.
@@ -102,6 +106,7 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
         "add_seq").agg(F.collect_set("pred_id").alias("later_preds"))
     schedule = adds.join(later, "add_seq", "left").join(closes, "epoch", "left").select(
         "batch_id",
+        F.col("add_seq").alias("_add_seq"),
         F.coalesce("later_preds", F.array().cast("array<int>")).alias("_later_preds"),
         F.col("close_seq").alias("_close_seq"),
         F.col("close_promotes").alias("_close_promotes"),
@@ -116,10 +121,50 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
 
     rows = lines.join(add_side, "batch_id", "inner")
     removed = F.exists("_later_preds", removed_by) if predicates else F.lit(False)
-    layer = (
-        F.when(removed, F.lit(None))
-        .when(F.col("_close_seq").isNull(), F.lit("staging"))
-        .when(F.col("_close_promotes"), F.lit("production"))
+    fate = (
+        F.when(removed, F.lit("deleted"))
+        .when(F.col("_close_seq").isNull(), F.lit("staged"))
+        .when(F.col("_close_promotes"), F.lit("promoted"))
+        .otherwise(F.lit("cleared"))
     )
+    out = rows.withColumn("_fate", fate).drop("_later_preds", "_close_seq", "_close_promotes")
+    return out, adds.drop("epoch")
+
+
+def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
+    """Lines added by the log with ``layer`` 'staging' or 'production' (removed rows dropped).
+
+    ``lines`` must carry ``batch_id``; each add call contributes every line of
+    its batch, once per call, repeats included.
+    """
+    rows, _ = _added_rows(actions, lines, dataset)
+    layer = F.when(F.col("_fate") == "staged", F.lit("staging")).when(
+        F.col("_fate") == "promoted", F.lit("production"))
     out = rows.withColumn("layer", layer).where(F.col("layer").isNotNull())
-    return out.drop("_later_preds", "_close_seq", "_close_promotes")
+    return out.drop("_add_seq", "_fate")
+
+
+def load_outcomes(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
+    """Per add call (append or replace) of the log: where its rows ended up.
+
+    Columns: action_id, issued_at, action, batch_id, rows_added, and of those
+    rows_deleted (removed by a later predicate call in review), rows_cleared
+    (dropped by a truncate or an unconditional delete), rows_promoted and
+    rows_staged (still awaiting review). The four parts add up to rows_added.
+    Counts combine map-side per add call, so a large batch is never gathered.
+    """
+    rows, adds = _added_rows(actions, lines, dataset)
+
+    def count_of(fate: str) -> Column:
+        return F.count(F.when(F.col("_fate") == fate, F.lit(1))).alias(f"rows_{fate}")
+
+    counts = rows.groupBy("_add_seq").agg(
+        F.count(F.lit(1)).alias("rows_added"),
+        *[count_of(f) for f in ("deleted", "cleared", "promoted", "staged")],
+    ).withColumnRenamed("_add_seq", "add_seq")
+    zero = F.lit(0).cast("bigint")
+    return adds.join(counts, "add_seq", "left").select(
+        "action_id", "issued_at", "action", "batch_id",
+        *[F.coalesce(c, zero).alias(c) for c in
+          ("rows_added", "rows_deleted", "rows_cleared", "rows_promoted", "rows_staged")],
+    )

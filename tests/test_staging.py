@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from courtbook.plans.staging_replay import normalised_log, fates
+from courtbook.plans.staging_replay import fates, load_outcomes, normalised_log
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.layered import LayeredTable, SchemaConflict
 from courtbook.sources.tables import read_table
@@ -109,11 +109,13 @@ def test_invalid_table_name(spark):
         LayeredTable(spark, tempfile.mkdtemp(), "x; drop table y")
 
 
-def test_action_replay_matches_call_by_call(spark, sf001):
-    lines = read_table(spark, sf001, "game_lines")
+def made_up_actions(spark, lines):
+    """A made-up action log over the first six load batches, with odd entries:
+    blank and padded predicates, upper-case keywords, a repeated action_id, a
+    batch with no lines and an empty-predicate replace."""
+    import datetime as dt
+
     batches = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").limit(6).collect()]
-    # A made-up action log with odd entries: blank and padded predicates, upper-case
-    # keywords, a repeated action_id, a batch with no lines and an empty-predicate replace.
     log = [
         (1, "append", None, batches[0]), (2, "append", "", batches[1]),
         (3, "delete", " POINTS > 20 ", None), (4, "promote", None, None),
@@ -124,12 +126,16 @@ def test_action_replay_matches_call_by_call(spark, sf001):
         (12, "replace", "points IS NULL AND status = 'final'", batches[0]),
         (13, "delete", "minutes < 0", None),
     ]
-    import datetime as dt
-    actions = spark.createDataFrame(
+    return spark.createDataFrame(
         [(aid, "box_scores", act, pred, b, dt.datetime(2000, 1, 1) + dt.timedelta(hours=aid), "tester")
          for aid, act, pred, b in log],
         "action_id long, dataset string, action string, predicate string, batch_id long, "
         "issued_at timestamp_ntz, issued_by string")
+
+
+def test_action_replay_matches_call_by_call(spark, sf001):
+    lines = read_table(spark, sf001, "game_lines")
+    actions = made_up_actions(spark, lines)
     fast = fates(actions, lines, "box_scores").select("layer", *GAME_LINE_COLUMNS).toPandas()
     table = LayeredTable(spark, tempfile.mkdtemp(), "box_scores")
     table.append(lines.limit(0))
@@ -140,3 +146,70 @@ def test_action_replay_matches_call_by_call(spark, sf001):
     cols = list(fast.columns)
     assert len(fast) > 0
     assert rows_of(fast, cols) == rows_of(slow, cols)
+
+
+def modelled_outcomes(spark, actions, lines):
+    """Brute force: a plain-Python model of the log that tracks each staged row's add call.
+
+    Predicate truth per line comes from Spark (the predicates are Spark SQL);
+    the rest is a list of (add action_id, line index) pairs, replayed call by call.
+    """
+    from collections import Counter
+
+    from courtbook.sources.layered import is_true
+
+    log = normalised_log(actions, "box_scores").orderBy("issued_at", "action_id").collect()
+    preds = sorted({a["predicate"] for a in log if a["predicate"]})
+    table = lines.select("batch_id", *[is_true(p).alias(f"p{i}") for i, p in enumerate(preds)]).collect()
+    truth = {p: [r[f"p{i}"] for r in table] for i, p in enumerate(preds)}
+    by_batch = {}
+    for idx, r in enumerate(table):
+        by_batch.setdefault(r["batch_id"], []).append(idx)
+    staged, counts, info = [], Counter(), {}
+
+    def remove(predicate):
+        nonlocal staged
+        keep = []
+        for origin, idx in staged:
+            if predicate is None or truth[predicate][idx]:
+                counts[(origin, "deleted" if predicate else "cleared")] += 1
+            else:
+                keep.append((origin, idx))
+        staged = keep
+
+    for a in log:
+        act, pred, batch = a["action"], a["predicate"], a["batch_id"]
+        if act == "replace" and pred:
+            remove(pred)
+        elif act == "delete":
+            remove(pred)
+        elif act == "truncate":
+            remove(None)
+        elif act == "promote":
+            for origin, _ in staged:
+                counts[(origin, "promoted")] += 1
+            staged = []
+        if act in ("append", "replace") and batch is not None:
+            info[a["action_id"]] = (act, batch)
+            added = by_batch.get(batch, [])
+            counts[(a["action_id"], "added")] += len(added)
+            staged += [(a["action_id"], idx) for idx in added]
+    for origin, _ in staged:
+        counts[(origin, "staged")] += 1
+    kinds = ("added", "deleted", "cleared", "promoted", "staged")
+    return sorted((aid, act, batch, *[counts[(aid, k)] for k in kinds]) for aid, (act, batch) in info.items())
+
+
+@pytest.mark.parametrize("real_log", [False, True])
+def test_load_outcomes_match_a_model(spark, sf001, real_log):
+    lines = read_table(spark, sf001, "game_lines")
+    actions = read_table(spark, sf001, "stage_actions") if real_log else made_up_actions(spark, lines)
+    got = sorted(
+        (r.action_id, r.action, r.batch_id, r.rows_added, r.rows_deleted, r.rows_cleared,
+         r.rows_promoted, r.rows_staged)
+        for r in load_outcomes(actions, lines, "box_scores").collect())
+    want = modelled_outcomes(spark, actions, lines)
+    assert len(got) > 0
+    assert got == want
+    for row in got:
+        assert row[3] == sum(row[4:])

@@ -222,7 +222,8 @@ FROM players p LEFT JOIN a ON p.player_id = a.player_id
 
 def team_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's score per game from its players' current lines, with the winner."""
-    return team_ops.team_game_scores(_lines(spark, data_dir), read_table(spark, data_dir, "teams"))
+    return team_ops.team_game_scores(_lines(spark, data_dir), read_table(spark, data_dir, "teams")).drop(
+        "opp_team_id")
 
 
 TEAM_GAME_SCORES_SQL = f"""
@@ -260,6 +261,48 @@ GROUP BY g.team_id, g.season, t.team_name
 """
 
 
+def team_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record against each opponent over games both teams played."""
+    teams = read_table(spark, data_dir, "teams")
+    return team_ops.head_to_head(team_ops.team_game_scores(_lines(spark, data_dir), teams), teams)
+
+
+TEAM_HEAD_TO_HEAD_SQL = f"""
+WITH {_CURRENT},
+s AS (SELECT game_id, team_id, CAST(sum(coalesce(points, 0)) AS BIGINT) AS points,
+             max(opp_team_id) AS opp_team_id
+      FROM current GROUP BY game_id, team_id),
+g AS (SELECT s.team_id, s.opp_team_id, s.points, o.points AS opp
+      FROM s JOIN s o ON o.game_id = s.game_id AND o.team_id = s.opp_team_id)
+SELECT g.team_id, t.abbrev, g.opp_team_id, u.abbrev AS opp_abbrev, count(*) AS games,
+       CAST(sum(CASE WHEN points > opp THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+       CAST(sum(CASE WHEN points < opp THEN 1 ELSE 0 END) AS BIGINT) AS losses,
+       CAST(sum(CASE WHEN points = opp THEN 1 ELSE 0 END) AS BIGINT) AS ties,
+       CAST(sum(points) AS BIGINT) AS points_for, CAST(sum(opp) AS BIGINT) AS points_against
+FROM g LEFT JOIN teams t ON t.team_id = g.team_id LEFT JOIN teams u ON u.team_id = g.opp_team_id
+GROUP BY g.team_id, t.abbrev, g.opp_team_id, u.abbrev
+"""
+
+
+def player_home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, points and average per player at home and away, over current lines."""
+    return player_ops.home_away_splits(_lines(spark, data_dir))
+
+
+PLAYER_HOME_AWAY_SPLITS_SQL = f"""
+WITH {_CURRENT},
+a AS (SELECT player_id,
+             count(*) FILTER (WHERE is_home) AS hg, coalesce(sum(points) FILTER (WHERE is_home), 0) AS hp,
+             count(*) FILTER (WHERE NOT is_home) AS ag, coalesce(sum(points) FILTER (WHERE NOT is_home), 0) AS ap
+      FROM current WHERE points IS NOT NULL GROUP BY player_id)
+SELECT player_id, hg AS home_games, CAST(hp AS BIGINT) AS home_points,
+       CASE WHEN hg = 0 THEN 0.0 ELSE CAST(hp AS DOUBLE) / hg END AS home_average,
+       ag AS away_games, CAST(ap AS BIGINT) AS away_points,
+       CASE WHEN ag = 0 THEN 0.0 ELSE CAST(ap AS DOUBLE) / ag END AS away_average
+FROM a
+"""
+
+
 # ------------------------------------------------------------- arrays
 
 def player_array_summary(spark: SparkSession, data_dir: str) -> DataFrame:

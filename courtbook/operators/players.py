@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.functions.columns import guarded_ratio, status_clean
@@ -188,6 +188,31 @@ def points_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def home_away_splits(lines: DataFrame) -> DataFrame:
+    """Per player over current games: games, points and average at home and away.
+
+    One aggregate with conditional sums, so both venues come from a single
+    map-side-combined pass instead of a pivot. A venue without games has 0
+    games, 0 points and a 0.0 average.
+    """
+    games = current_lines(lines).where(F.col("points").isNotNull())
+    home = F.col("is_home")
+    agg = games.groupBy("player_id").agg(
+        F.count(F.when(home, F.lit(1))).alias("home_games"),
+        F.coalesce(F.sum(F.when(home, F.col("points"))), F.lit(0)).cast("bigint").alias("home_points"),
+        F.count(F.when(~home, F.lit(1))).alias("away_games"),
+        F.coalesce(F.sum(F.when(~home, F.col("points"))), F.lit(0)).cast("bigint").alias("away_points"),
+    )
+
+    def average(points: str, n: str) -> Column:
+        return F.when(F.col(n) == 0, F.lit(0.0)).otherwise(F.col(points).cast("double") / F.col(n))
+
+    return agg.select(
+        "player_id", "home_games", "home_points", average("home_points", "home_games").alias("home_average"),
+        "away_games", "away_points", average("away_points", "away_games").alias("away_average"),
+    )
+
+
 def distinct_players_per_season(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct players per season (relative s.d. ``rsd``)."""
     return (

@@ -31,7 +31,7 @@ def team_game_scores(lines: DataFrame, teams: DataFrame) -> DataFrame:
     names = broadcast_if_small(teams.select("team_id", "abbrev"), max_rows=100_000)
     with_opp = scores.join(opp, ["game_id", "opp_team_id"], "left")
     return with_opp.join(names, "team_id", "left").select(
-        "game_id", "season", "team_id", "abbrev", "points", "opp_points",
+        "game_id", "season", "team_id", "abbrev", "opp_team_id", "points", "opp_points",
         F.when(F.col("points") != F.col("opp_points"), F.col("points") > F.col("opp_points"))
         .alias("won"),
     )
@@ -51,3 +51,26 @@ def season_standings(scores: DataFrame, teams: DataFrame) -> DataFrame:
     return agg.join(names, "team_id", "left").select(
         "team_id", "season", "team_name", "wins", "losses", "ties", "points_for", "points_against"
     )
+
+
+def head_to_head(scores: DataFrame, teams: DataFrame) -> DataFrame:
+    """Record of each team against each opponent over games both teams played.
+
+    One aggregate keyed by (team, opponent): a pair of teams is one group of
+    at most one row per game between them, combined map-side.
+    """
+    counted = scores.where(F.col("opp_points").isNotNull())
+    agg = counted.groupBy("team_id", "opp_team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum((F.col("points") > F.col("opp_points")).cast("bigint")).alias("wins"),
+        F.sum((F.col("points") < F.col("opp_points")).cast("bigint")).alias("losses"),
+        F.sum((F.col("points") == F.col("opp_points")).cast("bigint")).alias("ties"),
+        F.sum("points").alias("points_for"),
+        F.sum("opp_points").alias("points_against"),
+    )
+    names = broadcast_if_small(teams.select("team_id", "abbrev"), max_rows=100_000)
+    opp_names = names.select(F.col("team_id").alias("opp_team_id"), F.col("abbrev").alias("opp_abbrev"))
+    return agg.join(names, "team_id", "left").join(opp_names, "opp_team_id", "left").select(
+        "team_id", "abbrev", "opp_team_id", "opp_abbrev", "games", "wins", "losses", "ties",
+        "points_for", "points_against",
+    )

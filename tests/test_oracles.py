@@ -12,7 +12,8 @@ JOBS = [
     (stats, "player_scoring_streaks"), (stats, "player_career_high"),
     (stats, "player_season_totals"), (stats, "top_scorers_per_season"),
     (stats, "player_scoring_report"), (stats, "team_game_scores"),
-    (stats, "team_season_standings"), (stats, "player_array_summary"),
+    (stats, "team_season_standings"), (stats, "team_head_to_head"),
+    (stats, "player_home_away_splits"), (stats, "player_array_summary"),
     (stats, "season_arrays_to_games"), (stats, "game_lines_dedup_latest"),
     (stats, "late_lines_report"), (stats, "rescrape_corrections"),
     (staging, "table_scan"), (staging, "table_scan_where"),
@@ -31,7 +32,8 @@ def test_job_matches_sql(spark, sf01, module, name):
 
 
 DIRTY = ["player_totals", "player_rolling_average", "player_scoring_streaks",
-         "team_game_scores", "player_array_summary", "rescrape_corrections"]
+         "team_game_scores", "team_head_to_head", "player_home_away_splits",
+         "player_array_summary", "rescrape_corrections"]
 
 
 @pytest.mark.parametrize("name", DIRTY)

@@ -3,7 +3,7 @@ trimmed before shuffles, and the skewed per-player work is not one window per pl
 
 import tempfile
 
-from courtbook.jobs import stats
+from courtbook.jobs import sources, stats
 from courtbook.operators.lines import current_lines
 from courtbook.operators.players import running_totals
 from courtbook.sources.layered import LayeredTable
@@ -30,7 +30,8 @@ def test_scan_filter_is_pushed_down(spark, sf001):
 def test_statistics_run_without_python(spark, sf001):
     for job in (stats.player_totals, stats.player_efficiency, stats.player_running_totals,
                 stats.player_rolling_average, stats.player_scoring_streaks, stats.top_scorers_per_season,
-                stats.team_season_standings, stats.player_array_summary):
+                stats.team_season_standings, stats.team_head_to_head, stats.player_home_away_splits,
+                stats.player_array_summary):
         plan = plan_of(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
 
@@ -55,3 +56,13 @@ def test_running_totals_never_window_raw_rows_by_player_alone(spark, sf001):
     assert over_rows and over_totals
     for line in over_rows:
         assert "_chunk" in line.split("specifiedwindowframe")[0], line
+
+
+def test_ignore_patterns_are_joined_not_inlined(spark, sf001):
+    # The per-repository regexes come from a broadcast side; the file listing is
+    # matched against them without passing through Python.
+    plan = plan_of(sources.path_exclude(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    probe_side = plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
+    assert "ArrowEval" not in probe_side
+    assert "regexp_like" in plan.lower() or "rlike" in plan.lower()

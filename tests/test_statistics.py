@@ -186,3 +186,20 @@ def test_array_summary_and_flattening(spark):
                   for r in arrays.arrays_to_games(df.withColumn("player_id", F.lit(1)).withColumn("season", F.lit(2020))).collect())
     assert [x for x in flat if x[0] == 4] == [(4, 1, 10, 15), (4, 2, 20, None)]
     assert not [x for x in flat if x[0] in (3, 7)]
+
+
+def test_last_running_total_equals_totals(spark, sf01):
+    # The running figures after each player's last game agree with the plain totals,
+    # the busiest (skewed) player included.
+    from courtbook.sources.tables import read_table
+
+    lines = read_table(spark, sf01, "game_lines")
+    last = (players.running_totals(lines).groupBy("player_id")
+            .agg(F.max(F.struct("game_number", "running_points")).alias("last"))
+            .select("player_id", F.col("last.game_number").alias("games"),
+                    F.col("last.running_points").alias("points")))
+    totals = players.player_totals(lines).select(
+        "player_id", F.col("games_played").alias("games"), F.col("total_points").alias("points"))
+    a = sorted(tuple(r) for r in last.collect())
+    b = sorted(tuple(r) for r in totals.collect())
+    assert a == b and any(r[0] == 77 for r in a)

@@ -42,4 +42,6 @@ def staged_lines(spark: SparkSession, staging: str, schema: T.StructType) -> Dat
 
 
 def quarantined_lines(spark: SparkSession, quarantine: str, schema: T.StructType) -> DataFrame:
-    return read_epochs(spark, quarantine, schema.add("reason", T.StringType()))
+    # A new schema: StructType.add would change the caller's (often a DataFrame's cached) schema.
+    with_reason = T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
+    return read_epochs(spark, quarantine, with_reason)

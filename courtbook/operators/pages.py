@@ -7,6 +7,8 @@ Parsing HTML runs per page in Python workers over Arrow batches
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -184,21 +186,61 @@ def html_select(pages: DataFrame, selectors: list[str] = PAGE_SELECTORS) -> Data
     return spread_for_parsing(pages.select("cache_key", "html")).mapInPandas(run, SELECT_SCHEMA)
 
 
+def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], fields: T.StructType,
+                carry: Sequence[str] = ("cache_key", "url")) -> DataFrame:
+    """Rows a caller-supplied parser extracts from each page, run in Python workers.
+
+    ``parser(html)`` yields one dict per extracted row, keyed by the names of
+    ``fields`` (a missing key gives NULL; values must suit the field types).
+    Output: the ``carry`` columns, ``row_no`` (the row's position among its
+    page's rows, from 0), the fields, and ``error``: NULL on parsed rows, set on
+    one row per page whose parser raised, whose rows are then left out. Pages
+    travel in Arrow batches; filter them before this step, as Spark cannot push
+    filters through Python.
+    """
+    ship_package(pages.sparkSession)
+    carry = list(carry)
+    names = fields.fieldNames()
+    schema = T.StructType(
+        [pages.schema[c] for c in carry]
+        + [T.StructField("row_no", T.IntegerType())]
+        + list(fields.fields)
+        + [T.StructField("error", T.StringType())]
+    )
+    blank = [None] * len(names)
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for values in zip(*(pdf[c] for c in carry), pdf["html"]):
+                head, html = values[:-1], values[-1]
+                try:
+                    rows = list(parser(html)) if html is not None else []
+                except Exception as exc:  # a page that cannot be parsed is reported, not dropped silently
+                    out.append((*head, None, *blank, f"{type(exc).__name__}: {exc}"))
+                    continue
+                out.extend((*head, i, *[row.get(n) for n in names], None) for i, row in enumerate(rows))
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    return spread_for_parsing(pages.select(*carry, "html"), carry[0]).mapInPandas(run, schema)
+
+
 # Leaf header names of the game-log table's columns, as printed on the page.
 GAMELOG_COLUMNS = {"Rk": "rk", "Date": "date", "Tm": "team", "Opp": "opp",
                    "MP": "mp", "FG": "fg", "FGA": "fga", "PTS": "pts"}
 GAMELOG_TABLE_ID = "pgl_basic"
 DID_NOT_PLAY = "Did Not Play"
 
-GAMELOG_RAW_SCHEMA = T.StructType(
-    [T.StructField("cache_key", T.StringType()), T.StructField("url", T.StringType()),
-     T.StructField("row_no", T.IntegerType())]
-    + [T.StructField(v, T.StringType()) for v in GAMELOG_COLUMNS.values()]
-    + [T.StructField("error", T.StringType())]
-)
+# The game-log table's cells, as text, in the order of GAMELOG_COLUMNS.
+GAMELOG_FIELDS = T.StructType([T.StructField(v, T.StringType()) for v in GAMELOG_COLUMNS.values()])
+
 
+def gamelog_rows(html: str):
+    """The cells of the page's first 'pgl_basic' table, one dict per body row.
 
-def _gamelog_rows(html: str):
+    Keys are the values of GAMELOG_COLUMNS; rows repeating the header ('Rk'
+    in the first cell) are skipped; a page without such a table gives no rows.
+    """
     tables = [t for t in extract_tables(parse_html(html)) if t.attrs.get("id") == GAMELOG_TABLE_ID]
     if not tables:
         return
@@ -208,26 +250,12 @@ def _gamelog_rows(html: str):
         names = [row[c] for row in table.header if c < len(row) and row[c] is not None]
         leaf.append(names[-1] if names else None)
     index = {name: leaf.index(name) for name in GAMELOG_COLUMNS if name in leaf}
-    for r, row in enumerate(table.body):
-        values = [row[index[name]] if name in index and index[name] < len(row) else None
-                  for name in GAMELOG_COLUMNS]
-        if values[0] == "Rk":
+    for row in table.body:
+        values = {field: row[index[name]] if name in index and index[name] < len(row) else None
+                  for name, field in GAMELOG_COLUMNS.items()}
+        if values["rk"] == "Rk":
             continue
-        yield r, values
-
-
-def _gamelog_batches(batches):
-    width = len(GAMELOG_COLUMNS)
-    for pdf in batches:
-        out = []
-        for key, url, html in zip(pdf["cache_key"], pdf["url"], pdf["html"]):
-            try:
-                rows = list(_gamelog_rows(html)) if html is not None else []
-            except Exception as exc:  # a page that cannot be parsed is reported, not staged
-                out.append((key, url, None, *([None] * width), f"{type(exc).__name__}: {exc}"))
-                continue
-            out.extend((key, url, r, *values, None) for r, values in rows)
-        yield pd.DataFrame(out, columns=GAMELOG_RAW_SCHEMA.fieldNames())
+        yield values
 
 
 def _count(c: Column) -> Column:
@@ -242,9 +270,7 @@ def parse_gamelogs(pages: DataFrame) -> DataFrame:
     row per page that failed). 'Did Not Play' rows have NULL minutes, field
     goals and points; minutes 'MM:SS' become whole minutes.
     """
-    ship_package(pages.sparkSession)
-    raw = spread_for_parsing(pages.select("cache_key", "url", "html")).mapInPandas(
-        _gamelog_batches, GAMELOG_RAW_SCHEMA)
+    raw = parse_pages(pages, gamelog_rows, GAMELOG_FIELDS)
     url_parts = "(?i)/players/(.+?)/gamelog/([0-9]+)"
     dnp = F.col("mp") == DID_NOT_PLAY
     minutes = F.when(F.col("mp").contains(":"), _count(F.substring_index("mp", ":", 1))).otherwise(

@@ -123,3 +123,38 @@ def test_fetch_ids_are_stable_across_retries(spark):
     first = sorted(r.fetch_id for r in fetch_pages(plan, made_up_fetch, batch_id=7).collect())
     second = sorted(r.fetch_id for r in fetch_pages(plan, made_up_fetch, batch_id=7).collect())
     assert first == second
+
+
+def test_caller_parser_rows_and_errors(spark, sf01):
+    # A caller-supplied parser: the <title> text and the number of tables of each page;
+    # it raises on pages with no <title>, which must be reported once each, not dropped.
+    import re
+
+    from pyspark.sql import types as T
+
+    def title_and_tables(html):
+        m = re.search(r"<title>(.*?)</title>", html, re.S)
+        if m is None:
+            raise ValueError("page without a title")
+        yield {"title": m.group(1).strip(), "tables": html.count("<table")}
+
+    fields = T.StructType([T.StructField("title", T.StringType()), T.StructField("tables", T.LongType())])
+    # Plus one made-up page without a title, so the error path is always exercised.
+    no_title = spark.createDataFrame([("made-up-key", "https://x.example/p", "<html><body>none")],
+                                     "cache_key string, url string, html string")
+    pages = ops.latest_pages(read_table(spark, sf01, "page_cache")).select(
+        "cache_key", "url", "html").unionByName(no_title)
+    got = ops.parse_pages(pages, title_and_tables, fields).toPandas()
+    src = pages.select("cache_key", "html").toPandas()
+    want_ok, want_err = {}, set()
+    for key, html in zip(src.cache_key, src.html):
+        try:
+            want_ok[key] = next(title_and_tables(html))
+        except ValueError:
+            want_err.add(key)
+    ok = got[got.error.isna()]
+    assert len(got) == len(src) and set(ok.cache_key) == set(want_ok)
+    assert "made-up-key" in want_err
+    assert set(got[got.error.notna()].cache_key) == want_err
+    for key, title, tables, row_no in zip(ok.cache_key, ok.title, ok.tables, ok.row_no):
+        assert (title, tables, row_no) == (want_ok[key]["title"], want_ok[key]["tables"], 0)

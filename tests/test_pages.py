@@ -158,3 +158,24 @@ def test_caller_parser_rows_and_errors(spark, sf01):
     assert set(got[got.error.notna()].cache_key) == want_err
     for key, title, tables, row_no in zip(ok.cache_key, ok.title, ok.tables, ok.row_no):
         assert (title, tables, row_no) == (want_ok[key]["title"], want_ok[key]["tables"], 0)
+
+
+def test_title_and_heading_texts_match_a_regex_reading(spark, sf01):
+    # An independent reading of the same pages: drop comments and scripts, take each
+    # <title> / <h1> element, strip inner tags, decode entities, collapse whitespace.
+    import html as html_lib
+    import re
+
+    def plain(fragment):
+        text = html_lib.unescape(re.sub(r"<[^>]*>", "", fragment))
+        return re.sub(r"\s+", " ", text).strip()
+
+    want = set()
+    for r in jobs.page_cache_latest(spark, sf01).select("cache_key", "html").collect():
+        page = re.sub(r"(?s)<!--.*?-->|<script\b.*?</script>", "", r.html)
+        for tag in ("title", "h1"):
+            for pos, m in enumerate(re.finditer(rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}>", page)):
+                want.add((r.cache_key, tag, pos, plain(m.group(1))))
+    got = {(r.cache_key, r.selector, r.position, r.text)
+           for r in jobs.html_select(spark, sf01).where("selector IN ('title', 'h1')").collect()}
+    assert want and got == want

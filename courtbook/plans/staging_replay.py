@@ -27,12 +27,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.operators.broadcast import broadcast_if_small
 from courtbook.operators.prefix import running_sums
 from courtbook.sources.layered import is_true
 
 ADDING = ("append", "replace")
 MAX_PREDICATES = 10_000
+# Limits of the add-call schedule that is broadcast to the lines: rows (add calls) and the
+# predicate ids listed over all of them, which can be many per row.
+MAX_BROADCAST_ADDS = 1_000_000
+MAX_BROADCAST_PREDICATE_REFS = 5_000_000
+
+
+def _broadcast_if_bounded(schedule: DataFrame) -> DataFrame:
+    """Hint a broadcast of the schedule when both its rows and its list entries are bounded.
+
+    Beyond either bound the lines are joined to it by a shuffle on batch_id,
+    where adaptive execution splits a batch holding many lines.
+    """
+    size = schedule.agg(
+        F.count(F.lit(1)).alias("adds"),
+        F.coalesce(F.sum(F.size("_later_preds")), F.lit(0)).alias("refs"),
+    ).first()
+    if size["adds"] <= MAX_BROADCAST_ADDS and size["refs"] <= MAX_BROADCAST_PREDICATE_REFS:
+        return F.broadcast(schedule)
+    return schedule
 
 
 def normalised_log(actions: DataFrame, dataset: str) -> DataFrame:
@@ -111,7 +129,7 @@ def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[Dat
         F.col("close_seq").alias("_close_seq"),
         F.col("close_promotes").alias("_close_promotes"),
     )
-    add_side = broadcast_if_small(schedule, max_rows=1_000_000)
+    add_side = _broadcast_if_bounded(schedule)
 
     def removed_by(p: Column) -> Column:
         test = F.when(F.lit(False), F.lit(False))

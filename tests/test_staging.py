@@ -213,3 +213,28 @@ def test_load_outcomes_match_a_model(spark, sf001, real_log):
     assert got == want
     for row in got:
         assert row[3] == sum(row[4:])
+
+
+def test_replay_without_broadcast_gives_the_same_rows(spark, sf001, monkeypatch):
+    # Beyond the broadcast bounds the lines are joined to the schedule by a shuffle instead.
+    from courtbook.plans import staging_replay
+
+    lines = read_table(spark, sf001, "game_lines")
+    actions = made_up_actions(spark, lines)
+    broadcast = fates(actions, lines, "box_scores").select("layer", *GAME_LINE_COLUMNS).toPandas()
+    monkeypatch.setattr(staging_replay, "MAX_BROADCAST_ADDS", 0)
+    # Without the hint the planner would still broadcast a small schedule by its size; turn that off.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for key in keys:
+        spark.conf.set(key, "-1")
+    try:
+        shuffled_df = fates(actions, lines, "box_scores")
+        plan = shuffled_df._jdf.queryExecution().sparkPlan().toString()
+        outer_join = next(line for line in plan.split("\n") if "Join" in line)
+        assert "SortMergeJoin" in outer_join and "batch_id" in outer_join, outer_join
+        shuffled = shuffled_df.select("layer", *GAME_LINE_COLUMNS).toPandas()
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    cols = list(broadcast.columns)
+    assert len(broadcast) > 0 and rows_of(broadcast, cols) == rows_of(shuffled, cols)

@@ -10,7 +10,7 @@ from courtbook.operators import arrays, lines as lines_ops, players as player_op
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.tables import read_table
 
-# Current lines: the latest scrape per (game, player), as SQL for the oracles below.
+# Current lines: the latest scrape per (game, player), as SQL for the result statements below.
 _CURRENT = """
 current AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.operators.prefix import running_sums
+from courtbook.session import checkpoint_root
 from courtbook.sources.layered import is_true
 
 ADDING = ("append", "replace")
@@ -100,10 +101,13 @@ def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[Dat
         "*", F.lit(dataset).alias("dataset_key"), clears.alias("clears"),
         F.when(F.col("action").isin("delete", "replace"), pred_id).alias("pred_id"),
     )
+    # The numbered log feeds several joins below; a checkpoint in the session's shared
+    # checkpoint folder computes it once and cuts its lineage.
+    checkpoint_root(log.sparkSession)
     numbered = running_sums(
         typed, "dataset_key", [F.col("issued_at"), F.col("action_id")], F.to_date("issued_at"),
         {"seq": F.lit(1).cast("bigint"), "cleared": F.col("clears").cast("bigint")},
-    ).cache()
+    ).checkpoint()
 
     # Epoch e is closed by the (e+1)-th clearing call; other calls belong to epoch 'cleared'.
     closes = numbered.where("clears").select(

@@ -186,6 +186,10 @@ def html_select(pages: DataFrame, selectors: list[str] = PAGE_SELECTORS) -> Data
     return spread_for_parsing(pages.select("cache_key", "html")).mapInPandas(run, SELECT_SCHEMA)
 
 
+# Rows handed back to Spark per Arrow batch by ``parse_pages``.
+PARSED_ROWS_PER_BATCH = 10_000
+
+
 def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], fields: T.StructType,
                 carry: Sequence[str] = ("cache_key", "url")) -> DataFrame:
     """Rows a caller-supplied parser extracts from each page, run in Python workers.
@@ -208,10 +212,11 @@ def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], field
         + [T.StructField("error", T.StringType())]
     )
     blank = [None] * len(names)
+    columns = schema.fieldNames()
 
     def run(batches):
+        out = []
         for pdf in batches:
-            out = []
             for values in zip(*(pdf[c] for c in carry), pdf["html"]):
                 head, html = values[:-1], values[-1]
                 try:
@@ -220,7 +225,11 @@ def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], field
                     out.append((*head, None, *blank, f"{type(exc).__name__}: {exc}"))
                     continue
                 out.extend((*head, i, *[row.get(n) for n in names], None) for i, row in enumerate(rows))
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                if len(out) >= PARSED_ROWS_PER_BATCH:  # bounded memory, whatever the pages hold
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return spread_for_parsing(pages.select(*carry, "html"), carry[0]).mapInPandas(run, schema)
 

@@ -136,9 +136,29 @@ TABLE_CELL_SCHEMA = T.StructType([
 ])
 
 
-def _cells_batches(batches):
+# Rows handed back to Spark per Arrow batch by the page parsers below.
+PARSED_ROWS_PER_BATCH = 10_000
+
+
+def _in_frames(rows, columns: list[str]):
+    """Group a lazy stream of row tuples into pandas frames of bounded size.
+
+    Parsers emit rows one page at a time; handing them back in frames of
+    PARSED_ROWS_PER_BATCH rows keeps a worker's memory bounded however many
+    rows the pages of one input batch hold.
+    """
+    chunk = []
+    for row in rows:
+        chunk.append(row)
+        if len(chunk) >= PARSED_ROWS_PER_BATCH:
+            yield pd.DataFrame(chunk, columns=columns)
+            chunk = []
+    if chunk:
+        yield pd.DataFrame(chunk, columns=columns)
+
+
+def _cell_rows(batches):
     for pdf in batches:
-        out = []
         for key, html in zip(pdf["cache_key"], pdf["html"]):
             if html is None:
                 continue
@@ -147,8 +167,11 @@ def _cells_batches(batches):
                 width = len(heads)
                 for r, row in enumerate(table.body):
                     for c in range(width):
-                        out.append((key, table.index, r, c, heads[c], row[c] if c < len(row) else None))
-        yield pd.DataFrame(out, columns=TABLE_CELL_SCHEMA.fieldNames())
+                        yield key, table.index, r, c, heads[c], row[c] if c < len(row) else None
+
+
+def _cells_batches(batches):
+    return _in_frames(_cell_rows(batches), TABLE_CELL_SCHEMA.fieldNames())
 
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
@@ -172,24 +195,21 @@ def html_select(pages: DataFrame, selectors: list[str] = PAGE_SELECTORS) -> Data
     """Text of elements matching each CSS selector, one row per match, per page."""
     wanted = list(selectors)
 
-    def run(batches):
+    def matches(batches):
         for pdf in batches:
-            out = []
             for key, html in zip(pdf["cache_key"], pdf["html"]):
                 if html is None:
                     continue
                 for sel, pos, text in select_texts(parse_html(html), wanted):
-                    out.append((key, sel, pos, text))
-            yield pd.DataFrame(out, columns=SELECT_SCHEMA.fieldNames())
+                    yield key, sel, pos, text
+
+    def run(batches):
+        return _in_frames(matches(batches), SELECT_SCHEMA.fieldNames())
 
     ship_package(pages.sparkSession)
     return spread_for_parsing(pages.select("cache_key", "html")).mapInPandas(run, SELECT_SCHEMA)
 
 
-# Rows handed back to Spark per Arrow batch by ``parse_pages``.
-PARSED_ROWS_PER_BATCH = 10_000
-
-
 def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], fields: T.StructType,
                 carry: Sequence[str] = ("cache_key", "url")) -> DataFrame:
     """Rows a caller-supplied parser extracts from each page, run in Python workers.
@@ -212,24 +232,21 @@ def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], field
         + [T.StructField("error", T.StringType())]
     )
     blank = [None] * len(names)
-    columns = schema.fieldNames()
 
-    def run(batches):
-        out = []
+    def parsed(batches):
         for pdf in batches:
             for values in zip(*(pdf[c] for c in carry), pdf["html"]):
                 head, html = values[:-1], values[-1]
                 try:
                     rows = list(parser(html)) if html is not None else []
                 except Exception as exc:  # a page that cannot be parsed is reported, not dropped silently
-                    out.append((*head, None, *blank, f"{type(exc).__name__}: {exc}"))
+                    yield (*head, None, *blank, f"{type(exc).__name__}: {exc}")
                     continue
-                out.extend((*head, i, *[row.get(n) for n in names], None) for i, row in enumerate(rows))
-                if len(out) >= PARSED_ROWS_PER_BATCH:  # bounded memory, whatever the pages hold
-                    yield pd.DataFrame(out, columns=columns)
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=columns)
+                for i, row in enumerate(rows):
+                    yield (*head, i, *[row.get(n) for n in names], None)
+
+    def run(batches):
+        return _in_frames(parsed(batches), schema.fieldNames())
 
     return spread_for_parsing(pages.select(*carry, "html"), carry[0]).mapInPandas(run, schema)
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtbook.operators.pages import in_frames
 from courtbook.session import ship_package
 
 FETCH_SCHEMA = T.StructType([
@@ -36,6 +37,8 @@ FETCH_SCHEMA = T.StructType([
 
 # Status recorded when the fetch function raises instead of answering.
 FETCH_FAILED = 599
+# Fetched pages handed back to Spark per Arrow batch.
+PAGES_PER_FRAME = 500
 
 
 def fetch_pages(plan: DataFrame, fetch: Callable[[str], tuple[int, str]], batch_id: int,
@@ -57,10 +60,9 @@ def fetch_pages(plan: DataFrame, fetch: Callable[[str], tuple[int, str]], batch_
     partitions = max(1, plan.sparkSession.sparkContext.defaultParallelism)
     spread = planned.repartition(partitions, "host", "lane").sortWithinPartitions("host", "lane")
 
-    def run(batches):
+    def fetched(batches):
         last_call: dict[tuple[str, int], float] = {}
         for pdf in batches:
-            out = []
             for url, key, host_name, lane, fetch_id in zip(
                     pdf["url"], pdf["cache_key"], pdf["host"], pdf["lane"], pdf["fetch_id"]):
                 slot = (host_name, int(lane))
@@ -72,8 +74,11 @@ def fetch_pages(plan: DataFrame, fetch: Callable[[str], tuple[int, str]], batch_
                     status, html, error = *fetch(url), None
                 except Exception as exc:  # the failure is recorded, not raised
                     status, html, error = FETCH_FAILED, None, f"{type(exc).__name__}: {exc}"
-                out.append((int(fetch_id), key, url, "", int(status), html,
-                            pd.Timestamp.now(tz="UTC").tz_localize(None), batch_id, error))
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
+                yield (int(fetch_id), key, url, "", int(status), html,
+                       pd.Timestamp.now(tz="UTC").tz_localize(None), batch_id, error)
+
+    def run(batches):
+        # Whole pages are large: hand them back a few hundred at a time.
+        return in_frames(fetched(batches), FETCH_SCHEMA.fieldNames(), size=PAGES_PER_FRAME)
 
     return spread.mapInPandas(run, FETCH_SCHEMA)

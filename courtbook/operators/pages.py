@@ -140,17 +140,18 @@ TABLE_CELL_SCHEMA = T.StructType([
 PARSED_ROWS_PER_BATCH = 10_000
 
 
-def _in_frames(rows, columns: list[str]):
-    """Group a lazy stream of row tuples into pandas frames of bounded size.
+def in_frames(rows, columns: list[str], size: int | None = None):
+    """Group a lazy stream of row tuples into pandas frames of at most ``size`` rows.
 
     Parsers emit rows one page at a time; handing them back in frames of
-    PARSED_ROWS_PER_BATCH rows keeps a worker's memory bounded however many
-    rows the pages of one input batch hold.
+    bounded size (PARSED_ROWS_PER_BATCH by default) keeps a worker's memory
+    bounded however many rows the pages of one input batch hold.
     """
+    size = size or PARSED_ROWS_PER_BATCH
     chunk = []
     for row in rows:
         chunk.append(row)
-        if len(chunk) >= PARSED_ROWS_PER_BATCH:
+        if len(chunk) >= size:
             yield pd.DataFrame(chunk, columns=columns)
             chunk = []
     if chunk:
@@ -171,7 +172,7 @@ def _cell_rows(batches):
 
 
 def _cells_batches(batches):
-    return _in_frames(_cell_rows(batches), TABLE_CELL_SCHEMA.fieldNames())
+    return in_frames(_cell_rows(batches), TABLE_CELL_SCHEMA.fieldNames())
 
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
@@ -204,7 +205,7 @@ def html_select(pages: DataFrame, selectors: list[str] = PAGE_SELECTORS) -> Data
                     yield key, sel, pos, text
 
     def run(batches):
-        return _in_frames(matches(batches), SELECT_SCHEMA.fieldNames())
+        return in_frames(matches(batches), SELECT_SCHEMA.fieldNames())
 
     ship_package(pages.sparkSession)
     return spread_for_parsing(pages.select("cache_key", "html")).mapInPandas(run, SELECT_SCHEMA)
@@ -246,7 +247,7 @@ def parse_pages(pages: DataFrame, parser: Callable[[str], Iterable[dict]], field
                     yield (*head, i, *[row.get(n) for n in names], None)
 
     def run(batches):
-        return _in_frames(parsed(batches), schema.fieldNames())
+        return in_frames(parsed(batches), schema.fieldNames())
 
     return spread_for_parsing(pages.select(*carry, "html"), carry[0]).mapInPandas(run, schema)
 

@@ -183,7 +183,7 @@ def test_title_and_heading_texts_match_a_regex_reading(spark, sf01):
 
 def test_parsed_rows_are_handed_back_in_bounded_frames(monkeypatch):
     monkeypatch.setattr(ops, "PARSED_ROWS_PER_BATCH", 3)
-    frames = list(ops._in_frames(((i, str(i)) for i in range(7)), ["n", "s"]))
+    frames = list(ops.in_frames(((i, str(i)) for i in range(7)), ["n", "s"]))
     assert [len(f) for f in frames] == [3, 3, 1]
     assert [n for f in frames for n in f["n"]] == list(range(7))
-    assert list(ops._in_frames(iter([]), ["n", "s"])) == []
+    assert list(ops.in_frames(iter([]), ["n", "s"])) == []

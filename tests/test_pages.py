@@ -187,3 +187,48 @@ def test_parsed_rows_are_handed_back_in_bounded_frames(monkeypatch):
     assert [len(f) for f in frames] == [3, 3, 1]
     assert [n for f in frames for n in f["n"]] == list(range(7))
     assert list(ops.in_frames(iter([]), ["n", "s"])) == []
+
+
+def python_typed_gamelog(url, html):
+    """The game-log typing rules in plain Python over the parser's text cells."""
+    import datetime as dt
+    import re
+
+    def count(v):
+        v = None if v is None else v.replace(",", "")
+        return int(v) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v.strip()) else None
+
+    m = re.search(r"(?i)/players/(.+?)/gamelog/([0-9]+)", url)
+    slug, season = (m.group(1), int(m.group(2))) if m else (None, None)
+    out = []
+    for c in ops.gamelog_rows(html):
+        dnp = c["mp"] == ops.DID_NOT_PLAY
+        mp = c["mp"]
+        minutes = None if dnp or mp is None else count(mp.split(":")[0] if ":" in mp else mp)
+        try:
+            date = dt.date.fromisoformat(c["date"]) if c["date"] else None
+        except ValueError:
+            date = None
+        opp = c["opp"]
+        out.append((slug, season, count(c["rk"]), date, c["team"],
+                    None if opp is None else re.sub("^@", "", opp),
+                    not (opp or "").startswith("@"), minutes,
+                    None if dnp else count(c["fg"]), None if dnp else count(c["fga"]),
+                    None if dnp else count(c["pts"])))
+    return out
+
+
+def test_staged_gamelogs_match_python_typing(spark, sf01):
+    latest = {}
+    for r in read_table(spark, sf01, "page_cache").where("http_status = 200").collect():
+        key = hashlib.sha256((r.url.split("#")[0] + "\n" + (r.selector or "")).encode()).hexdigest()
+        if key not in latest or (r.fetched_at, r.fetch_id) > (latest[key].fetched_at, latest[key].fetch_id):
+            latest[key] = r
+    want = []
+    for key, r in latest.items():
+        try:
+            want += [(key, *row) for row in python_typed_gamelog(r.url, r.html)]
+        except Exception:  # such pages are reported, not staged
+            pass
+    got = [tuple(r) for r in jobs.gamelog_pages_to_stage(spark, sf01).collect()]
+    assert want and sorted(got, key=repr) == sorted(want, key=repr)

@@ -127,9 +127,21 @@ class LayeredTable:
         return T.StructType(fields)
 
     # ------------------------------------------------------------- reads
+    def _reader(self):
+        """A Parquet reader for this table's files.
+
+        With the schema known (every write goes through this handle), it is
+        given to the reader: files lacking newer columns read them as NULL and
+        no job has to open every file footer to merge schemas. Only a handle
+        opened on an existing table merges them, once.
+        """
+        if self._schema is not None:
+            return self.spark.read.schema(self._schema)
+        return self.spark.read.option("mergeSchema", "true")
+
     def _read_staging(self) -> DataFrame | None:
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.staging_path())
+            return self._reader().parquet(self.staging_path())
         except AnalysisException:
             return None
 
@@ -145,8 +157,7 @@ class LayeredTable:
     def production(self) -> DataFrame:
         """All production rows; the load bookkeeping column is hidden."""
         try:
-            df = (self.spark.read.option("mergeSchema", "true")
-                  .option("basePath", self.production_path).parquet(self.production_path))
+            df = self._reader().option("basePath", self.production_path).parquet(self.production_path)
         except AnalysisException:
             if self._schema is None:
                 raise ValueError(f"{self.name} has no production rows and no schema yet")

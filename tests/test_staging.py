@@ -238,3 +238,19 @@ def test_replay_without_broadcast_gives_the_same_rows(spark, sf001, monkeypatch)
             spark.conf.unset(key)
     cols = list(broadcast.columns)
     assert len(broadcast) > 0 and rows_of(broadcast, cols) == rows_of(shuffled, cols)
+
+
+def test_reopened_table_sees_evolved_schema(spark):
+    # A second handle on the same folder learns the schema from the files (merged once)
+    # and reads rows written before a column was added with NULL in it.
+    root = tempfile.mkdtemp()
+    first = LayeredTable(spark, root, "players")
+    first.append(spark.createDataFrame([("A", 10)], SCHEMA))
+    first.promote()
+    first.append(spark.createDataFrame([("B", 20, 3)], SCHEMA + ", assists bigint"))
+    again = LayeredTable(spark, root, "players")
+    assert again.staged().columns == ["name", "points", "assists"]
+    assert sorted(tuple(r) for r in again.staged().collect()) == [("B", 20, 3)]
+    again.promote()
+    rows = sorted(tuple(r) for r in again.production().select("name", "points", "assists").collect())
+    assert rows == [("A", 10, None), ("B", 20, 3)]

@@ -16,9 +16,13 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType, keep_epoch: bool = False) -> DataFrame:
-    """All rows written so far (an empty frame of ``schema`` before the first batch)."""
+    """All rows written so far (an empty frame of ``schema`` before the first batch).
+
+    ``schema`` is the rows' schema, given to the reader so no job opens every
+    file footer; the epoch comes from the folder names.
+    """
     try:
-        df = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(path)
+        df = spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException:
         df = spark.createDataFrame([], schema)
         return df.withColumn(EPOCH_COLUMN, F.lit(None).cast("long")) if keep_epoch else df

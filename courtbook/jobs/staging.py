@@ -14,6 +14,8 @@ from courtbook.sources.layered import LayeredTable
 from courtbook.sources.tables import read_table
 
 BOX_SCORES = "box_scores"
+# Published box scores are partitioned by season, the filter most reads carry.
+BOX_SCORE_PARTITIONS = ("season",)
 
 # Review rule of the box-score load: lines the scraper marked as errors.
 ERROR_LINES = "lower(trim(status)) = 'error'"
@@ -21,7 +23,7 @@ ERROR_LINES = "lower(trim(status)) = 'error'"
 
 def published_box_scores(spark: SparkSession, data_dir: str) -> LayeredTable:
     """Stage every box-score line and promote it: production then holds them all."""
-    table = LayeredTable(spark, work_dir(spark, "box_scores"), BOX_SCORES)
+    table = LayeredTable(spark, work_dir(spark, "box_scores"), BOX_SCORES, BOX_SCORE_PARTITIONS)
     table.append(read_table(spark, data_dir, "game_lines"))
     table.promote()
     return table
@@ -73,7 +75,7 @@ def box_score_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Staging ends empty and production holds exactly the kept lines; the
     report reads production back, so repeated lines count each time.
     """
-    table = LayeredTable(spark, work_dir(spark, "box_score_load_publish"), BOX_SCORES)
+    table = LayeredTable(spark, work_dir(spark, "box_score_load_publish"), BOX_SCORES, BOX_SCORE_PARTITIONS)
     table.append(read_table(spark, data_dir, "game_lines"))
     table.delete_where(ERROR_LINES)
     table.promote()
@@ -102,7 +104,7 @@ def stage_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "game_lines")
     result = fates(read_table(spark, data_dir, "stage_actions"), lines, BOX_SCORES).cache()
-    table = LayeredTable(spark, work_dir(spark, "stage_action_replay"), BOX_SCORES)
+    table = LayeredTable(spark, work_dir(spark, "stage_action_replay"), BOX_SCORES, BOX_SCORE_PARTITIONS)
     table.append(result.where(F.col("layer") == "production").select(*GAME_LINE_COLUMNS))
     table.promote()
     table.append(result.where(F.col("layer") == "staging").select(*GAME_LINE_COLUMNS))

@@ -54,11 +54,18 @@ def is_true(predicate: str | Column) -> Column:
 class LayeredTable:
     """Handle on one staged/production table below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str,
+                 partition_by: tuple[str, ...] = ()) -> None:
+        """``partition_by``: columns whose values name the folders of each production
+        load, so reads filtering on them skip the other folders (partition pruning)."""
         if not _NAME.fullmatch(name):
             raise ValueError(f"invalid table name {name!r}")
+        for column in partition_by:
+            if not _NAME.fullmatch(column):
+                raise ValueError(f"invalid partition column {column!r}")
         self.spark = spark
         self.name = name
+        self.partition_by = tuple(partition_by)
         self.path = f"{root.rstrip('/')}/{name}"
         self._seq = 0
         self._gen = 0
@@ -239,7 +246,8 @@ class LayeredTable:
 
     def write_production_load(self) -> None:
         """First half of a promotion: (over)write this generation's production load."""
-        self.staged().write.mode("overwrite").parquet(self.load_path(self._gen))
+        self.staged().write.mode("overwrite").partitionBy(*self.partition_by).parquet(
+            self.load_path(self._gen))
         self._commit("production-written")
 
     def open_next_generation(self) -> None:

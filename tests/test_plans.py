@@ -66,3 +66,13 @@ def test_ignore_patterns_are_joined_not_inlined(spark, sf001):
     probe_side = plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
     assert "ArrowEval" not in probe_side
     assert "regexp_like" in plan.lower() or "rlike" in plan.lower()
+
+
+def test_season_filter_prunes_published_partitions(spark, sf001):
+    table = LayeredTable(spark, tempfile.mkdtemp(), "box_scores", partition_by=("season",))
+    table.append(read_table(spark, sf001, "game_lines"))
+    table.promote()
+    plan = plan_of(table.scan("season BETWEEN 2001 AND 2003 AND points >= 30"))
+    scan = [line for line in plan.split("\n") if "PartitionFilters" in line]
+    assert scan and "season" in scan[0].split("PartitionFilters")[1].split("]")[0]
+    assert table.production().count() == read_table(spark, sf001, "game_lines").count()

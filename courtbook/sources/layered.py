@@ -5,7 +5,8 @@ deleted by predicate, and then promoted to production in one step. The layout
 is a folder convention over Parquet for a single writer per table::
 
     <root>/<name>/staging/gen=<g>/...          the staged rows of generation g
-    <root>/<name>/production/_load_id=<g>/...  rows promoted from generation g
+    <root>/<name>/production/_load_id=<g>/...  rows promoted from generation g (then
+                                                by the table's partition columns, if any)
     <root>/<name>/_log/                         one JSON row per committed step
 
 Parquet files cannot be edited in place, so a delete writes the surviving rows

@@ -58,7 +58,8 @@ class LayeredTable:
     def __init__(self, spark: SparkSession, root: str, name: str,
                  partition_by: tuple[str, ...] = ()) -> None:
         """``partition_by``: columns whose values name the folders of each production
-        load, so reads filtering on them skip the other folders (partition pruning)."""
+        load, so reads filtering on them skip the other folders (partition pruning).
+        They must stay the same for the life of the table, as every load is read together."""
         if not _NAME.fullmatch(name):
             raise ValueError(f"invalid table name {name!r}")
         for column in partition_by:

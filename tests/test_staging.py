@@ -254,3 +254,8 @@ def test_reopened_table_sees_evolved_schema(spark):
     again.promote()
     rows = sorted(tuple(r) for r in again.production().select("name", "points", "assists").collect())
     assert rows == [("A", 10, None), ("B", 20, 3)]
+
+
+def test_invalid_partition_column(spark):
+    with pytest.raises(ValueError):
+        LayeredTable(spark, tempfile.mkdtemp(), "players", partition_by=("season; drop",))

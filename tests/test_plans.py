@@ -76,3 +76,19 @@ def test_season_filter_prunes_published_partitions(spark, sf001):
     scan = [line for line in plan.split("\n") if "PartitionFilters" in line]
     assert scan and "season" in scan[0].split("PartitionFilters")[1].split("]")[0]
     assert table.production().count() == read_table(spark, sf001, "game_lines").count()
+
+
+def test_replay_never_shuffles_the_lines(spark, sf001):
+    # Lines are joined to the broadcast schedule and counted map-side; only per-call
+    # partial counts cross the shuffle. The scan reads just the columns predicates use.
+    from courtbook.plans.staging_replay import load_outcomes
+
+    df = load_outcomes(read_table(spark, sf001, "stage_actions"),
+                       read_table(spark, sf001, "game_lines"), "box_scores")
+    lines = plan_of(df).split("\n")
+    scan = next(i for i, line in enumerate(lines) if "game_lines.parquet" in line)
+    above = lines[:scan]
+    exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
+    between = "\n".join(lines[exchange + 1:scan])
+    assert "BroadcastHashJoin" in between and "partial_count" in between
+    assert "line_id" not in lines[scan].split("ReadSchema")[0].split("FileScan parquet")[1]

@@ -62,7 +62,7 @@ def normalised_log(actions: DataFrame, dataset: str) -> DataFrame:
         .dropDuplicates(["action_id"])
         .select(
             "action_id", "issued_at", F.lower(F.trim("action")).alias("action"),
-            F.when(pred != "", pred).alias("predicate"), "batch_id",
+            F.when(pred != "", pred).alias("predicate"), "batch_id", "issued_by",
         )
     )
 
@@ -85,7 +85,7 @@ def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[Dat
     position in the log) and ``_fate``: 'deleted' (a later predicate call of its
     epoch is true for it), 'cleared' (its epoch was closed by a truncate or a
     delete without predicate), 'promoted', or 'staged' (its epoch is still open).
-    ``adds`` has one row per add call: add_seq, action_id, issued_at, action, batch_id.
+    ``adds`` has one row per add call: add_seq, action_id, issued_at, issued_by, action, batch_id.
     """
     log = normalised_log(actions, dataset)
     predicates = collect_predicates(log)
@@ -119,7 +119,7 @@ def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[Dat
     )
     adds = numbered.where(F.col("action").isin(*ADDING) & F.col("batch_id").isNotNull()).select(
         F.col("cleared").alias("epoch"), F.col("seq").alias("add_seq"),
-        "action_id", "issued_at", "action", "batch_id",
+        "action_id", "issued_at", "issued_by", "action", "batch_id",
     )
     # A predicate matters to an add call when its last use in the epoch comes later;
     # each call's list is then a set of distinct predicates, bounded like them.
@@ -169,7 +169,7 @@ def fates(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
 def load_outcomes(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
     """Per add call (append or replace) of the log: where its rows ended up.
 
-    Columns: action_id, issued_at, action, batch_id, rows_added, and of those
+    Columns: action_id, issued_at, issued_by, action, batch_id, rows_added, and of those
     rows_deleted (removed by a later predicate call in review), rows_cleared
     (dropped by a truncate or an unconditional delete), rows_promoted and
     rows_staged (still awaiting review). The four parts add up to rows_added.
@@ -186,7 +186,7 @@ def load_outcomes(actions: DataFrame, lines: DataFrame, dataset: str) -> DataFra
     ).withColumnRenamed("_add_seq", "add_seq")
     zero = F.lit(0).cast("bigint")
     return adds.join(counts, "add_seq", "left").select(
-        "action_id", "issued_at", "action", "batch_id",
+        "action_id", "issued_at", "issued_by", "action", "batch_id",
         *[F.coalesce(c, zero).alias(c) for c in
           ("rows_added", "rows_deleted", "rows_cleared", "rows_promoted", "rows_staged")],
     )

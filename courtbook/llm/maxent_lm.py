@@ -32,16 +32,16 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Settings:
-    """``feature_rows`` hashed features have a weight for each of ``classes`` classes; ``frequent``
-    words have their counts sent to every task; each of ``rounds`` rounds learns from its own share
+    """``feature_rows`` hashed features have a weight for each of ``classes`` classes; words that
+    make up more than one in ``frequent`` tokens have their counts sent to every task; each of ``rounds`` rounds learns from its own share
     of the training texts."""
 
     classes: int = 16
     feature_rows: int = 1 << 16
-    frequent: int = 1 << 18
+    frequent: int = 1 << 21
     rounds: int = 2
     rate: float = 0.5
-    minibatch: int = 1 << 14
+    minibatch: int = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -218,7 +218,8 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         log_unseen, log_seen = np.log10(unseen), np.log10((1 - unseen) / np.maximum(sums["n"], 1))
     base = -np.log10(total + vocabulary + 1)
 
-    top = counts.orderBy(F.desc("c"), "h").limit(settings.frequent).select("h", "c").toPandas().sort_values("h")
+    # Fewer than ``frequent`` words can each make up over one in ``frequent`` tokens.
+    top = counts.where(F.col("c") * settings.frequent > total).select("h", "c").toPandas().sort_values("h")
     top_hash, top_count = top["h"].to_numpy(np.int64), top["c"].to_numpy(np.int64)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

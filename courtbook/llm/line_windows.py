@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.llm.expressions import WHITE, array_or_empty, has_word, let
+from courtbook.llm.expressions import WHITE, array_or_empty, document_key, has_word, let, rewrite_texts
 
 _LINES = 3
 
@@ -44,7 +44,7 @@ def _without(lines: Column, windows: Column) -> Column:
         covered = F.flatten(F.transform(windows, lambda k: F.transform(
             F.sequence(k, k + _LINES - 1), lambda n: F.get(found, n)["i"])))
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
-        return let(lines, lambda own: F.transform(left, lambda i: F.get(own, i)))
+        return F.transform(left, lambda i: F.get(lines, i))
 
     return let(_worded_lines(lines), rest)
 
@@ -58,17 +58,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     fewer than three lines with words, null ones too, come back unchanged. Rows alike
     in id and text are one document and share its result; null ids come first.
     """
-    text = F.col(text_col)
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("t"))
-    found = (docs.select(key.alias("doc"), F.explode(_windows(F.split(text, "\n"))).alias("w"))
+    found = (docs.select(document_key(id_col, text_col).alias("doc"), F.explode(_windows(F.split(text_col, "\n"))).alias("w"))
              .select("doc", "w.*"))
     first = (found.groupBy("h1", "h2").agg(F.min(F.struct("doc", "k")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     later = (found.join(first, ["h1", "h2"])
              .where((F.col("doc") != F.col("first.doc")) | (F.col("k") >= F.col("first.k") + _LINES))
-             .groupBy("doc").agg(F.collect_set("k").alias("repeats"))
-             .select(F.col("doc.id").alias("_id"), F.col("doc.t").alias("_t"), F.col("repeats").alias("_repeats")))
-    same = docs[id_col].eqNullSafe(later["_id"]) & (F.xxhash64(docs[text_col]) == later["_t"])
-    lines = F.split(text, "\n")
-    cut = F.when(F.col("_repeats").isNull(), text).otherwise(F.array_join(_without(lines, F.col("_repeats")), "\n"))
-    return docs.join(later, same, "left").withColumn(text_col, cut).select(*docs.columns)
+             .groupBy("doc").agg(F.collect_set("k").alias("cut")))
+    return rewrite_texts(docs, id_col, text_col, later, lambda text, cut: let(
+        F.split(text, "\n"), lambda lines: F.array_join(_without(lines, cut), "\n")))

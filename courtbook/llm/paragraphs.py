@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.llm.buckets import by_cell, cell_numbers, cells, tree_links, whole_cells
 from courtbook.llm.components import component_labels
+from courtbook.llm.expressions import document_key, let, rewrite_texts, words
 from courtbook.llm.storage import stored
 from courtbook.llm.words import lower_words, shingle_hashes
 
@@ -123,12 +124,10 @@ def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col
     a text stays there once. Rows alike in id and text are one document and share its
     result; null ids come first and null texts stay null.
     """
-    lines = F.split(F.col(text_col), "\n")
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("t"))
     # A word and a space take two characters: shorter lines can't have min_words.
-    found = (docs.select(key.alias("doc"), F.posexplode(lines).alias("n", "line"))
+    found = (docs.select(document_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("n", "line"))
              .where(F.length("line") >= 2 * min_words - 1).withColumn("pid", F.xxhash64("line")))
-    long_enough = F.size(F.array_remove(F.split("line", r"[\x20\x09-\x0D]+"), "")) >= min_words
+    long_enough = F.size(words(F.col("line"))) >= min_words
     labels = component_labels(paragraph_links(found, similarity, shingle_words, min_words), "paragraph-links")
     places = stored(found.where(long_enough).select("doc", "n", "pid")
                     .join(labels.withColumnRenamed("node", "pid"), "pid", "left")
@@ -136,10 +135,10 @@ def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col
     first = (places.groupBy("label").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("copies"))
              .where("copies > 1").drop("copies"))
     later = (places.join(first, "label").where(F.struct("doc", "n") != F.col("first"))
-             .groupBy("doc").agg(F.collect_set("n").alias("_cut"))
-             .select(F.col("doc.id").alias("_id"), F.col("doc.t").alias("_t"), "_cut"))
-    same = docs[id_col].eqNullSafe(later["_id"]) & (F.xxhash64(docs[text_col]) == later["_t"])
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cut"))
-    rest = F.transform(F.array(lines), lambda own: F.array_join(F.transform(left, lambda i: F.get(own, i)), "\n"))[0]
-    text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(rest)
-    return docs.join(later, same, "left").withColumn(text_col, text).select(*docs.columns)
+             .groupBy("doc").agg(F.collect_set("n").alias("cut")))
+
+    def without(lines: Column, cut: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return rewrite_texts(docs, id_col, text_col, later, lambda text, cut: let(F.split(text, "\n"), lambda lines: without(lines, cut)))

@@ -24,7 +24,7 @@ def array_summary(records: DataFrame) -> DataFrame:
         "player_name",
         total_points.alias("total_points"),
         total_minutes.alias("total_minutes"),
-        F.coalesce(F.size("points"), F.lit(0)).cast("int").alias("games"),
+        F.coalesce(F.array_size("points"), F.lit(0)).cast("int").alias("games"),
     ).withColumn(
         "efficiency",
         F.when(F.col("total_minutes") > 0,
@@ -36,7 +36,7 @@ def array_summary(records: DataFrame) -> DataFrame:
 def arrays_to_games(records: DataFrame) -> DataFrame:
     """One row per record and game position, pairing points and minutes by index."""
     n = F.greatest(
-        F.coalesce(F.size("points"), F.lit(0)), F.coalesce(F.size("minutes"), F.lit(0))
+        F.coalesce(F.array_size("points"), F.lit(0)), F.coalesce(F.array_size("minutes"), F.lit(0))
     )
     with_n = records.withColumn("_n", n).where(F.col("_n") > 0)
     exploded = with_n.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.operators.lines import current_lines
-from courtbook.operators.broadcast import broadcast_if_small
 
 
 def team_game_scores(lines: DataFrame, teams: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def team_game_scores(lines: DataFrame, teams: DataFrame) -> DataFrame:
     opp = scores.select(
         "game_id", F.col("team_id").alias("opp_team_id"), F.col("points").alias("opp_points")
     )
-    names = broadcast_if_small(teams.select("team_id", "abbrev"), max_rows=100_000)
+    names = teams.select("team_id", "abbrev")
     with_opp = scores.join(opp, ["game_id", "opp_team_id"], "left")
     return with_opp.join(names, "team_id", "left").select(
         "game_id", "season", "team_id", "abbrev", "opp_team_id", "points", "opp_points",
@@ -47,7 +46,7 @@ def season_standings(scores: DataFrame, teams: DataFrame) -> DataFrame:
         F.sum("points").alias("points_for"),
         F.sum("opp_points").alias("points_against"),
     )
-    names = broadcast_if_small(teams.select("team_id", "team_name"), max_rows=100_000)
+    names = teams.select("team_id", "team_name")
     return agg.join(names, "team_id", "left").select(
         "team_id", "season", "team_name", "wins", "losses", "ties", "points_for", "points_against"
     )
@@ -68,7 +67,7 @@ def head_to_head(scores: DataFrame, teams: DataFrame) -> DataFrame:
         F.sum("points").alias("points_for"),
         F.sum("opp_points").alias("points_against"),
     )
-    names = broadcast_if_small(teams.select("team_id", "abbrev"), max_rows=100_000)
+    names = teams.select("team_id", "abbrev")
     opp_names = names.select(F.col("team_id").alias("opp_team_id"), F.col("abbrev").alias("opp_abbrev"))
     return agg.join(names, "team_id", "left").join(opp_names, "opp_team_id", "left").select(
         "team_id", "abbrev", "opp_team_id", "opp_abbrev", "games", "wins", "losses", "ties",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -69,9 +70,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and jobs
-    write their tables and stream checkpoints below it. Only when it is unset
-    (a local session, as in tests) is a private temporary folder chosen and
-    registered as the session's checkpoint folder.
+    write their tables and stream checkpoints below it. A local session may leave it
+    unset: a private temporary folder is then chosen and registered. On a cluster that
+    would scatter files over the executors' disks, so it is an error there.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -79,6 +80,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that every executor of {master} can reach")
         root = tempfile.mkdtemp(prefix="courtbook-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set(_CHECKPOINT_KEY, root)

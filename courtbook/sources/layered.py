@@ -74,7 +74,7 @@ class LayeredTable:
         self._production_version = 0
         self._schema: T.StructType | None = None
         self._cached: DataFrame | None = None
-        self._cached_version = -1
+        self._cached_write = None
         self._load_log()
 
     # ------------------------------------------------------------ layout
@@ -189,17 +189,28 @@ class LayeredTable:
 
         The whole table is kept (memory, spilling to disk) and the filter is
         applied on top, so a filtered read never shapes a later unfiltered one.
-        The copy is dropped and re-read after every promotion or on request;
-        lost blocks are recomputed from the files.
+        The copy is dropped and re-read on request and after every production write,
+        those of other handles included; lost blocks are recomputed from the files.
         """
-        if force_refresh or self._cached is None or self._cached_version != self._production_version:
+        last_write = self._last_production_write()
+        if force_refresh or self._cached is None or self._cached_write != last_write:
             if self._cached is not None:
                 self._cached.unpersist()
-            self._cached = self.production().persist(StorageLevel.MEMORY_AND_DISK)
-            self._cached_version = self._production_version
-        if _is_blank(predicate):
-            return self._cached
-        return self._cached.where(predicate_column(predicate))
+            # Spark serves any query with the plan of a kept copy from that copy. The extra
+            # column gives this one a plan of its own, so scan() always reads the files.
+            self._cached = self.production().withColumn("_kept_at", F.lit(last_write)).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            self._cached_write = last_write
+        kept = self._cached.drop("_kept_at")
+        return kept if _is_blank(predicate) else kept.where(predicate_column(predicate))
+
+    def _last_production_write(self) -> int | None:
+        """The log's number of the newest production write by any handle."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
+        except AnalysisException:
+            return None
+        return log.where("action = 'production-written'").agg(F.max("seq")).first()[0]
 
     # ------------------------------------------------------------ writes
     def append(self, rows: DataFrame) -> None:

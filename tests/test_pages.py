@@ -232,3 +232,13 @@ def test_staged_gamelogs_match_python_typing(spark, sf01):
             pass
     got = [tuple(r) for r in jobs.gamelog_pages_to_stage(spark, sf01).collect()]
     assert want and sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_table_cells_without_end_tags():
+    # Rows made up for the test; the end tags of cells, rows and sections may be left out.
+    from courtbook.functions.html import table_cells
+
+    closed = ("<table><thead><tr><th>a</th><th>b</th></tr></thead><tbody>"
+              "<tr><td>1</td><td>2</td></tr><tr><td>3</td><td>4</td></tr></tbody></table>")
+    loose = closed.replace("</td>", "").replace("</tr>", "").replace("</th>", "").replace("</thead>", "").replace("</tbody>", "")
+    assert list(table_cells(closed)) == list(table_cells(loose)) == list(table_cells("<![foo[x]]>" + loose))

@@ -259,3 +259,19 @@ def test_reopened_table_sees_evolved_schema(spark):
 def test_invalid_partition_column(spark):
     with pytest.raises(ValueError):
         LayeredTable(spark, tempfile.mkdtemp(), "players", partition_by=("season; drop",))
+
+
+def test_reads_see_every_promotion(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), "scores")
+    rows = lambda a, b: spark.range(a, b).withColumnRenamed("id", "points")
+    table.append(rows(0, 3))
+    table.promote()
+    assert table.read().count() == 3
+    other = LayeredTable(spark, str(tmp_path), "scores")
+    for total in (5, 7):
+        # One writer at a time: each opens the table anew; both older handles only read.
+        handle = LayeredTable(spark, str(tmp_path), "scores")
+        handle.append(rows(0, 2))
+        handle.promote()
+        for reader in (table, other):
+            assert [reader.scan().count(), reader.production().count(), reader.read().count()] == [total] * 3

@@ -98,12 +98,13 @@ def flips(most: int) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            recall: float = 0.98, sample_rows: int = 20_000, block_rows: int = 50_000) -> DataFrame:
+            recall: float = 0.98, sample_rows: int = 20_000,
+            block_rows: int = 50_000, query_rows: int = 500) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for every query row.
 
     ``queries`` is the condition on ``vectors`` that picks the queries. The rotation and the
     search radius are learned from ``sample_rows`` rows at most; every row is indexed, in
-    blocks of about ``block_rows``, and each block of queries meets each block of rows. Where a
+    blocks of about ``block_rows``, and each block of ``query_rows`` queries meets each of them. Where a
     block has fewer than ``k`` codes in the radius, it is widened until there are enough, so a
     query gets all candidates if there are fewer than ``k``. Scores are cosines in double
     precision; ties go to the smaller id. Vectors that are null, zero, hold null or
@@ -123,7 +124,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
                            or [rows.first()["v"]]))
     mean, rotation = learn_rotation(sample)
     radius = learn_radius(sample, codes(sample, mean, rotation), k, recall)
-    blocks, query_blocks = -(-total // block_rows), max(1, -(-asked // 500))
+    blocks, query_blocks = -(-total // block_rows), max(1, -(-asked // query_rows))
 
     def search(_: tuple, query: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if query.empty or block.empty:
@@ -143,8 +144,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
             found.append(pd.DataFrame({"query_id": qid, "vec_id": ids[places][best], "score": score[best]}))
         return pd.concat(found)
 
+    # Both sides need keys of the same type: equal numbers of other types are dealt to other tasks.
     def spread(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
+        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
 
     left = spread(rows.where("asked"), "q", query_blocks, "b", blocks).groupBy("q", "b")

@@ -98,12 +98,19 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.limit(0), packing.tokenizer_ranks()).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.fixture
+def separate_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_nearest_vectors(spark, separate_partitions):
     rng = np.random.default_rng(8)
     own = rng.normal(size=(400, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(own)]
     odd = [(900, None), (901, [0.0] * 16), (902, [None, *[1.0] * 15]), (903, [float("nan")] * 16), (904, [1.0]), (None, own[0].tolist()), rows[20]]
-    found = binary_codes.nearest(spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, block_rows=150).toPandas()
+    found = binary_codes.nearest(spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, block_rows=150, query_rows=6).toPandas()
     own /= np.linalg.norm(own, axis=1)[:, None]
     near = own @ own.T
     np.fill_diagonal(near, -2)

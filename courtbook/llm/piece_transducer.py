@@ -10,19 +10,20 @@ shortest path is then the model's own segmentation.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = "▁"
-_UNIT = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+# No piece reaches from letters to other characters, so each run is a text of its own.
+_UNIT = regex.compile(r"▁*[\p{L}\p{M}]+|▁*[^\p{L}\p{M}▁]+|▁+")
 _REMEMBERED = 300_000
 
 
@@ -35,10 +36,11 @@ class PieceTransducer:
             raise ValueError("only models that keep characters as they are, and mark the start, are supported")
         usual = [i for i in range(spm.get_piece_size()) if not (spm.is_control(i) or spm.is_unknown(i) or spm.is_byte(i) or spm.is_unused(i))]
         self.ids = {spm.id_to_piece(i): i for i in usual}
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
-            raise ValueError("pieces that reach over a space aren't supported")
+        if any(not _UNIT.fullmatch(piece) for piece in self.ids):
+            raise ValueError("pieces that reach over a space or the end of a word aren't supported")
         self.scores = {piece: spm.get_score(i) for piece, i in self.ids.items()}
-        self.starts = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        # Every beginning of a piece, and whether it is a whole one.
+        self.starts = {piece[:n]: piece[:n] in self.ids for piece in self.ids for n in range(1, len(piece) + 1)}
         self.bytes = [spm.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts = {i: piece.replace(_SPACE, " ").encode() for piece, i in self.ids.items()}
         self.texts |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
@@ -70,21 +72,32 @@ class PieceTransducer:
             border -= at < border
 
     def shortest_path(self, unit: str) -> list[str]:
-        """The pieces of a text without inner spaces."""
-        size = len(unit)
-        cost, last = [0, *[size + 1] * size], [""] * (size + 1)
-        for a in range(size):
-            before = last[a]
-            if a and not before:
-                continue
-            for b in range(a + 1, size + 1):
-                piece = unit[a:b]
-                if b > a + 1 and piece not in self.starts:
+        """The pieces of a text without inner spaces.
+
+        Only one open path leads to each place, so the first one found is the shortest.
+        Trying the longest arcs first finds it after few others.
+        """
+        size, at, starts, follows = len(unit), 0, self.starts, self.follows
+        last, arcs = [""] * (size + 1), []
+        while at < size:
+            # A single character always has an arc: its piece, or else its bytes.
+            before = last[at]
+            arcs.append((before, unit[at], at + 1))
+            for end in range(at + 2, size + 1):
+                piece = unit[at:end]
+                if piece not in starts:
                     break
-                # A single character always has an arc: its piece, or else its bytes.
-                if (b == a + 1 or piece in self.ids) and cost[a] + 1 < cost[b] and (not before or self.may_follow(before, piece)):
-                    cost[b], last[b] = cost[a] + 1, piece
-        path, at = [], size
+                if starts[piece] and not last[end]:
+                    arcs.append((before, piece, end))
+            while True:
+                before, piece, at = arcs.pop()
+                if last[at]:
+                    continue
+                fits = not before or follows.get((before, piece))
+                if fits or (fits is None and self.may_follow(before, piece)):
+                    last[at] = piece
+                    break
+        path = []
         while at:
             path.append(last[at])
             at -= len(last[at])

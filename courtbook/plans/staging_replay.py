@@ -17,9 +17,8 @@ so the log is never sorted in one task). For each add call the distinct
 predicates used later in its epoch are listed from the log alone, through
 each predicate's last use per epoch; the lists are bounded by the number of
 distinct predicates and broadcast with a checked size. The lines themselves are
-never shuffled: each row is checked against its own list of predicates with
-``exists``. Predicates are the log's own SQL conditions, parsed by Spark on
-the driver, so their number is bounded and checked.
+never shuffled: each row's list of true predicates is compared with the list of its
+add call. Predicates are the log's own SQL conditions, parsed by Spark on the driver.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ from courtbook.session import checkpoint_root
 from courtbook.sources.layered import is_true
 
 ADDING = ("append", "replace")
-MAX_PREDICATES = 10_000
 # Limits of the add-call schedule that is broadcast to the lines: rows (add calls) and the
 # predicate ids listed over all of them, which can be many per row.
 MAX_BROADCAST_ADDS = 1_000_000
@@ -71,10 +69,8 @@ def collect_predicates(log: DataFrame) -> list[str]:
     """Distinct non-blank predicates of delete and replace actions, in sorted order."""
     rows = (
         log.where(F.col("action").isin("delete", "replace") & F.col("predicate").isNotNull())
-        .select("predicate").distinct().orderBy("predicate").limit(MAX_PREDICATES + 1).collect()
+        .select("predicate").distinct().orderBy("predicate").collect()
     )
-    if len(rows) > MAX_PREDICATES:
-        raise ValueError(f"more than {MAX_PREDICATES} distinct predicates in the action log")
     return [r["predicate"] for r in rows]
 
 
@@ -135,21 +131,18 @@ def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[Dat
     )
     add_side = _broadcast_if_bounded(schedule)
 
-    def removed_by(p: Column) -> Column:
-        test = F.when(F.lit(False), F.lit(False))
-        for i, text in enumerate(predicates, start=1):
-            test = test.when(p == i, is_true(text))
-        return F.coalesce(test, F.lit(False))
-
-    rows = lines.join(add_side, "batch_id", "inner")
-    removed = F.exists("_later_preds", removed_by) if predicates else F.lit(False)
+    # Each predicate is evaluated once per line, however many calls use it.
+    met = [F.when(is_true(text), F.lit(i)) for i, text in enumerate(predicates, start=1)]
+    tested = lines.withColumn("_met_preds", F.array_compact(F.array(*met)).cast("array<int>"))
+    rows = tested.join(add_side, "batch_id", "inner")
+    removed = F.arrays_overlap("_later_preds", "_met_preds")
     fate = (
         F.when(removed, F.lit("deleted"))
         .when(F.col("_close_seq").isNull(), F.lit("staged"))
         .when(F.col("_close_promotes"), F.lit("promoted"))
         .otherwise(F.lit("cleared"))
     )
-    out = rows.withColumn("_fate", fate).drop("_later_preds", "_close_seq", "_close_promotes")
+    out = rows.withColumn("_fate", fate).drop("_later_preds", "_met_preds", "_close_seq", "_close_promotes")
     return out, adds.drop("epoch")
 
 

@@ -253,13 +253,30 @@ class LayeredTable:
         self._next_generation(survivors.unionByName(rows, allowMissingColumns=True), "replace")
         self._schema = merged
 
+    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Stage ``rows`` in place of the staged rows whose values occur in ``keys``.
+
+        ``keys`` has one or more of the table's columns. Run again, it adds nothing.
+        """
+        if self._schema is None:
+            self.append(rows)
+            return
+        merged = self._merge_schema(rows.schema)
+        survivors = self.staged().join(keys.distinct(), keys.columns, "left_anti")
+        self._next_generation(survivors.unionByName(rows, allowMissingColumns=True), "replace")
+        self._schema = merged
+
     def truncate(self) -> None:
         """Empty staging; its schema stays readable and later appends work."""
         self._next_generation(self.staged().limit(0), "truncate")
 
     def write_production_load(self) -> None:
         """First half of a promotion: (over)write this generation's production load."""
-        self.staged().write.mode("overwrite").partitionBy(*self.partition_by).parquet(
+        rows = self.staged()
+        if self.partition_by:
+            # Gathers each folder's rows in few files; adaptive execution splits large ones.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(
             self.load_path(self._gen))
         self._commit("production-written")
 

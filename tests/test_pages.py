@@ -109,8 +109,12 @@ def test_fetch_cache_and_rerun(spark, sf001):
     assert attempts.where("http_status = 599").where(F.col("error").isNotNull()).count() > 0
     assert table.staged().count() == frontier - failures
     # Second run: only the failed pages are planned again.
-    _, again = ingest_pages(spark, players, cache, root, made_up_fetch, batch_id=2)
+    table, again = ingest_pages(spark, players, cache, root, made_up_fetch, batch_id=2)
     assert again.count() == failures
+    assert table.staged().count() == frontier - failures
+    table.promote()
+    table, _ = ingest_pages(spark, players, cache, root, made_up_fetch, batch_id=3)
+    assert table.staged().count() == 0 and table.production().count() == frontier - failures
     # Override: everything is fetched again; stored versions only grow by new successes.
     plan = ops.fetch_plan(ops.page_frontier(players), cache.stored().withColumn("http_status", F.lit(200)),
                           override=True)

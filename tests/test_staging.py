@@ -275,3 +275,18 @@ def test_reads_see_every_promotion(spark, tmp_path):
         handle.promote()
         for reader in (table, other):
             assert [reader.scan().count(), reader.production().count(), reader.read().count()] == [total] * 3
+
+
+def test_rows_of_the_same_key_are_replaced(spark, table):
+    newer = spark.createDataFrame([("B", 21)], SCHEMA)
+    for _ in range(2):
+        table.replace_matching(newer.select("name"), newer)
+        assert bag(table.staged().where("name = 'B'")) == [("B", 21)]
+        assert table.staged().count() == 3
+
+
+def test_partitioned_load_writes_few_files(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), "scores", partition_by=("season",))
+    table.append(spark.range(0, 4000, 1, 8).selectExpr("id AS points", "id % 5 AS season"))
+    table.promote()
+    assert len(list(tmp_path.glob("scores/production/*/season=*/*.parquet"))) == 5

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.llm import line_windows, packing, paragraphs, quality_lines, simhash
+from courtbook.llm.expressions import document_key
 from courtbook.llm.storage import stored
 from courtbook.sources.tables import read_table
 
@@ -23,8 +24,9 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, and bad lines from the others."""
-    kept = quality_lines.judge(docs).where("quality.kept").withColumn("text", F.col("quality.text"))
-    return _with_text(kept, docs.columns)
+    kept = quality_lines.judge(docs.select(F.struct("*").alias("doc"), "text")).where("quality.kept")
+    texts = kept.select(*((F.col("quality.text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
+    return _with_text(texts, docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,11 +35,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group: the smallest by id, then by text hash.
+
+    An id may stand for several texts, so documents are told apart by both.
+    """
+    groups = simhash.near_duplicates(docs.select(document_key("doc_id", "text").alias("doc"), "text"), "doc")
+    first = groups.where("id = component_id").select("id").distinct()
+    is_first = docs["doc_id"].eqNullSafe(first["id"]["id"]) & (F.xxhash64(docs["text"]) == first["id"]["t"])
+    return docs.join(first, is_first, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -74,38 +74,56 @@ def tokens_of(texts: pa.Array) -> Tokens:
 
 
 def context_rows(tokens: Tokens, feature_rows: int) -> np.ndarray:
-    """For every token, the rows of its features: none, last word, last two, and skips over one and two."""
+    """For every token, the rows of its features: last word, last two, and skips over one and two.
+
+    Row 0 belongs to a feature that every token has, and isn't listed.
+    """
     word, place = tokens.hashes[tokens.codes], np.arange(len(tokens.codes))
     since = place - np.repeat(tokens.starts, np.diff([*tokens.starts, len(place)]))
     back = [np.where(since >= n, word[np.maximum(place - n, 0)], np.uint64(n)) for n in (1, 2, 3)]
     keys = [back[0], back[0] * _MIX ^ back[1], back[1], back[2]]
-    rows = [np.zeros(len(place), np.int64)]
+    rows = []
     for n, key in enumerate(keys, 2):
         mixed = (key ^ np.uint64(n)) * _MIX
         rows.append(((mixed ^ mixed >> np.uint64(32)) * _MIX >> np.uint64(20)).astype(np.int64) % (feature_rows - 1) + 1)
     return np.stack(rows)
 
 
-def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities, a row for each token."""
-    scores = weights[rows[0]]
+def class_scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithms of the class probabilities up to a constant, at most 0, a row for each token."""
+    scores = weights.take(rows[0], axis=0)
     for feature in rows[1:]:
-        scores += weights[feature]
+        scores += weights.take(feature, axis=0)
+    scores += weights[0]
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def class_logs(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each token's class."""
+    scores = class_scores(weights, rows)
+    own = scores[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One gradient step, smaller for features seen more often."""
-    error = -np.exp(class_logs(weights, rows))
+    error = class_scores(weights, rows)
+    np.exp(error, out=error)
+    error /= -error.sum(axis=1, keepdims=True)
     error[np.arange(len(classes)), classes] += 1
-    for feature in rows:
-        order = np.argsort(feature, kind="stable")
-        first = np.flatnonzero(np.diff(feature[order], prepend=-1))
-        touched, n = feature[order][first], np.diff([*first, len(order)])
+
+    def move(touched: np.ndarray, n: np.ndarray, gradient: np.ndarray) -> None:
         seen[touched] += n
         step = rate / np.sqrt(seen[touched] * n) / _FEATURES * 2
-        weights[touched] += step[:, None].astype(np.float32) * np.add.reduceat(error[order], first)
+        weights[touched] += step[:, None].astype(np.float32) * gradient
+
+    move(np.array([0]), np.array([len(classes)]), error.sum(axis=0, keepdims=True))
+    for feature in rows.astype(np.min_scalar_type(len(weights) - 1)):  # small integers are sorted fastest
+        order = np.argsort(feature, kind="stable")
+        ordered = feature[order]
+        first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        move(ordered[first].astype(np.int64), np.diff(first, append=len(order)), np.add.reduceat(error.take(order, axis=0), first))
 
 
 def _map_texts(texts: DataFrame, schema: str, work) -> DataFrame:
@@ -228,8 +246,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             tokens = tokens_of(batch.column(2))
             rows = context_rows(tokens, len(weights))
             group = classes[tokens.shapes]
-            logs = np.concatenate([class_logs(weights, rows[:, at: at + settings.minibatch])[
-                np.arange(len(part)), group[part]] for at in range(0, len(tokens.codes), settings.minibatch)
+            logs = np.concatenate([class_logs(weights, rows[:, at: at + settings.minibatch], group[part]) for at in range(0, len(tokens.codes), settings.minibatch)
                 if len(part := tokens.codes[at: at + settings.minibatch])]) / np.log(10)
             own = tokens.hashes.view(np.int64)
             at = np.minimum(np.searchsorted(top_hash, own), max(0, len(top_hash) - 1))

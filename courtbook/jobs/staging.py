@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtbook.operators import batches
 from courtbook.operators.lines import classify_lines
 from courtbook.functions.columns import guarded_ratio, status_clean
 from courtbook.plans.staging_replay import fates, load_outcomes
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.session import work_dir
 from courtbook.sources.layered import LayeredTable
+from courtbook.sources.page_cache import PageCache
 from courtbook.sources.tables import read_table
 
 BOX_SCORES = "box_scores"
@@ -96,25 +98,43 @@ FROM a
 """
 
 
-def stage_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the box_scores staging log; return both layers' rows with ``layer``.
+def replayed_box_scores(spark: SparkSession, data_dir: str) -> LayeredTable:
+    """The box-score table as the staging log leaves it.
 
     The final staging and production contents are computed in one pass (see
-    ``plans.staging_replay``) and written to a fresh table, then read back.
+    ``plans.staging_replay``) and written to a fresh table.
     """
     lines = read_table(spark, data_dir, "game_lines")
     result = fates(read_table(spark, data_dir, "stage_actions"), lines, BOX_SCORES).cache()
-    table = LayeredTable(spark, work_dir(spark, "stage_action_replay"), BOX_SCORES, BOX_SCORE_PARTITIONS)
+    table = LayeredTable(spark, work_dir(spark, "replayed_box_scores"), BOX_SCORES, BOX_SCORE_PARTITIONS)
     table.append(result.where(F.col("layer") == "production").select(*GAME_LINE_COLUMNS))
     table.promote()
     table.append(result.where(F.col("layer") == "staging").select(*GAME_LINE_COLUMNS))
     result.unpersist()
+    return table
+
+
+def stage_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the box_scores staging log; return both layers' rows with ``layer``."""
+    table = replayed_box_scores(spark, data_dir)
     both = table.production().withColumn("layer", F.lit("production")).unionByName(
         table.staged().withColumn("layer", F.lit("staging"))
     )
     return both.select("layer", *GAME_LINE_COLUMNS)
 
 
+def layer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest batch and row counts of the stored page cache, staging and production.
+
+    Tells an operator where each layer stands after the recorded fetches were
+    cached and the staging log was replayed.
+    """
+    cache = PageCache(spark, work_dir(spark, "layer_progress"))
+    cache.write(read_table(spark, data_dir, "page_cache"))
+    table = replayed_box_scores(spark, data_dir)
+    return batches.layer_progress({"cache": cache.stored(), "staging": table.staged(), "production": table.production()})
+
+
 def stage_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per append or replace call of the box_scores log: where its rows ended up.
 

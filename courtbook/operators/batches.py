@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +19,19 @@ def newest_batch_rows(layers: DataFrame) -> DataFrame:
     return layers.join(F.broadcast(newest), ["layer", "batch_id"], "left_semi").select(
         "layer", "batch_id", "row_id"
     )
+
+
+def layer_progress(layers: dict[str, DataFrame]) -> DataFrame:
+    """How far each named layer has got: layer, newest_batch_id, newest_rows, total_rows.
+
+    Rows are counted per batch before anything is brought together. An empty layer
+    gives a row with NULL, 0 and 0.
+    """
+
+    def progress(name: str, rows: DataFrame) -> DataFrame:
+        newest = F.max(F.when(F.col("batch_id").isNotNull(), F.struct("batch_id", "count")))
+        return rows.groupBy("batch_id").count().agg(newest.alias("newest"), F.sum("count").alias("total")).select(
+            F.lit(name).alias("layer"), F.col("newest.batch_id").alias("newest_batch_id"),
+            F.coalesce("newest.count", F.lit(0)).alias("newest_rows"), F.coalesce("total", F.lit(0)).alias("total_rows"))
+
+    return reduce(DataFrame.unionByName, (progress(name, rows) for name, rows in layers.items()))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from courtbook.functions.columns import cache_key
 from courtbook.functions.html import extract_tables, parse_html, select_texts
+from courtbook.operators.lines import current_lines
 from courtbook.schema import CURRENT_SEASON
 from courtbook.session import ship_package
 
@@ -319,3 +320,38 @@ def parse_gamelogs(pages: DataFrame) -> DataFrame:
         "error",
         "row_no",
     )
+
+
+# Season game-log pages: the player's slug (which has a slash) and the season stand in the path.
+GAMELOG_PATH = r"^[^?#]*/players/([^?#]+)/gamelog/([0-9]+)/?(?:[?#].*)?$"
+
+
+def newest_gamelogs(fetches: DataFrame) -> DataFrame:
+    """slug, season, url and fetched_at of the newest successful fetch of each season page.
+
+    Hosts, queries, fragments and a closing slash don't tell pages apart. Ties on the
+    time go to the largest fetch_id. Page bodies aren't read.
+    """
+    ok = fetches.where((F.col("http_status") == 200) & F.col("url").rlike(GAMELOG_PATH))
+    return (
+        ok.groupBy(F.regexp_extract("url", GAMELOG_PATH, 1).alias("slug"),
+                   F.regexp_extract("url", GAMELOG_PATH, 2).cast("int").alias("season"))
+        .agg(F.max(F.struct("fetched_at", "fetch_id", "url")).alias("newest"))
+        .select("slug", "season", "newest.url", "newest.fetched_at")
+    )
+
+
+def stale_gamelogs(fetches: DataFrame, players: DataFrame, lines: DataFrame) -> DataFrame:
+    """Season pages whose player had games after the fetch, with their number and last tip-off.
+
+    Only the lines of players with a page are ranked for their current version.
+    """
+    pages = newest_gamelogs(fetches).join(players.select("player_id", "slug").distinct(), "slug")
+    own = lines.select("game_id", "player_id", "line_id", "scraped_at", "season", "tipoff_at").join(
+        pages.select("player_id").distinct(), "player_id", "left_semi")
+    return (
+        current_lines(own).join(pages, ["player_id", "season"])
+        .where(F.col("tipoff_at") > F.col("fetched_at"))
+        .groupBy("player_id", "season", "url", "fetched_at")
+        .agg(F.count("*").alias("games_since"), F.max("tipoff_at").alias("last_tipoff_at"))
+    )

@@ -20,6 +20,7 @@ JOBS = [
     (staging, "box_score_load_publish"), (staging, "game_lines_validate"),
     (pages, "page_cache_key"), (pages, "page_cache_latest"), (pages, "page_cache_write"),
     (pages, "fetch_error_report"), (pages, "page_frontier"), (pages, "page_fetch_plan"),
+    (pages, "page_refresh_plan"),
     (sources, "source_scan_latest"), (sources, "ignore_patterns"),
     (streams, "player_totals_stream"),
 ]
@@ -39,3 +40,7 @@ DIRTY = ["player_totals", "player_rolling_average", "player_scoring_streaks",
 @pytest.mark.parametrize("name", DIRTY)
 def test_stats_on_dirty_tables(spark, odd, name):
     assert_same_bag(getattr(stats, name)(spark, odd), odd, getattr(stats, name.upper() + "_SQL"))
+
+
+def test_refresh_plan_on_dirty_tables(spark, odd):
+    assert_same_bag(pages.page_refresh_plan(spark, odd), odd, pages.PAGE_REFRESH_PLAN_SQL)

@@ -6,6 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from courtbook.jobs import staging
+from courtbook.operators.batches import layer_progress
 from courtbook.plans.staging_replay import fates, load_outcomes, normalised_log
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.layered import LayeredTable, SchemaConflict
@@ -290,3 +292,18 @@ def test_partitioned_load_writes_few_files(spark, tmp_path):
     table.append(spark.range(0, 4000, 1, 8).selectExpr("id AS points", "id % 5 AS season"))
     table.promote()
     assert len(list(tmp_path.glob("scores/production/*/season=*/*.parquet"))) == 5
+
+
+def test_layer_progress_counts_what_the_layers_hold(spark, sf001):
+    found = {r.layer: tuple(r)[1:] for r in staging.layer_progress(spark, sf001).collect()}
+    held = {"cache": [], "staging": [], "production": []}
+    for r in staging.stage_action_replay(spark, sf001).select("layer", "batch_id").collect():
+        held[r.layer].append(r.batch_id)
+    pages = spark.read.parquet(f"{sf001}/page_cache.parquet").where("http_status = 200")
+    held["cache"] = [r.batch_id for r in pages.select("fetch_id", "batch_id").distinct().collect()]
+    assert found == {k: (max(v, default=None), v.count(max(v, default=None)), len(v)) for k, v in held.items()}
+
+
+def test_layer_progress_of_empty_layers(spark):
+    empty = spark.createDataFrame([], "batch_id long")
+    assert [tuple(r) for r in layer_progress({"cache": empty}).collect()] == [("cache", None, 0, 0)]

@@ -24,7 +24,9 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, and bad lines from the others."""
-    kept = quality_lines.judge(docs.select(F.struct("*").alias("doc"), "text")).where("quality.kept")
+    judged = quality_lines.judge(docs.select(F.struct("*").alias("doc"), "text"))
+    # A plain filter would be pushed below the verdict, which is then computed twice.
+    kept = judged.select("doc", F.explode(F.filter(F.array("quality"), lambda q: q["kept"])).alias("quality"))
     texts = kept.select(*((F.col("quality.text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
     return _with_text(texts, docs.columns)
 

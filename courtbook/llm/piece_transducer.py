@@ -142,20 +142,22 @@ def decode_ids(docs: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame
         [transducer(model).decode(np.array(ids or [], np.int64)) for ids in rows], pa.string())])
 
 
-def encoding_digest(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_ids``, ``ids_crc32`` and ``restored`` in place of ``text_col``.
+def encode_and_check(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids``, ``n_ids``, ``ids_crc32`` and ``restored`` in place of ``text_col``.
 
-    ``restored`` tells whether decoding gives back the text, a missing one as empty.
+    ``ids`` are those of ``encode_texts``. ``restored`` tells whether decoding gives back
+    the text, a missing one as empty.
     """
 
-    def digest(texts: list[str | None]) -> list[pa.Array]:
+    def encode(texts: list[str | None]) -> list[pa.Array]:
         coder, rows = transducer(model), []
         for text in texts:
             ids = coder.encode(text or "")
-            rows.append((len(ids), zlib.crc32(ids.tobytes()), coder.decode(ids) == (text or "").replace(_SPACE, " ")))
-        return [pa.array(column) for column in zip(*rows, strict=True)]
+            rows.append((ids.astype(np.int32), len(ids), zlib.crc32(ids.tobytes()), coder.decode(ids) == (text or "").replace(_SPACE, " ")))
+        ids, *others = zip(*rows, strict=True)
+        return [pa.array(ids, pa.list_(pa.int32())), *map(pa.array, others)]
 
-    return _apply(docs, text_col, "n_ids long, ids_crc32 long, restored boolean", digest)
+    return _apply(docs, text_col, "ids array<int>, n_ids long, ids_crc32 long, restored boolean", encode)
 
 
 def _apply(docs: DataFrame, column: str, made: str, work) -> DataFrame:

@@ -41,10 +41,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return maxent_lm.score(docs, held_out).withColumnRenamed("id", "doc_id")
 
 
-def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document, decode it again, and report size, checksum and whether the text came back."""
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, with their number, checksum and whether they decode to the text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return piece_transducer.encoding_digest(read_table(spark, data_dir, "documents").select("doc_id", "text"), file.read())
+        return piece_transducer.encode_and_check(read_table(spark, data_dir, "documents").select("doc_id", "text"), file.read())
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

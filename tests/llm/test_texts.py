@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtbook.llm import binary_codes, packing, warc_revisits
+from courtbook.llm import binary_codes, packing, queries, warc_revisits
 from courtbook.llm.line_blocks import extract_main_text, main_text
 from courtbook.llm.maxent_lm import Settings, score
 from courtbook.llm.piece_transducer import decode_ids, encode_texts, transducer
@@ -74,6 +74,14 @@ def test_encoding_round_trip(spark):
     assert {r.doc_id: r.text for r in back.collect()} == dict(enumerate(["", *ODD]))
 
 
+def test_every_document_gets_its_ids(spark, tmp_path):
+    spark.createDataFrame([*enumerate(ODD), (None, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    theirs = sentencepiece.SentencePieceProcessor(model_proto=model())
+    rows = {r.doc_id: r for r in queries.sentencepiece_ids(spark, str(tmp_path)).collect()}
+    assert {k: r.ids for k, r in rows.items()} == {None: [], **{k: theirs.encode(t) for k, t in enumerate(ODD)}}
+    assert all(r.restored and r.n_ids == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows.values())
+
+
 def test_packing_places_every_token_once(spark):
     texts = [None, *ODD, *map(noise, range(60)), *[noise(1, 5)] * 40]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NO_TEXT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
+_NO_TEXT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Elements whose text isn't shown on the page. All else that a head may hold has no text.
+_HIDDEN = frozenset("title svg noscript template object".split())
 #: Elements around the article.
 _AROUND = frozenset("nav footer aside form menu dialog button select textarea".split())
 #: Names in class, id or role that mark parts around the article.
@@ -42,18 +44,26 @@ def _is_around(name: str, attributes: str, in_article: bool) -> bool:
     return not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", words))
 
 
-def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
-    """Each line's text, whether it is in an article, and its characters outside links."""
-    page = _NO_TEXT.sub(" ", page)
-    tags = list(_TAG.finditer(page))
+def _closing_tags(tags: list[re.Match[str]]) -> dict[int, int]:
+    """The place of the end tag of each element that has one; a self-closed drawing ends where it starts."""
     closing: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
     for k, tag in enumerate(tags):
         name = tag[2].lower()
-        if not tag[1]:
+        if name == "svg" and tag[3].endswith("/"):
+            closing[k] = k
+        elif not tag[1]:
             opened.setdefault(name, []).append(k)
         elif opened.get(name):
             closing[opened[name].pop()] = k
+    return closing
+
+
+def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
+    """Each line's text, whether it is in an article, and its characters outside links."""
+    page = _NO_TEXT.sub(" ", page)
+    tags = list(_TAG.finditer(page))
+    closing = _closing_tags(tags)
     parts: list[str] = []
     articles = links = free = at = k = 0
 
@@ -73,12 +83,13 @@ def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
         tag = tags[k]
         take(page[at:tag.start()])
         name, at = tag[2].lower(), tag.end()
-        if name == "br":
+        if name == "br" or name in _HIDDEN:
             parts.append(" ")
-        if name not in _INLINE:
+        elif name not in _INLINE:
             yield line()
-        if not tag[1] and k in closing and _is_around(name, tag[3], articles > 0):
-            yield from [line()] * window
+        if not tag[1] and k in closing and (name in _HIDDEN or _is_around(name, tag[3], articles > 0)):
+            if name not in _HIDDEN:
+                yield from [line()] * window
             k = closing[k]
             at = tags[k].end()
         elif name in _ARTICLE:

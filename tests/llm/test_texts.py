@@ -54,6 +54,16 @@ def test_main_text():
     assert main_text(plain).count("\n\n") == 3 and "link" not in main_text(plain)
 
 
+LONG = "A sentence that is long enough to count as text of the page itself, and then some more."
+
+
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><meta charset=utf-8><body><article><p>{}</p></article>", "<head><title>T</title><article>{}</article>",
+    "<article><svg class=i /><p>{}</p></article>", "<article><svg><path d=''/><text>x</text></svg>{}</article><svg/>"])
+def test_main_text_with_omitted_end_tags(page):
+    assert main_text(page.format(LONG)) == LONG
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "old"), (None, None, None)], "page_id long, html string, text string")
     assert extract_main_text(pages).columns == ["page_id", "text"] and extract_main_text(pages).count() == 2

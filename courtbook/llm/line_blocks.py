@@ -3,13 +3,15 @@
 Mark-up is stripped so that every block of the page becomes a line. Text lengths are
 summed over a sliding window of lines: where the sum surges a text begins, where it
 dives the text ends, and the lines between are kept. Elements that by their tag, role or
-class hold no article text leave a gap of empty lines behind.
+class hold no article text leave a gap of empty lines
+behind, unless the article is in them.
 """
 
 from __future__ import annotations
 
 import html as html_lib
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -28,6 +30,8 @@ _AROUND = frozenset("nav footer aside form menu dialog button select textarea".s
 _AROUND_NAMES = frozenset("""ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments
     contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo
     related share sharing sidebar social sponsored subscribe toolbar widget""".split())
+#: Those of them that mark other pieces, which may be articles too.
+_OTHER_PIECES = frozenset("comment comments disqus promo related sponsored".split())
 #: Elements that do not end a line.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -35,13 +39,13 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ARTICLE = frozenset(("article", "main"))
 
 
-def _is_around(name: str, attributes: str, in_article: bool) -> bool:
+def _is_around(name: str, attributes: str, in_article: bool, has_article: bool) -> bool:
     if name in _AROUND or name == "header" and not in_article:
-        return True
+        return not has_article or name not in ("form", "header")
     if name in _ARTICLE or name in ("body", "html") or not attributes:
         return False
     words = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    return not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", words))
+    return not (_OTHER_PIECES if has_article else _AROUND_NAMES).isdisjoint(re.split(r"[^a-z0-9]+", words))
 
 
 def _closing_tags(tags: list[re.Match[str]]) -> dict[int, int]:
@@ -59,11 +63,39 @@ def _closing_tags(tags: list[re.Match[str]]) -> dict[int, int]:
     return closing
 
 
+def _free_text(page: str, tags: list[re.Match[str]], closing: dict[int, int]) -> list[int]:
+    """Characters outside links before each tag and before the end of the page."""
+    sums, total, at, links, hidden = [], 0, 0, False, -1
+    for k, tag in enumerate(tags):
+        if k > hidden:
+            total += 0 if links else len(page[at:tag.start()].strip())
+            name = tag[2].lower()
+            if name in _HIDDEN:
+                hidden = closing.get(k, k) if not tag[1] else k
+            elif name == "a":
+                links = not tag[1]
+        sums.append(total)
+        at = tag.end()
+    return [*sums, total + len(page[at:].strip())]
+
+
 def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
     """Each line's text, whether it is in an article, and its characters outside links."""
     page = _NO_TEXT.sub(" ", page)
     tags = list(_TAG.finditer(page))
     closing = _closing_tags(tags)
+    sums = _free_text(page, tags, closing)
+    starts = [k for k, tag in enumerate(tags) if not tag[1] and tag[2].lower() in _ARTICLE]
+    largest = max(starts, key=lambda k: sums[closing.get(k, -1)] - sums[k], default=-1)
+
+    def left_out(k: int, in_article: bool) -> bool:
+        """Whether the element is around the article; one with the largest article or most of the text never is."""
+        end = closing.get(k, k)
+        if end == k or k < largest < end or 2 * (sums[end] - sums[k]) > sums[-1]:
+            return False
+        has_article = bisect(starts, k) < bisect(starts, end)
+        return _is_around(tags[k][2].lower(), tags[k][3], in_article, has_article)
+
     parts: list[str] = []
     articles = links = free = at = k = 0
 
@@ -87,7 +119,7 @@ def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
             parts.append(" ")
         elif name not in _INLINE:
             yield line()
-        if not tag[1] and k in closing and (name in _HIDDEN or _is_around(name, tag[3], articles > 0)):
+        if not tag[1] and k in closing and (name in _HIDDEN or left_out(k, articles > 0)):
             if name not in _HIDDEN:
                 yield from [line()] * window
             k = closing[k]

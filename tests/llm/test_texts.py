@@ -64,6 +64,14 @@ def test_main_text_with_omitted_end_tags(page):
     assert main_text(page.format(LONG)) == LONG
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article>{}</article><div class="sidebar">Side</div></div>', "<form><nav>Menu</nav><main>{}</main></form>",
+    '<form id=page><div class="header-wide"><p>{}</p><div class="share">Share</div></div></form>',
+    '<article>{}</article><div id=comments><article class=comment>Nice!</article></div><aside><article>Teaser</article></aside>'])
+def test_main_text_inside_elements_named_like_surroundings(page):
+    assert main_text(page.format(LONG)) == LONG
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "old"), (None, None, None)], "page_id long, html string, text string")
     assert extract_main_text(pages).columns == ["page_id", "text"] and extract_main_text(pages).count() == 2

@@ -1,10 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Mark-up is stripped so that every block of the page becomes a line. Text lengths are
-summed over a sliding window of lines: where the sum surges a text begins, where it
-dives the text ends, and the lines between are kept. Elements that by their tag, role or
-class hold no article text leave a gap of empty lines
-behind, unless the article is in them.
+summed over a sliding window of lines: where the sum surges there is text, where it
+dives there are only links, and all between the first and the last text is kept. Elements
+that by their tag, role or class hold no article text are left out, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import html as html_lib
 import re
 from bisect import bisect
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,7 +78,7 @@ def _free_text(page: str, tags: list[re.Match[str]], closing: dict[int, int]) ->
     return [*sums, total + len(page[at:].strip())]
 
 
-def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
+def _lines(page: str) -> Iterator[tuple[str, bool, int]]:
     """Each line's text, whether it is in an article, and its characters outside links."""
     page = _NO_TEXT.sub(" ", page)
     tags = list(_TAG.finditer(page))
@@ -120,8 +119,6 @@ def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
         elif name not in _INLINE:
             yield line()
         if not tag[1] and k in closing and (name in _HIDDEN or left_out(k, articles > 0)):
-            if name not in _HIDDEN:
-                yield from [line()] * window
             k = closing[k]
             at = tags[k].end()
         elif name in _ARTICLE:
@@ -133,31 +130,27 @@ def _lines(page: str, window: int) -> Iterator[tuple[str, bool, int]]:
     yield line()
 
 
-def main_text(page: str | None, window: int = 3, surge_chars: int = 80, min_share: float = 0.2) -> str:
+def main_text(page: str | None, window: int = 3, surge_chars: int = 80) -> str:
     """The page's article: its blocks in order, parted by an empty line.
 
-    In a page with an ``article`` or ``main`` element only lines in it count, and any text
-    is a surge. In other pages a text begins where ``window`` lines hold ``surge_chars``
-    characters outside links, ends where they hold none, and is kept if it has
-    ``min_share`` of the longest one's characters. A missing page has no text.
+    In a page with text in an ``article`` or ``main`` element, all blocks in these count. Other
+    pages are parted where ``window`` or more blocks in a row are links only. The article
+    reaches from the first to the last part in which ``window`` blocks hold ``surge_chars``
+    characters outside links. A missing page has no text.
     """
-    lines = list(_lines(page or "", window))
-    marked = any(inside and text for text, inside, _ in lines)
-    sizes = [(len(text) if inside else 0) if marked else free for text, inside, free in lines]
-    sums = [0, *accumulate(sizes)]
-    surge, runs, start = 1 if marked else surge_chars, [], None
-    for i in range(len(sizes)):
-        ahead = sums[min(i + window, len(sizes))] - sums[i]
-        if start is None and sizes[i] and ahead >= surge:
-            start = i
-        elif start is not None and not ahead:
-            runs.append((start, i))
-            start = None
-    if start is not None:
-        runs.append((start, len(sizes)))
-    longest = max((sums[b] - sums[a] for a, b in runs), default=0)
-    return "\n\n".join(lines[i][0] for a, b in runs if marked or sums[b] - sums[a] >= min_share * longest
-                       for i in range(a, b) if lines[i][0] and sizes[i])
+    blocks = [line for line in _lines(page or "") if line[0]]
+    if any(inside for _, inside, _ in blocks):
+        return "\n\n".join(text for text, inside, _ in blocks if inside)
+    parts: list[list[tuple[str, bool, int]]] = [[]]
+    for has_text, group in groupby(blocks, lambda block: block[2] > 0):
+        some = list(group)
+        if has_text or len(some) < window:
+            parts[-1] += some
+        else:
+            parts.append([])
+    surges = [k for k, part in enumerate(parts)
+              if any(sum(free for _, _, free in part[i: i + window]) >= surge_chars for i in range(len(part)))]
+    return "\n\n".join(text for part in parts[surges[0]: surges[-1] + 1] for text, _, _ in part) if surges else ""
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", **options: float) -> DataFrame:

@@ -57,6 +57,14 @@ def test_main_text():
 LONG = "A sentence that is long enough to count as text of the page itself, and then some more."
 
 
+def test_main_text_keeps_short_blocks_of_unmarked_pages():
+    menu = "<ul>" + "<li><a href=x>Some link to another page</a></li>" * 5 + "</ul>"
+    blocks = ["Title", "By me", *[LONG] * 9, "Short.", "Yes.", LONG, "The end."]
+    body = "".join(f"<div><div><p>{b}</p></div></div>" + "<div class=ad>Buy</div>" * (b == "Short.") for b in blocks)
+    assert main_text(f"{menu}{body}{menu}<p>Imprint</p>") == "\n\n".join(blocks)
+    assert main_text(f"<p>{LONG}</p>{menu}{body}") == "\n\n".join([LONG, *blocks])
+
+
 @pytest.mark.parametrize("page", [
     "<head><title>T</title><meta charset=utf-8><body><article><p>{}</p></article>", "<head><title>T</title><article>{}</article>",
     "<article><svg class=i /><p>{}</p></article>", "<article><svg><path d=''/><text>x</text></svg>{}</article><svg/>"])

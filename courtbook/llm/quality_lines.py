@@ -27,6 +27,8 @@ BOILERPLATE = (
 )
 #: A line that ends a sentence ends with one of these, perhaps before closing quotes or brackets.
 _SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*$"""
+#: A line that starts in mid-sentence.
+_MID_SENTENCE = r"""^\s*["'“‘«(\[]*\p{Ll}"""
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -53,25 +55,31 @@ def repeated_words(tokens: Column) -> Column:
     return let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: let(windows(hashes), count))
 
 
-def good_line(line: Column) -> Column:
+def good_line(line: Column, following: Column) -> Column:
     """Whether a line passes every rule; lines without words pass.
 
-    - punctuation: symbols stay below a tenth of the characters, and a line of
-      fewer than ten words ends like a sentence;
+    - punctuation: symbols stay below a tenth of the characters, and a line of fewer than
+      ten words ends like a sentence or runs on in the ``following`` line, as wrapped text does;
     - navigation: no two or more separators with fewer than eight words to each;
-    - boilerplate: none of the known phrases.
+    - boilerplate: the known phrases make up less than half of it.
     """
-    def has_phrase(lowered: Column) -> Column:
-        return reduce(or_, (lowered.contains(text) for text in BOILERPLATE))
+    def is_notice(lowered: Column) -> Column:
+        rest = lowered
+        for phrase in BOILERPLATE:
+            rest = F.replace(rest, F.lit(phrase), F.lit(""))
+        return reduce(or_, (lowered.contains(text) for text in BOILERPLATE)) & (2 * F.length(rest) <= F.length(lowered))
 
     n_words = F.size(words(line))
     ending = F.right(F.rtrim(line, F.lit(WHITE)), F.lit(4))
     separators = count_chars(line, SEPARATORS)
     plain = count_chars(line, SYMBOLS) * 10 <= F.length(line)
+    # Menu entries stand on lines of their own too, but are shorter than wrapped text.
+    runs_on = F.coalesce(has_word(following) & (
+        (F.length(line) >= 40) | (F.length(line) >= 20) & following.rlike(_MID_SENTENCE)), F.lit(False))
     # Cheap conditions stand first: the words of a line are only counted where they decide.
-    ended = ending.rlike(_SENTENCE_END) | (n_words >= 10)
+    ended = ending.rlike(_SENTENCE_END) | runs_on | (n_words >= 10)
     navigation = let(separators, lambda n: (n >= 2) & (n_words < 8 * n))
-    return ~has_word(line) | (plain & ended & ~navigation & ~let(F.lower(line), has_phrase))
+    return ~has_word(line) | (plain & ended & ~navigation & ~let(F.lower(F.btrim(line, F.lit(WHITE))), is_notice))
 
 
 def judge(docs: DataFrame, text_col: str = "text", min_words: int = 50,
@@ -95,7 +103,7 @@ def judge(docs: DataFrame, text_col: str = "text", min_words: int = 50,
         worded = F.filter(lines, has_word)
         return F.struct(
             let(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-            let(F.filter(lines, good_line), lambda good: F.when(F.size(good) < F.size(lines), F.array_join(good, "\n")))
+            let(F.filter(lines, lambda line, i: good_line(line, F.get(lines, i + 1))), lambda good: F.when(F.size(good) < F.size(lines), F.array_join(good, "\n")))
             .alias("shorter"))
 
     def verdict(seen: Column, clean: Column) -> Column:

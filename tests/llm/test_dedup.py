@@ -1,6 +1,7 @@
 """Deduplication operators and quality rules on small tables made up for the tests, odd rows included."""
 
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,11 @@ def test_quality_figures(spark):
     assert (got[5].n_dup_lines, got[5].n_repeat_words, got[5].base_failed) == (19, 180, True)
     assert not got[6].kept and not got[6].base_failed and got[6].n_symbols == 240
     assert (got[7].n_repeat_words, got[7].word_chars) == (6, 7)
+
+
+def test_clean_prose_keeps_all_its_words(spark):
+    one_line = f"{prose(1, 40)} They read the terms of service once. {prose(2, 40)}"
+    wrapped = "\n".join(textwrap.wrap(" ".join(f"{prose(k, 30)[:-1]} in London or Paris." for k in range(5)), 60))
+    notices = "Privacy policy\n© 2020 A. All rights reserved.\nHome\nAbout us"
+    got = {r.doc_id: r.quality for r in judge(table(spark, [(1, one_line), (2, wrapped), (3, f"{one_line}\n{notices}")])).collect()}
+    assert [(got[k].kept, got[k].text) for k in (1, 2, 3)] == [(True, one_line), (True, wrapped), (True, one_line)]

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.llm import (
+    best_positions,
     binary_codes,
+    fill_in_middle,
+    language_mix,
     line_blocks,
     line_windows,
     maxent_lm,
@@ -85,3 +88,21 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and arranged, with digests of the result and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.restore_texts(arranged).drop("text").withColumnRenamed("id", "doc_id")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best documents for each benchmark item."""
+    found = best_positions.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return language_mix.learn_and_identify(read_table(spark, data_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")

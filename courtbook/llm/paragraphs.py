@@ -1,28 +1,114 @@
 """Repeated paragraphs, near copies included, by MinHash banding.
 
-Paragraphs are the lines of a text. Banded MinHash signatures of their word shingles
-choose which paragraphs to compare, the exact Jaccard similarity decides, and linked
-paragraphs form groups. The first paragraph of a group stays in the table, all later ones
-are cut from their texts. Equal paragraphs are compared once, however many there are.
+Paragraphs are taken at two levels. Lines find copies with a changed word here and there. Below them,
+the ends of a paragraph are set by its own words: it is a sentence, short sentences in a row, or a part of
+a long text without sentence ends. A passage is therefore cut alike wherever it stands,
+inside a longer line or wrapped over short ones. Banded MinHash signatures of
+word shingles choose which paragraphs to compare, the exact Jaccard similarity decides, and
+linked paragraphs form groups. The first paragraph of a group stays in the table; later ones are
+cut from their texts where enough of them stand in a row. Equal paragraphs are compared once,
+however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtbook.llm.buckets import by_cell, cell_numbers, cells, tree_links, whole_cells
 from courtbook.llm.components import component_labels
-from courtbook.llm.expressions import document_key, let, rewrite_texts, words
+from courtbook.llm.expressions import document_key, rewrite_texts
 from courtbook.llm.storage import stored
-from courtbook.llm.words import lower_words, shingle_hashes
 
 _SEED = 7
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+_CLOSES = np.isin(np.arange(256), list(b"\"')]"))
+#: A sentence of so many words is a paragraph of its own.
+_SENTENCE_WORDS = 8
+#: Text without a paragraph's end for so many words on both sides is cut after about every 16th word.
+_LONG_WORDS = 12
+_HASHED_CUTS = np.uint64(16)
+#: Lines of so many words are paragraphs, too.
+_LINE_WORDS = 20
+_TEXTS_AT_ONCE = 500
+
+
+@dataclass
+class Paragraphs:
+    """The paragraphs of one text."""
+
+    first: np.ndarray  # number of the first word
+    words: np.ndarray
+    start: np.ndarray  # where the first word starts, in characters
+    stop: np.ndarray  # where the word after the paragraph starts
+    last_end: np.ndarray  # where the word before the paragraph ends
+    pid: np.ndarray
+    check: np.ndarray
+    shingles: list[np.ndarray]
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * _MIX
+    return h ^ (h >> np.uint64(29))
+
+
+def _combined(words: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
+    """One hash of each run of word hashes that begins at ``starts`` and ends before the next."""
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+    odd = _mixed(place.astype(np.uint64) + np.uint64(seed)) | np.uint64(1)
+    return _mixed(np.add.reduceat(words * odd, starts))
+
+
+def split_paragraphs(text: bytes, shingle_words: int) -> Paragraphs | None:
+    """The paragraphs of a UTF-8 text that have a shingle; None if it has no words. Case and white space don't matter."""
+    lowered = text.lower()
+    words = lowered.split()
+    if not words:
+        return None
+    raw = np.frombuffer(lowered, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[raw], [True]))))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    last, before = raw[ends - 1], raw[np.maximum(ends - 2, 0)]
+    cuts = np.flatnonzero(_ENDS_SENTENCE[last] | (_CLOSES[last] & _ENDS_SENTENCE[before])) + 1
+    cuts = np.unique(np.concatenate(([0], cuts, [len(words)])))
+    long = np.diff(cuts) >= _SENTENCE_WORDS
+    cuts = np.concatenate((cuts[:1], cuts[1:-1][long[:-1] | long[1:]], cuts[-1:]))
+    hashed = np.flatnonzero(hashes % _HASHED_CUTS == 0) + 1
+    next_cut = np.searchsorted(cuts, hashed)
+    hashed = hashed[next_cut < len(cuts)]
+    next_cut = next_cut[:len(hashed)]
+    far = (cuts[next_cut] - hashed >= _LONG_WORDS) & (hashed - cuts[next_cut - 1] >= _LONG_WORDS)
+    cuts = np.union1d(cuts, hashed[far])
+
+    newlines = np.flatnonzero(raw == 10)
+    lines = np.unique(np.concatenate(([0], np.searchsorted(starts, newlines), [len(words)])))
+    at = np.searchsorted(cuts, lines[:-1])
+    is_new = (np.diff(lines) >= _LINE_WORDS) & ((cuts[at] != lines[:-1]) | (cuts[np.minimum(at + 1, len(cuts) - 1)] != lines[1:]))
+
+    # Shingles: sums of word hashes, weighted by place.
+    shingles = np.zeros(max(0, len(words) - shingle_words + 1), np.uint64)
+    for k in range(shingle_words):
+        shingles += hashes[k: k + len(shingles)] * (_mixed(np.array([k + 1], np.uint64)) | np.uint64(1))
+    shingles = _mixed(shingles)
+
+    chars = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)  # characters up to each byte
+    start, end = np.append(chars[starts] - 1, chars[-1]), np.concatenate(([0], chars[ends - 1]))
+    levels = []
+    for edge, keep in ((cuts, np.diff(cuts) >= shingle_words), (lines, is_new)):
+        pid, check = (_combined(hashes, edge[:-1], seed).view(np.int64) for seed in (1, 1 << 32))
+        levels.append([c[keep] for c in (edge[:-1], edge[1:], pid, check)])
+    first, stop, pid, check = map(np.concatenate, zip(*levels, strict=True))
+    sets = [shingles[a: b - shingle_words + 1] for a, b in zip(first.tolist(), stop.tolist(), strict=True)]
+    return Paragraphs(first, stop - first, start[first], start[stop], end[first], pid, check, sets)
 
 
 def tune_bands(similarity: float, recall: float = 0.995, max_hashes: int = 64) -> tuple[int, int]:
@@ -56,41 +142,54 @@ def band_keys(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def _index(paragraphs: DataFrame, min_words: int, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """``(key, pid)`` for every band of every paragraph of enough words."""
+def _paragraphs(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
+    """Every paragraph: its document, words, place, two hashes and band keys."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            texts = batch.column(1)
-            listed = [(pid, w) for pid, at in zip(pids.tolist(), first.tolist(), strict=True)
-                      if len(w := lower_words(texts[at].as_py())) >= min_words]
-            if listed:
-                keys = band_keys([shingle_hashes(w, shingle_words, _SEED) for _, w in listed], bands, rows)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(
-                    np.repeat(np.array([pid for pid, _ in listed], np.int64), bands))], ["key", "pid"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
+                batch = whole.slice(at, _TEXTS_AT_ONCE)
+                found = [(k, p) for k, t in enumerate(batch.column(1)) if (p := split_paragraphs(t.as_py() or b"", shingle_words))]
+                parts, row, sets = [], [], []
+                for k, p in found:
+                    parts.append(np.stack([p.first, p.words, p.start, p.stop, p.last_end, p.pid, p.check]))
+                    row.append(np.full(len(p.pid), k))
+                    sets += p.shingles
+                if sets:
+                    columns = np.concatenate(parts, axis=1)
+                    keys = pa.FixedSizeListArray.from_arrays(band_keys(sets, bands, rows).ravel().view(np.int64), bands)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.concatenate(row))), *map(pa.array, columns), keys.cast(pa.list_(pa.int64()))], names)
 
-    return paragraphs.select("pid", F.col("line").cast("binary")).mapInArrow(compute, "key long, pid long")
+    names = ["doc", "n", "words", "start", "stop", "last_end", "pid", "check", "keys"]
+    numbers = ", ".join(f"{c} long" for c in names[1:-1])
+    return docs.mapInArrow(compute, f"doc {docs.schema['doc'].dataType.simpleString()}, {numbers}, keys array<long>")
 
 
-def _shingles(paragraphs: DataFrame, shingle_words: int) -> DataFrame:
+def _shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(pid, shingles)`` of every paragraph."""
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(shingle_hashes(lower_words(t.as_py()), shingle_words, _SEED)).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["pid", "shingles"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
+                found: dict[int, np.ndarray] = {}
+                for text in whole.column(1).slice(at, _TEXTS_AT_ONCE):
+                    if p := split_paragraphs(text.as_py() or b"", shingle_words):
+                        found |= zip(p.pid.tolist(), p.shingles, strict=True)
+                sets = [np.unique(s).view(np.int64) for s in found.values()]
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["pid", "shingles"])
 
-    return paragraphs.select("pid", F.col("line").cast("binary")).mapInArrow(compute, "pid long, shingles array<long>")
+    return docs.mapInArrow(compute, "pid long, shingles array<long>")
 
 
-def paragraph_links(paragraphs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
-                    min_words: int = 20, chunk_rows: int = 1024) -> DataFrame:
-    """Links ``(a, b)`` that connect all paragraphs ``(pid, line)`` of at least ``similarity``."""
-    index = stored(_index(paragraphs, min_words, shingle_words, *tune_bands(similarity)), "paragraph-bands")
+def paragraph_links(docs: DataFrame, paragraphs: DataFrame, similarity: float, shingle_words: int,
+                    chunk_rows: int = 1024) -> DataFrame:
+    """Links ``(a, b)`` that connect all ``paragraphs`` of ``docs`` of at least ``similarity`` by their ``pid``."""
+    index = paragraphs.select("pid", F.explode("keys").alias("key"))
     shared = (index.groupBy("key").agg(F.min("pid").alias("low"), F.max("pid").alias("high"))
               .where("low < high").select("key"))
     met = stored(index.join(shared, "key").distinct(), "paragraph-meetings")
-    wanted = paragraphs.join(met.select("pid").distinct(), "pid").groupBy("pid").agg(F.first("line").alias("line"))
-    sets = _shingles(wanted, shingle_words)
+    sets = _shingles(docs, shingle_words).join(met.select("pid").distinct(), "pid").dropDuplicates(["pid"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches, 50_000):
@@ -115,30 +214,47 @@ def paragraph_links(paragraphs: DataFrame, similarity: float = 0.8, shingle_word
     return by_cell(cells(met, "pid", chunk_rows).join(sets, "pid")).mapInArrow(link, "a long, b long")
 
 
-def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                               similarity: float = 0.8, shingle_words: int = 5, min_words: int = 20) -> DataFrame:
+def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
+                               shingle_words: int = 5, min_words: int = 20, recall: float = 0.99, max_hashes: int = 10) -> DataFrame:
     """``docs`` with repeated paragraphs cut from ``text_col``; every row and column stays.
 
-    Paragraphs of fewer than ``min_words`` words are left alone. Of a group of equal or
-    similar ones, the first by id, text hash and place stays, so one that occurs twice in
-    a text stays there once. Rows alike in id and text are one document and share its
-    result; null ids come first and null texts stay null.
+    Of a group of equal or similar paragraphs, the first by id, text hash and place stays. Later
+    ones are cut where they make up ``min_words`` or more in a row, interrupted by less than a
+    shingle at a time; shorter repeats, such as a common phrase, are left alone. A passage that
+    occurs twice in a text stays there once. Rows alike in id and text are one document and share
+    its result; null ids come first and null texts stay null.
     """
-    # A word and a space take two characters: shorter lines can't have min_words.
-    found = (docs.select(document_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("n", "line"))
-             .where(F.length("line") >= 2 * min_words - 1).withColumn("pid", F.xxhash64("line")))
-    long_enough = F.size(words(F.col("line"))) >= min_words
-    labels = component_labels(paragraph_links(found, similarity, shingle_words, min_words), "paragraph-links")
-    places = stored(found.where(long_enough).select("doc", "n", "pid")
-                    .join(labels.withColumnRenamed("node", "pid"), "pid", "left")
-                    .select("doc", "n", F.coalesce("label", "pid").alias("label")), "paragraph-places")
-    first = (places.groupBy("label").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("copies"))
-             .where("copies > 1").drop("copies"))
-    later = (places.join(first, "label").where(F.struct("doc", "n") != F.col("first"))
-             .groupBy("doc").agg(F.collect_set("n").alias("cut")))
-
-    def without(lines: Column, cut: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-
-    return rewrite_texts(docs, id_col, text_col, later, lambda text, cut: let(F.split(text, "\n"), lambda lines: without(lines, cut)))
+    texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    found = stored(_paragraphs(texts, shingle_words, *tune_bands(similarity, recall, max_hashes)), "paragraphs")
+    labels = component_labels(paragraph_links(texts, found, similarity, shingle_words), "paragraph-links")
+    # Equal paragraphs agree in both hashes; the second is not needed where a label joins different texts.
+    places = (found.drop("keys").join(labels.withColumnRenamed("node", "pid"), "pid", "left")
+              .withColumn("check", F.when(F.col("label").isNull(), F.col("check")).otherwise(0))
+              .withColumn("label", F.coalesce("label", "pid")).withColumn("end", F.col("n") + F.col("words")))
+    place = F.struct("doc", "n", "end")
+    first = (places.groupBy("label", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where("first < last").drop("last"))
+    # A line and its only long sentence may be alike: what overlaps the first occurrence belongs to it.
+    later = places.join(first, ["label", "check"]).where((F.col("doc") != F.col("first.doc")) | (F.col("n") >= F.col("first.end")))
+
+    in_order = Window.partitionBy("doc").orderBy("n", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("n") - reached >= shingle_words, F.lit(True))
+    runs = (later.select("doc", "n", "end", "start", "stop", "last_end").distinct()
+            .withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+            .groupBy("doc", "run").agg(*(F.min(c).alias(c) for c in ("n", "start", "last_end")), *(F.max(c).alias(c) for c in ("end", "stop")))
+            .where(F.col("end") - F.col("n") >= min_words))
+    cuts = runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "last_end"))).alias("cut"))
+    return rewrite_texts(docs, id_col, text_col, cuts, _without)
+
+
+def _without(text: Column, cut: Column) -> Column:
+    """``text`` without the spans in ``cut``, each with the white space after it, or before it at the text's end."""
+
+    def kept(k: Column) -> Column:
+        start = F.when(k == 0, 0).otherwise(F.get(cut, k - 1)["stop"])
+        span = F.get(cut, k)
+        end = F.when(span.isNull(), F.length(text)).when(span["stop"] == F.length(text), span["last_end"]).otherwise(span["start"])
+        return F.substring(text, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cut)), kept), "")

@@ -52,6 +52,47 @@ def test_paragraph_copies(spark):
     assert got == {1: f"{prose(3, 30)}\n{passage}", 2: "short line", 3: far, 4: ""}
 
 
+def sentences(seed, n, words=12):
+    return " ".join(prose(1000 * seed + k, words) for k in range(n))
+
+
+def test_passages_inside_longer_lines_and_over_short_ones(spark):
+    passage, unended = sentences(1, 6), prose(77, 90)[:-1]
+    wrapped = "\n".join(textwrap.wrap(passage, 70))
+    rows = [(1, f"{sentences(2, 5)} {passage} {sentences(3, 5)}"), (2, f"{sentences(4, 5)} {passage} {sentences(5, 5)}"),
+            (3, f"{sentences(6, 3)}\n{wrapped}\n{sentences(7, 3)}"), (4, f"{sentences(8, 2)} {unended} {sentences(9, 2)}"),
+            (5, f"{prose(10, 70)[:-1]} {unended} {prose(11, 70)}"), (6, f"{sentences(12, 3)} {prose(1000, 12)} {sentences(13, 3)}"),
+            (7, f"é 漢字 {sentences(14, 2)}\n\n{passage}")]
+    got = dict(texts_of(remove_repeated_paragraphs(table(spark, rows))))
+    assert got[1] == rows[0][1] and got[4] == rows[3][1] and got[6] == rows[5][1]  # one common sentence is no passage
+    assert got[2] == f"{sentences(4, 5)} {sentences(5, 5)}"
+    assert got[3] == f"{sentences(6, 3)}\n{sentences(7, 3)}"
+    assert got[5].startswith(prose(10, 70)[:-1]) and got[5].endswith(prose(11, 70)) and len(got[5].split()) < 140 + 40
+    assert got[7] == f"é 漢字 {sentences(14, 2)}"
+
+
+def test_removed_paragraphs_are_those_a_plain_comparison_finds(spark):
+    """Every text is one line, so that lines can be compared pairwise by the Jaccard similarity of their shingles."""
+    rng = random.Random(12)
+    base = [prose(500 + k, 60).split() for k in range(12)]
+    rows = []
+    for k in range(60):
+        words = list(rng.choice(base))
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(60)] = "edit" + str(rng.randrange(1000))
+        rows.append((k, " ".join(words)))
+    sets = {i: {tuple(t.split()[k: k + 5]) for k in range(56)} for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    got = dict(texts_of(remove_repeated_paragraphs(table(spark, rows), recall=0.9999, max_hashes=40)))
+    assert {i for i, t in got.items() if t == ""} >= {i for i, g in group.items() if g != i}
+    assert all(got[i] == rows[i][1] for i in sets if not any(sets[i] & sets[j] for j in range(i)))
+
+
 def test_bands_reach_the_recall():
     bands, rows = tune_bands(0.8)
     assert bands * rows <= 64 and 1 - (1 - 0.8**rows) ** bands >= 0.995

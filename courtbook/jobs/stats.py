@@ -379,3 +379,8 @@ SELECT f.game_id, f.player_id, f.points AS first_points, l.points AS last_points
 FROM o f JOIN o l ON f.game_id = l.game_id AND f.player_id = l.player_id AND f.a = 1 AND l.z = 1
 WHERE f.n >= 2 AND f.points IS DISTINCT FROM l.points
 """
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's rating per season: its scoring margin adjusted for the strength of its opponents."""
+    return team_ops.team_ratings(_lines(spark, data_dir))

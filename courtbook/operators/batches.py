@@ -35,3 +35,16 @@ def layer_progress(layers: dict[str, DataFrame]) -> DataFrame:
             F.coalesce("newest.count", F.lit(0)).alias("newest_rows"), F.coalesce("total", F.lit(0)).alias("total_rows"))
 
     return reduce(DataFrame.unionByName, (progress(name, rows) for name, rows in layers.items()))
+
+
+def storage_by_batch(layers: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per layer and batch, the rows that readers see and the rows still stored.
+
+    ``layers`` gives each layer's live and stored rows; a batch may occur in only one of them.
+    """
+    counted = [
+        rows.select("batch_id", F.lit(layer).alias("layer"), F.lit(int(not stored)).alias("live"), F.lit(int(stored)).alias("stored"))
+        for layer, pair in layers.items() for stored, rows in enumerate(pair)
+    ]
+    return reduce(DataFrame.union, counted).groupBy("layer", "batch_id").agg(
+        F.sum("live").alias("live_rows"), F.sum("stored").alias("stored_rows"))

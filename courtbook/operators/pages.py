@@ -8,6 +8,7 @@ Parsing HTML runs per page in Python workers over Arrow batches
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -290,15 +291,17 @@ def _count(c: Column) -> Column:
     return F.regexp_replace(c, ",", "").try_cast("bigint")
 
 
-def parse_gamelogs(pages: DataFrame) -> DataFrame:
+def parse_gamelogs(pages: DataFrame, parser: Callable[[str], Iterable[dict]] = gamelog_rows) -> DataFrame:
     """Typed game rows from each page's first 'pgl_basic' table, plus parse errors.
 
+    ``parser`` gives a page's cells as text, as ``gamelog_rows`` does.
+
     Returns columns cache_key, slug, season, rk, game_date, team, opp, is_home,
     minutes, fg_made, fg_att, points and error (NULL on parsed rows; set on one
     row per page that failed). 'Did Not Play' rows have NULL minutes, field
     goals and points; minutes 'MM:SS' become whole minutes.
     """
-    raw = parse_pages(pages, gamelog_rows, GAMELOG_FIELDS)
+    raw = parse_pages(pages, parser, GAMELOG_FIELDS)
     url_parts = "(?i)/players/(.+?)/gamelog/([0-9]+)"
     dnp = F.col("mp") == DID_NOT_PLAY
     minutes = F.when(F.col("mp").contains(":"), _count(F.substring_index("mp", ":", 1))).otherwise(
@@ -355,3 +358,62 @@ def stale_gamelogs(fetches: DataFrame, players: DataFrame, lines: DataFrame) ->
         .groupBy("player_id", "season", "url", "fetched_at")
         .agg(F.count("*").alias("games_since"), F.max("tipoff_at").alias("last_tipoff_at"))
     )
+
+
+def newest_gamelog_pages(fetches: DataFrame) -> DataFrame:
+    """The newest successful fetch of each season page, with its body and ``cache_key``.
+
+    Pages are told apart as in ``newest_gamelogs``.
+    """
+    page = [F.regexp_extract("url", GAMELOG_PATH, group) for group in (1, 2)]
+    newest = Window.partitionBy(*page).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    ok = fetches.where((F.col("http_status") == 200) & F.col("url").rlike(GAMELOG_PATH))
+    return with_cache_key(ok.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank"))
+
+
+def player_game_log(games: DataFrame, players: DataFrame, lines: DataFrame, teams: DataFrame) -> DataFrame:
+    """Game rows read from pages, per player with the page's slug, checked against the box-score lines.
+
+    ``box_score`` is 'missing' without a current line of the same day, team and opponent, 'same' if any
+    such line has equal points (none on both sides counts as equal), else 'differs'.
+    """
+    own = games.join(players.select("player_id", "slug").distinct(), "slug")
+    abbrev = teams.select("team_id", "abbrev")
+    known = (
+        current_lines(lines.select("game_id", "player_id", "line_id", "scraped_at", "tipoff_at", "team_id", "opp_team_id", "points")
+                      .join(own.select("player_id").distinct(), "player_id", "left_semi"))
+        .join(abbrev.toDF("team_id", "team"), "team_id").join(abbrev.toDF("opp_team_id", "opp"), "opp_team_id")
+        .groupBy("player_id", F.to_date("tipoff_at").alias("game_date"), "team", "opp")
+        .agg(F.collect_set(F.struct("points")).alias("scores"))
+    )
+    agrees = F.exists("scores", lambda score: score["points"].eqNullSafe(F.col("points")))
+    return own.join(known, ["player_id", "game_date", "team", "opp"], "left").select(
+        "player_id", "season", "rk", "game_date", "team", "opp", "is_home", "minutes", "fg_made", "fg_att", "points",
+        F.when(F.col("scores").isNull(), "missing").when(agrees, "same").otherwise("differs").alias("box_score"))
+
+
+def season_source_check(lines: DataFrame, read_pages: DataFrame, games: DataFrame, players: DataFrame,
+                        arrays: DataFrame) -> DataFrame:
+    """Games and points of each player's season in box-score lines, season pages and per-season arrays.
+
+    ``read_pages(slug, season)`` lists the pages that could be read and ``games`` their game rows. A source
+    that covers a season without a game has 0 there, one that doesn't cover it NULL. ``agree`` is
+    NULL where only one source covers the season. Games without points don't count.
+    """
+    totals = [F.count("points").alias("games"), F.coalesce(F.sum("points"), F.lit(0)).alias("points")]
+    slugs = players.select("player_id", "slug").distinct()
+    newest = arrays.groupBy("player_id", "season").agg(F.max(F.struct("record_id", "points"))["points"].alias("scores"))
+    scores = F.filter(F.coalesce("scores", F.array().cast("array<bigint>")), lambda p: p.isNotNull())
+    sources = {
+        "line": current_lines(lines.select("game_id", "player_id", "line_id", "scraped_at", "season", "points"))
+        .groupBy("player_id", "season").agg(*totals),
+        "page": read_pages.select("slug", "season", F.lit(None).cast("bigint").alias("points"))
+        .union(games.select("slug", "season", "points")).groupBy("slug", "season").agg(*totals)
+        .join(slugs, "slug").select("player_id", "season", "games", "points"),
+        "array": newest.select("player_id", "season", F.size(scores).cast("bigint").alias("games"),
+                               F.aggregate(scores, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("points")),
+    }
+    found = reduce(DataFrame.unionByName, (rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
+    figures = [F.max(F.when(F.col("source") == name, F.col(c))).alias(f"{name}_{c}") for name in sources for c in ("games", "points")]
+    same = F.count_distinct("games", "points") == 1
+    return found.groupBy("player_id", "season").agg(*figures, F.when(F.count("*") > 1, same).alias("agree"))

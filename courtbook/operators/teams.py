@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,49 @@ def head_to_head(scores: DataFrame, teams: DataFrame) -> DataFrame:
         "team_id", "abbrev", "opp_team_id", "opp_abbrev", "games", "wins", "losses", "ties",
         "points_for", "points_against",
     )
+
+
+def _rated(pairs: pd.DataFrame) -> pd.DataFrame:
+    """One season's ratings from the games and summed margin of each team against each opponent."""
+    teams, own = np.unique(pairs["team_id"], return_inverse=True)
+    other = np.searchsorted(teams, pairs["opp_team_id"])
+    games, margin = np.zeros(len(teams)), np.zeros(len(teams))
+    np.add.at(games, own, pairs["games"])
+    np.add.at(margin, own, pairs["margin"])
+    equations = np.diag(games)
+    np.subtract.at(equations, (own, other), pairs["games"])
+    # The solutions differ by one number per group of linked teams; the shortest averages 0 over each.
+    rating = np.linalg.lstsq(equations, margin, rcond=1e-12)[0]
+    average = margin / games
+    return pd.DataFrame({"season": pairs["season"].iloc[0], "team_id": teams, "games": games.astype("int64"),
+                         "average_margin": average, "schedule": rating - average, "rating": rating})
+
+
+def team_ratings(lines: DataFrame) -> DataFrame:
+    """Each team's scoring margin per season, adjusted for the strength of its opponents.
+
+    ``rating`` is the average margin plus ``schedule``, the average rating of the opponents, for all teams
+    of a season at once; it averages 0 over teams linked by games. Games with current lines of exactly two
+    teams count. They are summed per pair of opponents before a season's equations are solved in
+    one task, which therefore holds a league's pairs of teams, however many games were played.
+    """
+    scores = (
+        current_lines(lines).groupBy("game_id", "team_id")
+        .agg(F.max("season").alias("season"), F.sum(F.coalesce("points", F.lit(0))).alias("points"))
+    )
+    low, high = F.col("low"), F.col("high")
+    games = (
+        scores.groupBy("game_id")
+        .agg(F.count("*").alias("teams"), F.max("season").alias("season"),
+             F.min(F.struct("team_id", "points")).alias("low"), F.max(F.struct("team_id", "points")).alias("high"))
+        .where("teams = 2")
+    )
+    sides = F.explode(F.array(*(
+        F.struct(a["team_id"].alias("team_id"), b["team_id"].alias("opp_team_id"), (a["points"] - b["points"]).alias("margin"))
+        for a, b in ((low, high), (high, low)))))
+    pairs = (
+        games.select("season", sides.alias("side")).groupBy("season", "side.team_id", "side.opp_team_id")
+        .agg(F.count("*").alias("games"), F.sum("side.margin").alias("margin"))
+    )
+    return pairs.groupBy("season").applyInPandas(
+        _rated, "season int, team_id long, games long, average_margin double, schedule double, rating double")

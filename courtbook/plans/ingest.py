@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +35,8 @@ def ingest_pages(spark: SparkSession, players: DataFrame, cache: PageCache, root
     """List frontier pages, fetch the uncached ones, cache them, parse and stage game logs.
 
     Returns the staging table (dataset ``season_logs``) and the fetch log.
-    A second run with nothing new fetches and stages nothing: the page versions staged
-    so far are listed in ``staged_versions``, so promoted rows aren't staged again either.
+    A second run with nothing new fetches and stages nothing, also after a promotion: the page
+    versions read so far are on record. Those that failed to parse are tried again.
     """
     frontier = with_cache_key(page_frontier(players), selector=None)
     stored = cache.read()
@@ -50,11 +49,5 @@ def ingest_pages(spark: SparkSession, players: DataFrame, cache: PageCache, root
                                 lanes_per_host, min_interval_s)
     wanted = frontier.select("cache_key").distinct()
     pages = cache.latest().join(wanted, "cache_key", "left_semi")
-    versions = f"{root}/staged_versions"
-    try:
-        pages = pages.join(spark.read.parquet(versions), ["cache_key", "fetch_id"], "left_anti")
-    except AnalysisException:
-        pass  # the first run: nothing is staged yet
     table, _ = stage_gamelogs(spark, pages, root)
-    pages.select("cache_key", "fetch_id").write.mode("append").parquet(versions)
     return table, attempts

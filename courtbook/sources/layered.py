@@ -4,14 +4,19 @@ Scraped rows are first staged, where they can be read back, replaced or
 deleted by predicate, and then promoted to production in one step. The layout
 is a folder convention over Parquet for a single writer per table::
 
-    <root>/<name>/staging/gen=<g>/...          the staged rows of generation g
+    <root>/<name>/staging/gen=<g>/write=<n>/   rows staged by step n in generation g
     <root>/<name>/production/_load_id=<g>/...  rows promoted from generation g (then
                                                 by the table's partition columns, if any)
     <root>/<name>/_log/                         one JSON row per committed step
 
+Only writes named in the log count, so an append that was stopped leaves nothing behind and can
+be run again. A batch may carry a name: delivered again under that name it adds nothing, also
+after its rows were deleted or promoted. Streams name their micro-batches and so share the
+table with batch loads.
+
 Parquet files cannot be edited in place, so a delete writes the surviving rows
 as the next generation and switches to it; the old generation is left intact
-until the new one is complete. Promotion overwrites the production load named
+until the new one is complete, and ``purge`` removes it for good. Promotion overwrites the production load named
 after the staging generation and only then opens a new, empty generation, so
 a promotion stopped half-way and run again neither loses nor doubles rows.
 All row movement is done by Spark jobs; only the small log passes the driver.
@@ -20,7 +25,10 @@ All row movement is done by Spark jobs; only the small log passes the driver.
 from __future__ import annotations
 
 import re
+import threading
 import time
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -28,10 +36,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtbook.sources.files import MadeFolders
+
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 LOAD_COLUMN = "_load_id"
 
-_LOG_SCHEMA = "seq BIGINT, gen BIGINT, production_version BIGINT, action STRING, at DOUBLE"
+_LOG_SCHEMA = "seq BIGINT, gen BIGINT, production_version BIGINT, action STRING, at DOUBLE, folder STRING, batch STRING"
 
 
 class SchemaConflict(ValueError):
@@ -52,6 +62,17 @@ def is_true(predicate: str | Column) -> Column:
     return F.coalesce(predicate_column(predicate), F.lit(False))
 
 
+def _one_at_a_time(method: Callable) -> Callable:
+    """Steps of one handle never overlap, so a stream may append while a review goes on."""
+
+    @wraps(method)
+    def locked(self, *args, **kwargs):
+        with self._lock:
+            return method(self, *args, **kwargs)
+
+    return locked
+
+
 class LayeredTable:
     """Handle on one staged/production table below ``root``."""
 
@@ -69,6 +90,9 @@ class LayeredTable:
         self.name = name
         self.partition_by = tuple(partition_by)
         self.path = f"{root.rstrip('/')}/{name}"
+        self._lock = threading.RLock()
+        self._made = MadeFolders(spark)
+        self._folders: list[str] = []  # the staged rows' folders in the current generation
         self._seq = 0
         self._gen = 0
         self._production_version = 0
@@ -78,8 +102,9 @@ class LayeredTable:
         self._load_log()
 
     # ------------------------------------------------------------ layout
-    def staging_path(self, gen: int | None = None) -> str:
-        return f"{self.path}/staging/gen={self._gen if gen is None else gen}"
+    @property
+    def staging_path(self) -> str:
+        return f"{self.path}/staging"
 
     @property
     def production_path(self) -> str:
@@ -107,12 +132,14 @@ class LayeredTable:
             row = last[0]
             self._seq, self._gen = row["seq"], row["gen"]
             self._production_version = row["production_version"]
+            writes = log.where((F.col("gen") == self._gen) & F.col("folder").isNotNull())
+            self._folders = [r["folder"] for r in writes.select("folder").collect()]
             staged = self._read_staging()
             self._schema = staged.schema if staged is not None else None
 
-    def _commit(self, action: str) -> None:
+    def _commit(self, action: str, folder: str | None = None, batch: str | None = None) -> None:
         self._seq += 1
-        row = [(self._seq, self._gen, self._production_version, action, time.time())]
+        row = [(self._seq, self._gen, self._production_version, action, time.time(), folder, batch)]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.path}/_log"
         )
@@ -149,10 +176,17 @@ class LayeredTable:
         return self.spark.read.option("mergeSchema", "true")
 
     def _read_staging(self) -> DataFrame | None:
+        if not self._folders:
+            return None
+        return self._reader().parquet(*(f"{self.staging_path}/{folder}" for folder in self._folders))
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was ever staged."""
         try:
-            return self._reader().parquet(self.staging_path())
+            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
         except AnalysisException:
-            return None
+            return False
+        return not log.where(F.col("batch") == batch).isEmpty()
 
     def staged(self) -> DataFrame:
         """All rows currently staged, for review; bag semantics, no order."""
@@ -213,24 +247,36 @@ class LayeredTable:
         return log.where("action = 'production-written'").agg(F.max("seq")).first()[0]
 
     # ------------------------------------------------------------ writes
-    def append(self, rows: DataFrame) -> None:
+    def _write_staged(self, rows: DataFrame, gen: int) -> str:
+        folder = f"gen={gen}/write={self._seq + 1}"
+        rows.write.mode("overwrite").parquet(self._made.add(f"{self.staging_path}/{folder}"))
+        return folder
+
+    @_one_at_a_time
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Stage rows; the first batch creates the table from its schema.
 
+        A ``batch`` name makes the call repeatable: rows once staged under it are never staged again.
+
         Columns missing from a batch read back as NULL and new columns are
         added; a batch giving an existing column another type is refused
         before anything is written.
         """
         merged = self._merge_schema(rows.schema)
-        rows.write.mode("append").parquet(self.staging_path())
+        if batch is not None and self.has_batch(batch):
+            return
+        folder = self._write_staged(rows, self._gen)
         self._schema = merged
-        self._commit("append")
+        self._folders.append(folder)
+        self._commit("append", folder, batch)
 
     def _next_generation(self, rows: DataFrame, action: str) -> None:
-        gen = self._gen + 1
-        rows.write.mode("overwrite").parquet(self.staging_path(gen))
-        self._gen = gen
-        self._commit(action)
+        folder = self._write_staged(rows, self._gen + 1)
+        self._gen += 1
+        self._folders = [folder]
+        self._commit(action, folder)
 
+    @_one_at_a_time
     def delete_where(self, predicate: str | Column | None) -> None:
         """Remove staged rows where the predicate is TRUE; blank removes all."""
         if _is_blank(predicate):
@@ -239,6 +285,7 @@ class LayeredTable:
         survivors = self.staged().where(~is_true(predicate))
         self._next_generation(survivors, "delete")
 
+    @_one_at_a_time
     def replace_where(self, predicate: str | Column | None, rows: DataFrame) -> None:
         """Delete staged rows where the predicate is TRUE, then stage ``rows``.
 
@@ -253,6 +300,7 @@ class LayeredTable:
         self._next_generation(survivors.unionByName(rows, allowMissingColumns=True), "replace")
         self._schema = merged
 
+    @_one_at_a_time
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
         """Stage ``rows`` in place of the staged rows whose values occur in ``keys``.
 
@@ -266,10 +314,12 @@ class LayeredTable:
         self._next_generation(survivors.unionByName(rows, allowMissingColumns=True), "replace")
         self._schema = merged
 
+    @_one_at_a_time
     def truncate(self) -> None:
         """Empty staging; its schema stays readable and later appends work."""
         self._next_generation(self.staged().limit(0), "truncate")
 
+    @_one_at_a_time
     def write_production_load(self) -> None:
         """First half of a promotion: (over)write this generation's production load."""
         rows = self.staged()
@@ -277,18 +327,16 @@ class LayeredTable:
             # Gathers each folder's rows in few files; adaptive execution splits large ones.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(
-            self.load_path(self._gen))
+            self._made.add(self.load_path(self._gen)))
         self._commit("production-written")
 
+    @_one_at_a_time
     def open_next_generation(self) -> None:
         """Second half of a promotion: continue with an empty staging generation."""
-        empty = self.staged().limit(0)
-        gen = self._gen + 1
-        empty.write.mode("overwrite").parquet(self.staging_path(gen))
-        self._gen = gen
         self._production_version += 1
-        self._commit("promote")
+        self._next_generation(self.staged().limit(0), "promote")
 
+    @_one_at_a_time
     def promote(self) -> None:
         """Append every staged row to production (no upsert), then empty staging.
 
@@ -297,3 +345,23 @@ class LayeredTable:
         """
         self.write_production_load()
         self.open_next_generation()
+
+    @_one_at_a_time
+    def promote_reviewed(self, reject: str | Column) -> None:
+        """Delete staged rows where ``reject`` is TRUE and promote the rest as one step.
+
+        Rows that a stream stages meanwhile wait for the next review.
+        """
+        self.delete_where(reject)
+        self.promote()
+
+    @_one_at_a_time
+    def purge(self) -> int:
+        """Remove staged data that was deleted, replaced or promoted from storage for good.
+
+        What readers see stays as it is, but frames of staged rows that were taken before the
+        last delete, replace or promotion can no longer be read. Only folders that this handle
+        wrote itself are removed. Returns their number; a second call removes nothing.
+        """
+        needed = {f"{self.staging_path}/{folder}" for folder in self._folders}
+        return self._made.remove_except(needed | {p for p in self._made if p.startswith(self.production_path)})

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from courtbook.operators.lines import classify_lines
+from courtbook.sources.layered import LayeredTable
 from courtbook.streaming.sinks import file_stream, read_epochs, write_epoch
 
 
@@ -45,3 +46,22 @@ def quarantined_lines(spark: SparkSession, quarantine: str, schema: T.StructType
     # A new schema: StructType.add would change the caller's (often a DataFrame's cached) schema.
     with_reason = T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
     return read_epochs(spark, quarantine, with_reason)
+
+
+def start_lines_into_table(spark: SparkSession, source: str, schema: T.StructType, table: LayeredTable,
+                           checkpoint: str, max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Stream lines into a staging table that batch loads and reviews use, too.
+
+    Each micro-batch is staged under a name made of the checkpoint and its number. One that is
+    delivered again after a restart adds nothing, even if its rows were already reviewed and promoted.
+    Other steps on the table must go through the same handle while the stream runs.
+    """
+    columns = schema.fieldNames()
+    writer = (
+        file_stream(spark, source, schema, max_files_per_trigger).writeStream
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, epoch: table.append(df.select(*columns), batch=f"{checkpoint}#{epoch}"))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()

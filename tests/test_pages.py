@@ -2,7 +2,9 @@
 
 import hashlib
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtbook.functions.html import extract_tables, parse_html, select_texts, table_cells
@@ -246,3 +248,21 @@ def test_table_cells_without_end_tags():
               "<tr><td>1</td><td>2</td></tr><tr><td>3</td><td>4</td></tr></tbody></table>")
     loose = closed.replace("</td>", "").replace("</tr>", "").replace("</th>", "").replace("</thead>", "").replace("</tbody>", "")
     assert list(table_cells(closed)) == list(table_cells(loose)) == list(table_cells("<![foo[x]]>" + loose))
+
+
+@pytest.mark.parametrize("piece", ['<a "', "<b></i>", "<p><b>", "<td>", "<!--", '<a b="', "<script>", "<b><div>"])
+def test_broken_pages_are_read_in_time_proportional_to_their_length(piece):
+    # Deliberately corrupted text, made up for the test.
+    page = piece * (500_000 // len(piece))
+    start = time.perf_counter()
+    list(table_cells(page))
+    assert time.perf_counter() - start < 15
+
+
+def test_row_span_zero_reaches_to_the_end_of_the_row_group():
+    page = ("<table><tbody><tr><td rowspan=0>a<td>1<tr><td>2<tr><td>3</tbody>"
+            "<tbody><tr><td>b<td>4</tbody></table>")
+    rows = {}
+    for _, r, c, _, value in table_cells(page):
+        rows.setdefault(r, []).append(value)
+    assert rows == {0: ["a", "1"], 1: ["a", "2"], 2: ["a", "3"], 3: ["b", "4"]}

@@ -10,6 +10,7 @@ from courtbook.jobs import staging
 from courtbook.operators.batches import layer_progress
 from courtbook.plans.staging_replay import fates, load_outcomes, normalised_log
 from courtbook.schema import GAME_LINE_COLUMNS
+from courtbook.sources.files import all_stored_rows
 from courtbook.sources.layered import LayeredTable, SchemaConflict
 from courtbook.sources.tables import read_table
 from tests.compare import rows_of
@@ -307,3 +308,39 @@ def test_layer_progress_counts_what_the_layers_hold(spark, sf001):
 def test_layer_progress_of_empty_layers(spark):
     empty = spark.createDataFrame([], "batch_id long")
     assert [tuple(r) for r in layer_progress({"cache": empty}).collect()] == [("cache", None, 0, 0)]
+
+
+def test_named_batches_are_staged_once(spark, table):
+    batch = spark.createDataFrame([("N", 1), ("N", 1)], SCHEMA)
+    table.append(batch, batch="load 7")
+    table.append(batch, batch="load 7")
+    assert bag(table.staged()).count(("N", 1)) == 2
+    table.promote()
+    again = LayeredTable(spark, table.path.rsplit("/", 1)[0], "players")
+    again.append(batch, batch="load 7")
+    assert again.staged().count() == 0 and bag(again.production()).count(("N", 1)) == 2
+
+
+def test_stopped_append_leaves_nothing_behind(spark, table, monkeypatch):
+    before = bag(table.staged())
+    monkeypatch.setattr(table, "_commit", lambda *args: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        table.append(spark.createDataFrame([("N", 1)], SCHEMA))
+    again = LayeredTable(spark, table.path.rsplit("/", 1)[0], "players")
+    assert bag(again.staged()) == before
+    again.append(spark.createDataFrame([("N", 1)], SCHEMA))
+    again.delete_where("name = 'A'")
+    assert bag(again.staged()).count(("N", 1)) == 1
+
+
+def test_purge_keeps_what_readers_see(spark, table):
+    table.delete_where("name = 'B'")
+    table.promote()
+    table.append(spark.createDataFrame([("N", 1)], SCHEMA))
+    staged, production = bag(table.staged()), bag(table.production())
+    other = LayeredTable(spark, table.path.rsplit("/", 1)[0], "players")
+    assert other.purge() == 0  # it wrote none of the files
+    assert table.purge() > 0 and table.purge() == 0
+    assert (bag(table.staged()), bag(table.production())) == (staged, production)
+    stored = all_stored_rows(spark, table.staging_path, table.staged().schema)
+    assert bag(stored) == staged

@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Mark-up is stripped so that every block of the page becomes a line. Text lengths are
-summed over a sliding window of lines: where the sum surges there is text, where it
-dives there are only links, and all between the first and the last text is kept. Elements
-that by their tag, role or class hold no article text are left out, unless the article is in them.
+Mark-up is stripped so that every block of the page becomes a line. A line weighs as much as it has
+text outside links; links weigh against it, and so does all text in elements that by their tag, role or
+class stand around an article. Weights are summed over a sliding window of lines: the article
+starts where these sums surge and ends where they dive for good, and all text between stays.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import html as html_lib
 import re
 from bisect import bisect
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,28 +23,46 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose text isn't shown on the page. All else that a head may hold has no text.
 _HIDDEN = frozenset("title svg noscript template object".split())
-#: Elements around the article.
-_AROUND = frozenset("nav footer aside form menu dialog button select textarea".split())
-#: Names in class, id or role that mark parts around the article.
-_AROUND_NAMES = frozenset("""ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo
-    related share sharing sidebar social sponsored subscribe toolbar widget""".split())
+#: Elements around the article. The first ones may also hold the whole page.
+_WRAPPERS = frozenset("form header".split())
+_AROUND = _WRAPPERS | frozenset("nav footer aside menu dialog button select textarea".split())
+#: Names in class, id or role that mark parts around the article. The first ones may also be those of a page's frame.
+_FRAME_NAMES = frozenset("ad ads adv advert banner header modal newsletter notice popup share sharing signup social toolbar widget".split())
+_AROUND_NAMES = _FRAME_NAMES | frozenset("""advertisement advertising breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus
+    footer menu nav navbar navigation promo related sidebar sponsored subscribe""".split())
 #: Those of them that mark other pieces, which may be articles too.
 _OTHER_PIECES = frozenset("comment comments disqus promo related sponsored".split())
+#: Words that say in a name how a part is laid out, not what it is.
+_LAYOUT = frozenset("area bar block box button buttons container form inner items links list posts section slot wrap wrapper".split())
+#: Words that say in a name that a header is that of the article.
+_ARTICLE_WORDS = frozenset("article content entry headline main post story title".split())
 #: Elements that do not end a line.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+#: How much a character in links or around the article weighs against a line. In an article links count a little for it.
+_AGAINST = 0.5
 
 
-def _is_around(name: str, attributes: str, in_article: bool, has_article: bool) -> bool:
-    if name in _AROUND or name == "header" and not in_article:
-        return not has_article or name not in ("form", "header")
+def _named_parts(attributes: str) -> Iterator[tuple[str, list[str]]]:
+    """What each name in class, id or role stands for, its last word that is not about layout, and all its words."""
+    for name in " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split():
+        words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+        told = [w for w in words if w not in _LAYOUT]
+        if told:
+            yield told[-1], words
+
+
+def _is_around(name: str, attributes: str, in_article: bool, has_article: bool, most_text: bool) -> bool:
+    """Whether an element stands around the article; one with most of the text may be the page's frame."""
+    if name in _AROUND and not (name == "header" and in_article):
+        return not (name in _WRAPPERS and (has_article or most_text))
     if name in _ARTICLE or name in ("body", "html") or not attributes:
         return False
-    words = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    return not (_OTHER_PIECES if has_article else _AROUND_NAMES).isdisjoint(re.split(r"[^a-z0-9]+", words))
+    marks = _OTHER_PIECES if has_article else _AROUND_NAMES - _FRAME_NAMES if most_text else _AROUND_NAMES
+    return any(part in marks and not (part == "header" and (in_article or not _ARTICLE_WORDS.isdisjoint(words)))
+               for part, words in _named_parts(attributes))
 
 
 def _closing_tags(tags: list[re.Match[str]]) -> dict[int, int]:
@@ -78,8 +96,8 @@ def _free_text(page: str, tags: list[re.Match[str]], closing: dict[int, int]) ->
     return [*sums, total + len(page[at:].strip())]
 
 
-def _lines(page: str) -> Iterator[tuple[str, bool, int]]:
-    """Each line's text, whether it is in an article, and its characters outside links."""
+def _lines(page: str) -> Iterator[tuple[str, float, bool]]:
+    """Each line's text, its weight, and whether it is in an article; text around the article has weight only."""
     page = _NO_TEXT.sub(" ", page)
     tags = list(_TAG.finditer(page))
     closing = _closing_tags(tags)
@@ -88,27 +106,28 @@ def _lines(page: str) -> Iterator[tuple[str, bool, int]]:
     largest = max(starts, key=lambda k: sums[closing.get(k, -1)] - sums[k], default=-1)
 
     def left_out(k: int, in_article: bool) -> bool:
-        """Whether the element is around the article; one with the largest article or most of the text never is."""
+        """Whether the element is around the article; one with the largest article never is."""
         end = closing.get(k, k)
-        if end == k or k < largest < end or 2 * (sums[end] - sums[k]) > sums[-1]:
+        if end == k or k < largest < end:
             return False
         has_article = bisect(starts, k) < bisect(starts, end)
-        return _is_around(tags[k][2].lower(), tags[k][3], in_article, has_article)
+        return _is_around(tags[k][2].lower(), tags[k][3], in_article, has_article, 2 * (sums[end] - sums[k]) > sums[-1])
 
     parts: list[str] = []
-    articles = links = free = at = k = 0
+    weight = 0.0
+    articles = links = at = k = 0
 
-    def line() -> tuple[str, bool, int]:
-        nonlocal free
-        text, size = " ".join(html_lib.unescape("".join(parts)).split()), free
+    def line() -> tuple[str, float, bool]:
+        nonlocal weight
+        found = " ".join(html_lib.unescape("".join(parts)).split()), weight, articles > 0
         parts.clear()
-        free = 0
-        return text, articles > 0, size
+        weight = 0.0
+        return found
 
     def take(text: str) -> None:
-        nonlocal free
+        nonlocal weight
         parts.append(text)
-        free += 0 if links else len(text.strip())
+        weight += (1 if not links else 0.1 if articles else -_AGAINST) * len(text.strip())
 
     while k < len(tags):
         tag = tags[k]
@@ -119,6 +138,8 @@ def _lines(page: str) -> Iterator[tuple[str, bool, int]]:
         elif name not in _INLINE:
             yield line()
         if not tag[1] and k in closing and (name in _HIDDEN or left_out(k, articles > 0)):
+            if name not in _HIDDEN:
+                yield "", 0 if articles else _AGAINST * (sums[k] - sums[closing[k]] - 1), False
             k = closing[k]
             at = tags[k].end()
         elif name in _ARTICLE:
@@ -130,27 +151,47 @@ def _lines(page: str) -> Iterator[tuple[str, bool, int]]:
     yield line()
 
 
-def main_text(page: str | None, window: int = 3, surge_chars: int = 80) -> str:
+def surge_and_dive(weights: list[float], window: int) -> tuple[int, int]:
+    """The first and next-to-last line between which the window sums add up to most; (0, 0) if none is above 0."""
+    totals = [0.0, *accumulate(weights)]
+    size, half = len(weights), window // 2
+    best, found, total, surge = 0.0, (0, 0), 0.0, 0
+    for k in range(size):
+        total += totals[min(size, k + half + 1)] - totals[max(0, k - half)]
+        if total <= 0:
+            total, surge = 0.0, k + 1
+        elif total > best:
+            best, found = total, (surge, k + 1)
+    return found
+
+
+def main_text(page: str | None, window: int = 3) -> str:
     """The page's article: its blocks in order, parted by an empty line.
 
-    In a page with text in an ``article`` or ``main`` element, all blocks in these count. Other
-    pages are parted where ``window`` or more blocks in a row are links only. The article
-    reaches from the first to the last part in which ``window`` blocks hold ``surge_chars``
-    characters outside links. A missing page has no text.
+    ``window`` lines are summed at a time, and so many lines of links in a row are a menu. In a page with text in an ``article`` or ``main`` element, other text weighs
+    against a line. Equal pages have equal texts. A missing page has no text, nor has one with links only.
     """
-    blocks = [line for line in _lines(page or "") if line[0]]
-    if any(inside for _, inside, _ in blocks):
-        return "\n\n".join(text for text, inside, _ in blocks if inside)
-    parts: list[list[tuple[str, bool, int]]] = [[]]
-    for has_text, group in groupby(blocks, lambda block: block[2] > 0):
-        some = list(group)
-        if has_text or len(some) < window:
-            parts[-1] += some
-        else:
-            parts.append([])
-    surges = [k for k, part in enumerate(parts)
-              if any(sum(free for _, _, free in part[i: i + window]) >= surge_chars for i in range(len(part)))]
-    return "\n\n".join(text for part in parts[surges[0]: surges[-1] + 1] for text, _, _ in part) if surges else ""
+    lines = [line for line in _lines(page or "") if line[0] or line[1]]
+    has_article = any(inside and weight > 0 for _, weight, inside in lines)
+    weights = [-_AGAINST * abs(weight) if has_article and not inside else weight for _, weight, inside in lines]
+    surge = dive = 0
+    for size in (window, 1):  # a text shorter than what is around it shows line by line only
+        if surge == dive:
+            surge, dive = surge_and_dive(weights, size)
+        # The sums blur the edges: they move out of what has no text and to the end of what has.
+        while surge < dive and weights[surge] <= 0:
+            surge += 1
+        while surge < dive and weights[dive - 1] <= 0:
+            dive -= 1
+    while 0 < surge < dive and weights[surge - 1] > 0:
+        surge -= 1
+    while surge < dive < len(weights) and weights[dive] > 0:
+        dive += 1
+    kept: list[str] = []
+    for is_text, group in groupby(range(surge, dive), lambda k: weights[k] >= 0):
+        texts = [lines[k][0] for k in group if lines[k][0]]
+        kept += texts if is_text or len(texts) < window else []
+    return "\n\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", **options: float) -> DataFrame:

@@ -80,10 +80,34 @@ def test_main_text_inside_elements_named_like_surroundings(page):
     assert main_text(page.format(LONG)) == LONG
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<p>Hello.</p>", "Hello."),
+    ("<article><div class=article-header><h1>Title</h1></div><p class=share-price>Up 3%</p><p>{}</p></article>", "Title\n\nUp 3%\n\n{}"),
+    ("<h1>Title</h1><p>{}</p><div id=comments>" + "<p>{}</p>" * 5 + "</div>", "Title\n\n{}"),
+    ("<p>{}</p><p>{}</p><footer>" + "<p>{}</p>" * 5 + "</footer>", "{}\n\n{}"),
+    ("<nav><a href=/>Home</a></nav><p>{}</p><div class=comment-list>{}</div><div class=site-footer>{}</div>", "{}"),
+    ("<p>{}</p>" * 3 + "<div class='newsletter signup-box'>Sign up now</div><p>So it ended.</p>", "{}\n\n{}\n\n{}\n\nSo it ended.")])
+def test_main_text_is_where_the_text_is(page, text):
+    assert main_text(page.replace("{}", LONG)) == text.replace("{}", LONG)
+
+
+def test_main_text_does_not_need_article_elements():
+    """Pages made of a menu, paragraphs of any length and a footer: the paragraphs come back, marked or not."""
+    rng = random.Random(14)
+    for _ in range(200):
+        blocks = [" ".join(["word"] * rng.randrange(1, 60)) for _ in range(rng.randrange(1, 9))]
+        menu = "".join(f"<li><a href=x>{'link ' * rng.randrange(1, 5)}</a>" for _ in range(rng.randrange(3, 9)))
+        body = "".join(f"<p>{b}" for b in blocks)
+        for inner in (body, f"<article>{body}</article>"):
+            assert main_text(f"<ul>{menu}</ul>{inner}<footer>{LONG}</footer>") == "\n\n".join(blocks)
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "old"), (None, None, None)], "page_id long, html string, text string")
     assert extract_main_text(pages).columns == ["page_id", "text"] and extract_main_text(pages).count() == 2
     assert extract_main_text(pages.limit(0)).count() == 0
+    again = extract_main_text(pages.union(pages).union(spark.createDataFrame([(2, "<p>" + "long text " * 200_000, None)], pages.schema)))
+    assert sorted(len(r.text) for r in again.collect()) == [0, 0, 1, 1, 1_999_999]
 
 
 def test_transducer_gives_the_models_own_ids():

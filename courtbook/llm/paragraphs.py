@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from courtbook.llm.buckets import by_cell, cell_numbers, cells, tree_links, whole_cells
 from courtbook.llm.components import component_labels
-from courtbook.llm.expressions import document_key, rewrite_texts
+from courtbook.llm.expressions import WHITE, document_key, rewrite_texts
 from courtbook.llm.storage import stored
 
 _SEED = 7
@@ -35,24 +35,34 @@ _CLOSES = np.isin(np.arange(256), list(b"\"')]"))
 _SENTENCE_WORDS = 8
 #: Text without a paragraph's end for so many words on both sides is cut after about every 16th word.
 _LONG_WORDS = 12
-_HASHED_CUTS = np.uint64(16)
+_HASHED_CUTS = np.uint64(15)
 #: Lines of so many words are paragraphs, too.
 _LINE_WORDS = 20
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 64
 
 
 @dataclass
 class Paragraphs:
-    """The paragraphs of one text."""
+    """The paragraphs of some texts."""
 
-    first: np.ndarray  # number of the first word
-    words: np.ndarray
+    row: np.ndarray  # which text
+    first: np.ndarray  # number of the first word in its text
+    end: np.ndarray  # number of the word after the last
     start: np.ndarray  # where the first word starts, in characters
-    stop: np.ndarray  # where the word after the paragraph starts
-    last_end: np.ndarray  # where the word before the paragraph ends
+    stop: np.ndarray  # where the word after the paragraph starts, or the text ends
     pid: np.ndarray
     check: np.ndarray
-    shingles: list[np.ndarray]
+    is_line: np.ndarray  # else it ends where its words say
+    listed: np.ndarray  # whether a line is listed among the others, too
+    at: np.ndarray  # where its shingles start in ``shingles``
+    size: np.ndarray  # how many it has
+    shingles: np.ndarray
+
+    def sets(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of some paragraphs, one after the other, and where those of each start."""
+        size = self.size[which]
+        starts = np.cumsum(size) - size
+        return self.shingles[np.repeat(self.at[which] - starts, size) + np.arange(size.sum())], starts
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -60,16 +70,18 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _combined(words: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
-    """One hash of each run of word hashes that begins at ``starts`` and ends before the next."""
-    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
-    odd = _mixed(place.astype(np.uint64) + np.uint64(seed)) | np.uint64(1)
-    return _mixed(np.add.reduceat(words * odd, starts))
+def _combined(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each run of word hashes between two of ``edges``."""
+    size = np.diff(edges)
+    places = _mixed(np.arange(1, size.max() + 1, dtype=np.uint64)) | np.uint64(1)
+    weighted = words * places[np.arange(len(words)) - np.repeat(edges[:-1], size)]
+    return tuple(_mixed(np.add.reduceat(h, edges[:-1])).view(np.int64) for h in (weighted, weighted ^ (weighted >> np.uint64(31))))
 
 
-def split_paragraphs(text: bytes, shingle_words: int) -> Paragraphs | None:
-    """The paragraphs of a UTF-8 text that have a shingle; None if it has no words. Case and white space don't matter."""
-    lowered = text.lower()
+def split_paragraphs(texts: list[bytes | None], shingle_words: int) -> Paragraphs | None:
+    """The paragraphs of UTF-8 texts that have a shingle; None without any word. Case and white space don't matter."""
+    joined = b"\n".join(t or b"" for t in texts)
+    lowered = joined.lower()
     words = lowered.split()
     if not words:
         return None
@@ -77,38 +89,41 @@ def split_paragraphs(text: bytes, shingle_words: int) -> Paragraphs | None:
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[raw], [True]))))
     starts, ends = edges[::2], edges[1::2]
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    sizes = np.array([len(t or b"") for t in texts])
+    text_start = np.cumsum(sizes + 1) - sizes - 1
+    first_word = np.searchsorted(starts, text_start)
+
     last, before = raw[ends - 1], raw[np.maximum(ends - 2, 0)]
-    cuts = np.flatnonzero(_ENDS_SENTENCE[last] | (_CLOSES[last] & _ENDS_SENTENCE[before])) + 1
-    cuts = np.unique(np.concatenate(([0], cuts, [len(words)])))
+    sentences = np.flatnonzero(_ENDS_SENTENCE[last] | (_CLOSES[last] & _ENDS_SENTENCE[before])) + 1
+    cuts = np.unique(np.concatenate((first_word, sentences, [0, len(words)])))
     long = np.diff(cuts) >= _SENTENCE_WORDS
-    cuts = np.concatenate((cuts[:1], cuts[1:-1][long[:-1] | long[1:]], cuts[-1:]))
-    hashed = np.flatnonzero(hashes % _HASHED_CUTS == 0) + 1
-    next_cut = np.searchsorted(cuts, hashed)
-    hashed = hashed[next_cut < len(cuts)]
-    next_cut = next_cut[:len(hashed)]
-    far = (cuts[next_cut] - hashed >= _LONG_WORDS) & (hashed - cuts[next_cut - 1] >= _LONG_WORDS)
+    cuts = np.concatenate((cuts[:1], cuts[1:-1][long[:-1] | long[1:] | np.isin(cuts[1:-1], first_word)], cuts[-1:]))
+    hashed = np.flatnonzero((hashes[:-1] & _HASHED_CUTS) == 0) + 1
+    after = np.searchsorted(cuts, hashed)
+    far = (cuts[after] - hashed >= _LONG_WORDS) & (hashed - cuts[after - 1] >= _LONG_WORDS)
     cuts = np.union1d(cuts, hashed[far])
-
-    newlines = np.flatnonzero(raw == 10)
-    lines = np.unique(np.concatenate(([0], np.searchsorted(starts, newlines), [len(words)])))
+    lines = np.unique(np.concatenate(([0], np.searchsorted(starts, np.flatnonzero(raw == 10)), [len(words)])))
     at = np.searchsorted(cuts, lines[:-1])
-    is_new = (np.diff(lines) >= _LINE_WORDS) & ((cuts[at] != lines[:-1]) | (cuts[np.minimum(at + 1, len(cuts) - 1)] != lines[1:]))
+    listed = (cuts[at] == lines[:-1]) & (cuts[np.minimum(at + 1, len(cuts) - 1)] == lines[1:])
 
-    # Shingles: sums of word hashes, weighted by place.
-    shingles = np.zeros(max(0, len(words) - shingle_words + 1), np.uint64)
+    levels = []
+    for edge, least, again in ((cuts, shingle_words, np.zeros(len(cuts) - 1, bool)), (lines, _LINE_WORDS, listed)):
+        keep = np.diff(edge) >= least
+        pid, check = _combined(hashes, edge)
+        levels.append([c[keep] for c in (edge[:-1], edge[1:], pid, check, np.full(len(pid), edge is lines), again)])
+    first, end, pid, check, is_line, listed = map(np.concatenate, zip(*levels, strict=True))
+
+    shingles = np.zeros(max(0, len(words) - shingle_words + 1), np.uint64)  # sums of word hashes, weighted by place
     for k in range(shingle_words):
         shingles += hashes[k: k + len(shingles)] * (_mixed(np.array([k + 1], np.uint64)) | np.uint64(1))
-    shingles = _mixed(shingles)
 
-    chars = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)  # characters up to each byte
-    start, end = np.append(chars[starts] - 1, chars[-1]), np.concatenate(([0], chars[ends - 1]))
-    levels = []
-    for edge, keep in ((cuts, np.diff(cuts) >= shingle_words), (lines, is_new)):
-        pid, check = (_combined(hashes, edge[:-1], seed).view(np.int64) for seed in (1, 1 << 32))
-        levels.append([c[keep] for c in (edge[:-1], edge[1:], pid, check)])
-    first, stop, pid, check = map(np.concatenate, zip(*levels, strict=True))
-    sets = [shingles[a: b - shingle_words + 1] for a, b in zip(first.tolist(), stop.tolist(), strict=True)]
-    return Paragraphs(first, stop - first, start[first], start[stop], end[first], pid, check, sets)
+    row = np.searchsorted(first_word, first, side="right") - 1
+    start, stop = starts[first], np.minimum(np.append(starts, len(raw))[end], (text_start + sizes)[row])
+    if not joined.isascii():
+        chars = np.concatenate(([0], np.cumsum((np.frombuffer(joined, np.uint8) & 0xC0) != 0x80)))
+        start, stop, text_start = chars[start], chars[stop], chars[text_start]
+    return Paragraphs(row, first - first_word[row], end - first_word[row], start - text_start[row], stop - text_start[row],
+                      pid, check, is_line, listed, first, end - first - shingle_words + 1, _mixed(shingles))
 
 
 def tune_bands(similarity: float, recall: float = 0.995, max_hashes: int = 64) -> tuple[int, int]:
@@ -125,14 +140,12 @@ def tune_bands(similarity: float, recall: float = 0.995, max_hashes: int = 64) -
     return best
 
 
-def band_keys(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
-    """One 64-bit key for each band of each non-empty shingle set."""
-    starts = np.cumsum([0, *map(len, shingles[:-1])])
-    flat = np.concatenate(shingles)
+def band_keys(flat: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One 64-bit key for each band of each non-empty shingle set; the sets lie one after the other in ``flat``."""
     odd = np.random.default_rng(_SEED).integers(1, 1 << 63, (2, bands * rows), np.uint64) | np.uint64(1)
-    keys = np.empty((len(shingles), bands), np.uint64)
+    keys = np.empty((len(starts), bands), np.uint64)
     for band in range(bands):
-        key = np.full(len(shingles), band + 1, np.uint64)
+        key = np.full(len(starts), band + 1, np.uint64)
         for k in range(band * rows, (band + 1) * rows):
             mixed = (flat ^ odd[0, k]) * odd[1, k]
             mixed ^= mixed >> np.uint64(32)
@@ -142,54 +155,76 @@ def band_keys(shingles: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def _paragraphs(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """Every paragraph: its document, words, place, two hashes and band keys."""
+def _paragraphs(docs: DataFrame, similarity: float, shingle_words: int, bands: int, rows: int) -> DataFrame:
+    """Every paragraph: its document, first and next word, place in characters, two hashes and band keys.
+
+    A line that is one sentence is there twice, the second time ``listed``.
+    A paragraph met before in the same task has no keys, nor has one so short that only an equal
+    one is similar enough.
+    """
+    least = next(n for n in range(1, 1 << 20) if n >= similarity * (n + 1) or similarity == 1)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed: set[int] = set()
         for whole in batches:
             for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
                 batch = whole.slice(at, _TEXTS_AT_ONCE)
-                found = [(k, p) for k, t in enumerate(batch.column(1)) if (p := split_paragraphs(t.as_py() or b"", shingle_words))]
-                parts, row, sets = [], [], []
-                for k, p in found:
-                    parts.append(np.stack([p.first, p.words, p.start, p.stop, p.last_end, p.pid, p.check]))
-                    row.append(np.full(len(p.pid), k))
-                    sets += p.shingles
-                if sets:
-                    columns = np.concatenate(parts, axis=1)
-                    keys = pa.FixedSizeListArray.from_arrays(band_keys(sets, bands, rows).ravel().view(np.int64), bands)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.concatenate(row))), *map(pa.array, columns), keys.cast(pa.list_(pa.int64()))], names)
-
-    names = ["doc", "n", "words", "start", "stop", "last_end", "pid", "check", "keys"]
-    numbers = ", ".join(f"{c} long" for c in names[1:-1])
-    return docs.mapInArrow(compute, f"doc {docs.schema['doc'].dataType.simpleString()}, {numbers}, keys array<long>")
+                found = split_paragraphs(batch.column(1).to_pylist(), shingle_words)
+                if found is None or not len(found.pid):
+                    continue
+                new = []
+                for k, (node, size) in enumerate(zip((found.pid ^ found.is_line).tolist(), found.size.tolist(), strict=True)):
+                    if size >= least and node not in indexed:
+                        indexed.add(node)
+                        new.append(k)
+                sizes = np.zeros(len(found.pid) + 1, np.int32)
+                keys = np.empty(0, np.int64)
+                if new:
+                    sizes[np.array(new) + 1] = bands
+                    # Lines have keys of their own, or every line would meet the sentences in it.
+                    keys = (band_keys(*found.sets(np.array(new)), bands, rows).view(np.int64) ^ (found.is_line[new] * 0x5851F42D4C957F2D)[:, None]).ravel()
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(keys))
+                columns = (found.first, found.end, found.start, found.stop, found.pid, found.check, found.listed)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found.row)), *map(pa.array, columns), lists], names)
+
+    names = ["doc", "n", "end", "start", "stop", "pid", "check", "listed", "keys"]
+    numbers = ", ".join(f"{c} long" for c in names[1:-2])
+    return docs.mapInArrow(compute, f"doc {docs.schema['doc'].dataType.simpleString()}, {numbers}, listed boolean, keys array<long>")
 
 
 def _shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(pid, shingles)`` of every paragraph."""
+    """``(pid, shingles)`` of the paragraphs named in ``pids`` of ``docs(text, pids)``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
-                found: dict[int, np.ndarray] = {}
-                for text in whole.column(1).slice(at, _TEXTS_AT_ONCE):
-                    if p := split_paragraphs(text.as_py() or b"", shingle_words):
-                        found |= zip(p.pid.tolist(), p.shingles, strict=True)
-                sets = [np.unique(s).view(np.int64) for s in found.values()]
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["pid", "shingles"])
+                batch = whole.slice(at, _TEXTS_AT_ONCE)
+                wanted = set(batch.column(1).flatten().to_pylist())
+                found = split_paragraphs(batch.column(0).to_pylist(), shingle_words)
+                own = {pid: k for k, pid in enumerate(found.pid.tolist()) if pid in wanted} if found else {}
+                sets = [np.unique(found.shingles[found.at[k]: found.at[k] + found.size[k]]).view(np.int64) for k in own.values()]
+                yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["pid", "shingles"])
 
     return docs.mapInArrow(compute, "pid long, shingles array<long>")
 
 
-def paragraph_links(docs: DataFrame, paragraphs: DataFrame, similarity: float, shingle_words: int,
+def paragraph_meetings(paragraphs: DataFrame) -> DataFrame:
+    """``(key, pid)`` of all paragraphs that share a band key with a different one."""
+    bucket = Window.partitionBy("key")
+    return (paragraphs.select("pid", F.explode("keys").alias("key"))
+            .withColumn("low", F.min("pid").over(bucket)).withColumn("high", F.max("pid").over(bucket))
+            .where("low < high").select("key", "pid").distinct())
+
+
+def paragraph_links(docs: DataFrame, met: DataFrame, carriers: DataFrame, similarity: float, shingle_words: int,
                     chunk_rows: int = 1024) -> DataFrame:
-    """Links ``(a, b)`` that connect all ``paragraphs`` of ``docs`` of at least ``similarity`` by their ``pid``."""
-    index = paragraphs.select("pid", F.explode("keys").alias("key"))
-    shared = (index.groupBy("key").agg(F.min("pid").alias("low"), F.max("pid").alias("high"))
-              .where("low < high").select("key"))
-    met = stored(index.join(shared, "key").distinct(), "paragraph-meetings")
-    sets = _shingles(docs, shingle_words).join(met.select("pid").distinct(), "pid").dropDuplicates(["pid"])
+    """Links ``(a, b)`` that connect all paragraphs in ``met`` of at least ``similarity``.
+
+    ``carriers(pid, doc)`` names a document of each of them, whose text is read again.
+    """
+    wanted = carriers.groupBy("doc").agg(F.collect_set("pid").alias("pids")).select(F.col("doc").alias("carrier"), "pids")
+    same = docs["doc"]["id"].eqNullSafe(wanted["carrier"]["id"]) & docs["doc"]["t"].eqNullSafe(wanted["carrier"]["t"])
+    sets = _shingles(docs.join(wanted, same).select("text", "pids"), shingle_words).dropDuplicates(["pid"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches, 50_000):
@@ -215,7 +250,7 @@ def paragraph_links(docs: DataFrame, paragraphs: DataFrame, similarity: float, s
 
 
 def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
-                               shingle_words: int = 5, min_words: int = 20, recall: float = 0.99, max_hashes: int = 10) -> DataFrame:
+                               shingle_words: int = 5, min_words: int = 20, recall: float = 0.95, max_hashes: int = 6) -> DataFrame:
     """``docs`` with repeated paragraphs cut from ``text_col``; every row and column stays.
 
     Of a group of equal or similar paragraphs, the first by id, text hash and place stays. Later
@@ -225,36 +260,43 @@ def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col
     its result; null ids come first and null texts stay null.
     """
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    found = stored(_paragraphs(texts, shingle_words, *tune_bands(similarity, recall, max_hashes)), "paragraphs")
-    labels = component_labels(paragraph_links(texts, found, similarity, shingle_words), "paragraph-links")
-    # Equal paragraphs agree in both hashes; the second is not needed where a label joins different texts.
-    places = (found.drop("keys").join(labels.withColumnRenamed("node", "pid"), "pid", "left")
-              .withColumn("check", F.when(F.col("label").isNull(), F.col("check")).otherwise(0))
-              .withColumn("label", F.coalesce("label", "pid")).withColumn("end", F.col("n") + F.col("words")))
-    place = F.struct("doc", "n", "end")
-    first = (places.groupBy("label", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first < last").drop("last"))
+    found = stored(_paragraphs(texts, similarity, shingle_words, *tune_bands(similarity, recall, max_hashes)), "paragraphs")
+    met = stored(paragraph_meetings(found), "paragraph-meetings")
+    # Equal paragraphs agree in both hashes. Those without an equal or similar one go no further.
+    copies = F.count(F.when(~F.col("listed"), 1))
+    kept = stored(found.groupBy("pid", "check").agg(F.min(F.struct("doc", "n", "end")).alias("first"), copies.alias("copies"))
+                  .join(met.select("pid", F.lit(True).alias("met")).distinct(), "pid", "left")
+                  .where("copies > 1 OR met"), "paragraphs-kept")
+    carriers = kept.where("met").select("pid", F.col("first.doc").alias("doc"))
+    labels = component_labels(paragraph_links(texts, met, carriers, similarity, shingle_words), "paragraph-links")
+    grouped = kept.join(labels.withColumnRenamed("node", "pid"), "pid", "left").select(
+        "pid", "check", "first", "copies", F.coalesce("label", "pid").alias("label"),
+        F.when(F.col("label").isNull(), F.col("check")).otherwise(0).alias("apart"))
+    firsts = (grouped.groupBy("label", "apart").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+              .where("copies > 1").drop("copies"))
+    repeated = stored(grouped.drop("first", "copies").join(firsts, ["label", "apart"]).select("pid", "check", "first"), "paragraphs-repeated")
     # A line and its only long sentence may be alike: what overlaps the first occurrence belongs to it.
-    later = places.join(first, ["label", "check"]).where((F.col("doc") != F.col("first.doc")) | (F.col("n") >= F.col("first.end")))
+    later = (found.where("NOT listed").drop("listed", "keys").join(repeated, ["pid", "check"])
+             .where((F.col("doc") != F.col("first.doc")) | (F.col("n") >= F.col("first.end"))))
 
     in_order = Window.partitionBy("doc").orderBy("n", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("n") - reached >= shingle_words, F.lit(True))
-    runs = (later.select("doc", "n", "end", "start", "stop", "last_end").distinct()
-            .withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
-            .groupBy("doc", "run").agg(*(F.min(c).alias(c) for c in ("n", "start", "last_end")), *(F.max(c).alias(c) for c in ("end", "stop")))
+    runs = (later.select("doc", "n", "end", "start", "stop").withColumn("apart", apart.cast("int"))
+            .withColumn("run", F.sum("apart").over(in_order))
+            .groupBy("doc", "run").agg(F.min("n").alias("n"), F.max("end").alias("end"), F.min("start").alias("start"), F.max("stop").alias("stop"))
             .where(F.col("end") - F.col("n") >= min_words))
-    cuts = runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "last_end"))).alias("cut"))
+    cuts = runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cut"))
     return rewrite_texts(docs, id_col, text_col, cuts, _without)
 
 
 def _without(text: Column, cut: Column) -> Column:
-    """``text`` without the spans in ``cut``, each with the white space after it, or before it at the text's end."""
+    """``text`` without the spans in ``cut``, which hold the white space after their words; at the text's end that before goes, too."""
 
     def kept(k: Column) -> Column:
         start = F.when(k == 0, 0).otherwise(F.get(cut, k - 1)["stop"])
-        span = F.get(cut, k)
-        end = F.when(span.isNull(), F.length(text)).when(span["stop"] == F.length(text), span["last_end"]).otherwise(span["start"])
-        return F.substring(text, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+        end = F.coalesce(F.get(cut, k)["start"], F.length(text))
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cut)), kept), "")
+    rest = F.array_join(F.transform(F.sequence(F.lit(0), F.size(cut)), kept), "")
+    return F.when(F.element_at(cut, -1)["stop"] == F.length(text), F.rtrim(rest, F.lit(WHITE))).otherwise(rest)

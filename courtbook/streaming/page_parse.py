@@ -15,13 +15,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from courtbook.operators.pages import latest_pages, parse_gamelogs
-from courtbook.streaming.sinks import file_stream, read_epochs, write_epoch
+from courtbook.streaming.sinks import FOLD_EVERY, file_stream, fold_epochs, is_fold_due, newest_versions, read_epochs, write_epoch
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("cache_key", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("fetch_id", T.LongType()),
 ])
+ERROR_SCHEMA = T.StructType([
+    T.StructField("cache_key", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
 ROW_SCHEMA = T.StructType([
     T.StructField("cache_key", T.StringType()),
     T.StructField("fetch_id", T.LongType()),
@@ -30,15 +34,27 @@ ROW_SCHEMA = T.StructType([
 ])
 
 
-def _parse_batch(batch: DataFrame, epoch: int, out: str) -> None:
+def _parse_batch(batch: DataFrame, epoch: int, out: str, fold_every: int = FOLD_EVERY) -> None:
     newest = latest_pages(batch).persist()
     write_epoch(newest.select("cache_key", "fetched_at", "fetch_id"), f"{out}/versions", epoch)
-    parsed = parse_gamelogs(newest.select("cache_key", "url", "html", "fetch_id"))
+    parsed = parse_gamelogs(newest.select("cache_key", "url", "html", "fetch_id")).persist()
     rows = parsed.where(F.col("error").isNull()).join(
         newest.select("cache_key", "fetch_id"), "cache_key"
     ).select("cache_key", "fetch_id", "rk", "points")
     write_epoch(rows, f"{out}/rows", epoch)
+    write_epoch(parsed.where(F.col("error").isNotNull()).select("cache_key", "error"), f"{out}/errors", epoch)
+    parsed.unpersist()
     newest.unpersist()
+    if is_fold_due(epoch, fold_every):
+        spark = batch.sparkSession
+        fold_epochs(spark, f"{out}/rows", ROW_SCHEMA, epoch - 1, lambda rows: _of_newest(spark, rows, out))
+        fold_epochs(spark, f"{out}/versions", VERSION_SCHEMA, epoch - 1, lambda rows: newest_versions(rows, "cache_key", "fetched_at", "fetch_id"))
+
+
+def _of_newest(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Rows of each page's newest version; one delivered twice lands in two epochs and is taken from one."""
+    versions = read_epochs(spark, f"{out}/versions", VERSION_SCHEMA, keep_epoch=True)
+    return rows.join(newest_versions(versions, "cache_key", "fetched_at", "fetch_id"), ["cache_key", "fetch_id", "_epoch"], "left_semi")
 
 
 def start_page_parse(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
@@ -54,10 +70,9 @@ def start_page_parse(spark: SparkSession, source: str, schema: T.StructType, out
 
 def current_rows(spark: SparkSession, out: str) -> DataFrame:
     """Game rows (cache_key, rk, points) of each page's newest version."""
-    versions = read_epochs(spark, f"{out}/versions", VERSION_SCHEMA, keep_epoch=True)
-    newest = versions.groupBy("cache_key").agg(
-        F.max(F.struct("fetched_at", "fetch_id", "_epoch")).alias("v")
-    ).select("cache_key", F.col("v.fetch_id").alias("fetch_id"), F.col("v._epoch").alias("_epoch"))
-    rows = read_epochs(spark, f"{out}/rows", ROW_SCHEMA, keep_epoch=True)
-    # A version delivered twice lands in two epochs; its rows are taken from one.
-    return rows.join(newest, ["cache_key", "fetch_id", "_epoch"], "left_semi").select("cache_key", "rk", "points")
+    return _of_newest(spark, read_epochs(spark, f"{out}/rows", ROW_SCHEMA, keep_epoch=True), out).select("cache_key", "rk", "points")
+
+
+def failed_pages(spark: SparkSession, out: str) -> DataFrame:
+    """cache_key and error of every page version that failed to parse."""
+    return read_epochs(spark, f"{out}/errors", ERROR_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from courtbook.operators.sources import latest_loads, symbol_segments
-from courtbook.streaming.sinks import file_stream, read_epochs, write_epoch
+from courtbook.streaming.sinks import FOLD_EVERY, file_stream, fold_epochs, is_fold_due, newest_versions, read_epochs, write_epoch
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -30,12 +30,22 @@ SYMBOL_SCHEMA = T.StructType([
 ])
 
 
-def _index_batch(batch: DataFrame, epoch: int, out: str) -> None:
+def _index_batch(batch: DataFrame, epoch: int, out: str, fold_every: int = FOLD_EVERY) -> None:
     newest = latest_loads(batch).persist()
     write_epoch(newest.select("path", "loaded_at", "file_id"), f"{out}/versions", epoch)
     symbols = symbol_segments(newest.where(F.col("text").isNotNull()).select("path", "file_id", "text"))
     write_epoch(symbols.select("path", "file_id", "line_no", "kind", "name"), f"{out}/symbols", epoch)
     newest.unpersist()
+    if is_fold_due(epoch, fold_every):
+        spark = batch.sparkSession
+        fold_epochs(spark, f"{out}/symbols", SYMBOL_SCHEMA, epoch - 1, lambda rows: _of_newest(spark, rows, out))
+        fold_epochs(spark, f"{out}/versions", VERSION_SCHEMA, epoch - 1, lambda rows: newest_versions(rows, "path", "loaded_at", "file_id"))
+
+
+def _of_newest(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Symbols of each path's newest load; one delivered twice lands in two epochs and is taken from one."""
+    versions = read_epochs(spark, f"{out}/versions", VERSION_SCHEMA, keep_epoch=True)
+    return rows.join(newest_versions(versions, "path", "loaded_at", "file_id"), ["path", "file_id", "_epoch"], "left_semi")
 
 
 def start_symbol_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
@@ -51,10 +61,4 @@ def start_symbol_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def current_symbols(spark: SparkSession, out: str) -> DataFrame:
     """path, line_no, kind, name of each path's newest load."""
-    versions = read_epochs(spark, f"{out}/versions", VERSION_SCHEMA, keep_epoch=True)
-    newest = versions.groupBy("path").agg(
-        F.max(F.struct("loaded_at", "file_id", "_epoch")).alias("v")
-    ).select("path", F.col("v.file_id").alias("file_id"), F.col("v._epoch").alias("_epoch"))
-    symbols = read_epochs(spark, f"{out}/symbols", SYMBOL_SCHEMA, keep_epoch=True)
-    # A version delivered twice lands in two epochs; its rows are taken from one.
-    return symbols.join(newest, ["path", "file_id", "_epoch"], "left_semi").select("path", "line_no", "kind", "name")
+    return _of_newest(spark, read_epochs(spark, f"{out}/symbols", SYMBOL_SCHEMA, keep_epoch=True), out).select("path", "line_no", "kind", "name")

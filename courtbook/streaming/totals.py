@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from courtbook.operators.lines import scoring_games
-from courtbook.streaming.sinks import file_stream, read_epochs, write_epoch
+from courtbook.streaming.sinks import FOLD_EVERY, file_stream, fold_epochs, is_fold_due, read_epochs, write_epoch
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType()),
@@ -17,6 +17,13 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
+def write_totals(totals: DataFrame, epoch: int, out: str, fold_every: int = FOLD_EVERY) -> None:
+    """Write the changed totals of a micro-batch; now and then fold the earlier ones into a base table."""
+    write_epoch(totals, out, epoch)
+    if is_fold_due(epoch, fold_every):
+        fold_epochs(totals.sparkSession, out, TOTALS_SCHEMA, epoch - 1, _latest)
+
+
 def start_player_totals(spark: SparkSession, source: str, schema: T.StructType, out: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -34,16 +41,17 @@ def start_player_totals(spark: SparkSession, source: str, schema: T.StructType,
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: write_epoch(df, out, epoch))
+        .foreachBatch(lambda df, epoch: write_totals(df, epoch, out))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
+def _latest(updates: DataFrame) -> DataFrame:
+    latest = updates.groupBy("player_id").agg(F.max(F.struct("_epoch", "total_points", "games_played")).alias("v"))
+    return latest.select("player_id", "v.*")
+
+
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
     """Each player's latest emitted totals (the highest epoch that updated it)."""
-    updates = read_epochs(spark, out, TOTALS_SCHEMA, keep_epoch=True)
-    latest = updates.groupBy("player_id").agg(
-        F.max(F.struct("_epoch", "total_points", "games_played")).alias("v")
-    )
-    return latest.select("player_id", "v.total_points", "v.games_played")
+    return _latest(read_epochs(spark, out, TOTALS_SCHEMA, keep_epoch=True)).drop("_epoch")

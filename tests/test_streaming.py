@@ -6,11 +6,14 @@ import time
 from pyspark.sql import functions as F
 
 from courtbook.operators.lines import classify_lines
+from courtbook.operators.pages import latest_pages, parse_gamelogs
+from courtbook.operators.sources import latest_texts, symbol_blocks
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.tables import read_table
 from courtbook.streaming.lines_to_staging import quarantined_lines, staged_lines, start_lines_to_staging
+from courtbook.streaming import page_parse, symbol_stream
 from courtbook.streaming.sinks import read_epochs, write_epoch
-from courtbook.streaming.totals import current_totals, start_player_totals
+from courtbook.streaming.totals import TOTALS_SCHEMA, current_totals, start_player_totals, write_totals
 from tests.compare import rows_of
 
 
@@ -64,3 +67,29 @@ def test_replayed_epoch_replaces_its_output(spark):
     write_epoch(df, out, 1)
     write_epoch(df, out, 1)          # the same micro-batch run again after a failure
     assert read_epochs(spark, out, df.schema).count() == 4
+
+
+def test_readers_open_the_base_and_the_epochs_since(spark):
+    out = tempfile.mkdtemp(prefix="totals-") + "/sink"
+    for epoch in range(11):
+        totals = spark.createDataFrame([(1, 10 * epoch, epoch), (epoch + 2, 5, 1)], TOTALS_SCHEMA).coalesce(1)
+        write_totals(totals, epoch, out, fold_every=4)
+        if epoch in (4, 9):
+            write_totals(totals, epoch, out, fold_every=4)  # the same micro-batch run again
+    got = {r.player_id: (r.total_points, r.games_played) for r in current_totals(spark, out).collect()}
+    assert got == {1: (100, 10), **{k + 2: (5, 1) for k in range(11)}}
+    folders = {name.split("/sink/")[1].split("/")[0] for name in read_epochs(spark, out, TOTALS_SCHEMA).inputFiles()}
+    assert folders == {"_base=7", "_epoch=8", "_epoch=9", "_epoch=10"}
+
+
+def test_folded_pages_and_symbols_equal_the_batch_results(spark, sf001):
+    out = tempfile.mkdtemp(prefix="folded-")
+    cache, files = read_table(spark, sf001, "page_cache"), read_table(spark, sf001, "source_files")
+    for epoch in range(5):
+        page_parse._parse_batch(cache.where(F.col("fetch_id") % 5 == epoch), epoch, f"{out}/pages", fold_every=2)
+        symbol_stream._index_batch(files.where(F.col("file_id") % 5 == epoch), epoch, f"{out}/symbols", fold_every=2)
+    got, want = page_parse.current_rows(spark, f"{out}/pages"), parse_gamelogs(latest_pages(cache)).select("cache_key", "rk", "points")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    got, want = symbol_stream.current_symbols(spark, f"{out}/symbols"), symbol_blocks(latest_texts(files)).drop("code")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert page_parse.failed_pages(spark, f"{out}/pages").count() == 0

@@ -56,17 +56,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_valid(lines: DataFrame) -> DataFrame:
-    """Stage-ready lines: a player, a known non-error status, sane counts."""
-    s = status_clean("status")
-    return lines.where(
-        F.col("player_id").isNotNull()
-        & s.isin("final", "dnp", "inactive")
-        & (F.col("points").isNull() | (F.col("points") >= 0))
-        & (F.col("minutes").isNull() | F.col("minutes").between(0, 60))
-    )
-
-
 def late_lines_report(lines: DataFrame) -> DataFrame:
     """Per load batch, the lines scraped more than 30 days after tip-off.
 

@@ -16,8 +16,8 @@ Positions and epochs come from running counts over the log (chunked by day,
 so the log is never sorted in one task). For each add call the distinct
 predicates used later in its epoch are listed from the log alone, through
 each predicate's last use per epoch; the lists are bounded by the number of
-distinct predicates and broadcast with a checked size. The lines themselves are
-never shuffled: each row's list of true predicates is compared with the list of its
+distinct predicates. A small schedule of add calls is broadcast and the lines are not
+shuffled: each row's list of true predicates is compared with the list of its
 add call. Predicates are the log's own SQL conditions, parsed by Spark on the driver.
 """
 
@@ -27,29 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.operators.prefix import running_sums
-from courtbook.session import checkpoint_root
+from courtbook.session import checkpoint_root, work_dir
 from courtbook.sources.layered import is_true
 
 ADDING = ("append", "replace")
-# Limits of the add-call schedule that is broadcast to the lines: rows (add calls) and the
-# predicate ids listed over all of them, which can be many per row.
-MAX_BROADCAST_ADDS = 1_000_000
-MAX_BROADCAST_PREDICATE_REFS = 5_000_000
-
-
-def _broadcast_if_bounded(schedule: DataFrame) -> DataFrame:
-    """Hint a broadcast of the schedule when both its rows and its list entries are bounded.
-
-    Beyond either bound the lines are joined to it by a shuffle on batch_id,
-    where adaptive execution splits a batch holding many lines.
-    """
-    size = schedule.agg(
-        F.count(F.lit(1)).alias("adds"),
-        F.coalesce(F.sum(F.size("_later_preds")), F.lit(0)).alias("refs"),
-    ).first()
-    if size["adds"] <= MAX_BROADCAST_ADDS and size["refs"] <= MAX_BROADCAST_PREDICATE_REFS:
-        return F.broadcast(schedule)
-    return schedule
 
 
 def normalised_log(actions: DataFrame, dataset: str) -> DataFrame:
@@ -129,7 +110,10 @@ def _added_rows(actions: DataFrame, lines: DataFrame, dataset: str) -> tuple[Dat
         F.col("close_seq").alias("_close_seq"),
         F.col("close_promotes").alias("_close_promotes"),
     )
-    add_side = _broadcast_if_bounded(schedule)
+    # Written out, the schedule has a known size, from which the planner picks the join with the lines.
+    path = f"{work_dir(log.sparkSession, 'add_schedule')}/schedule"
+    schedule.write.parquet(path)
+    add_side = log.sparkSession.read.schema(schedule.schema).parquet(path)
 
     # Each predicate is evaluated once per line, however many calls use it.
     met = [F.when(is_true(text), F.lit(i)) for i, text in enumerate(predicates, start=1)]

@@ -218,15 +218,12 @@ def test_load_outcomes_match_a_model(spark, sf001, real_log):
         assert row[3] == sum(row[4:])
 
 
-def test_replay_without_broadcast_gives_the_same_rows(spark, sf001, monkeypatch):
-    # Beyond the broadcast bounds the lines are joined to the schedule by a shuffle instead.
-    from courtbook.plans import staging_replay
-
+def test_replay_without_broadcast_gives_the_same_rows(spark, sf001):
+    # The lines are joined to a schedule too large to be broadcast by a shuffle instead.
     lines = read_table(spark, sf001, "game_lines")
     actions = made_up_actions(spark, lines)
     broadcast = fates(actions, lines, "box_scores").select("layer", *GAME_LINE_COLUMNS).toPandas()
-    monkeypatch.setattr(staging_replay, "MAX_BROADCAST_ADDS", 0)
-    # Without the hint the planner would still broadcast a small schedule by its size; turn that off.
+    # The planner would broadcast this small schedule by its size; turn that off.
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     for key in keys:
         spark.conf.set(key, "-1")

@@ -9,11 +9,11 @@ with that many flips finds every one; cosines of the vectors then rank them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtbook.llm.storage import stored
@@ -66,10 +66,11 @@ def learn_radius(sample: np.ndarray, coded: np.ndarray, k: int, recall: float) -
 
 
 class SubstringIndex:
-    """Codes of one block of vectors, found through each of their substrings."""
+    """One block of unit vectors, found through each substring of their codes."""
 
-    def __init__(self, coded: np.ndarray) -> None:
-        self.coded = coded
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, mean: np.ndarray, rotation: np.ndarray) -> None:
+        self.ids, self.vectors, self.mean, self.rotation = ids, vectors, mean, rotation
+        self.coded = coded = codes(vectors, mean, rotation)
         self.order = [np.argsort(part, kind="stable") for part in coded.T]
         self.edges = [np.searchsorted(part[order], np.arange((1 << _SUBSTRING_BITS) + 1)) for part, order in zip(coded.T, self.order, strict=True)]
 
@@ -85,6 +86,22 @@ class SubstringIndex:
         places = np.flatnonzero(found)
         return places[np.bitwise_count(self.coded[places] ^ code).sum(axis=1) <= radius]
 
+    def nearest(self, asked: np.ndarray, vectors: np.ndarray, k: int, radius: int) -> list[pa.Array]:
+        """``(query id, id, cosine)`` of the ``k`` nearest within ``radius``, or in the narrowest wider one that holds so many."""
+        found = []
+        for query, vector, code in zip(asked, vectors, codes(vectors, self.mean, self.rotation), strict=True):
+            reach = radius
+            while True:
+                places = self.within(code, reach)
+                places = places[self.ids[places] != query]
+                if len(places) >= k or reach >= _SUBSTRING_BITS * len(code):
+                    break
+                reach += len(code)
+            score = (self.vectors[places] * vector).sum(axis=1)
+            best = np.lexsort((self.ids[places], -score))[:k]
+            found.append((np.full(len(best), query), self.ids[places][best], score[best]))
+        return [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+
 
 _FLIPS: dict[int, np.ndarray] = {}
 
@@ -98,61 +115,63 @@ def flips(most: int) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            recall: float = 0.98, sample_rows: int = 20_000,
-            block_rows: int = 50_000, query_rows: int = 500) -> DataFrame:
+            recall: float = 0.98, sample_rows: int = 20_000, block_rows: int = 50_000) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for every query row.
 
     ``queries`` is the condition on ``vectors`` that picks the queries. The rotation and the
-    search radius are learned from ``sample_rows`` rows at most; every row is indexed, in
-    blocks of about ``block_rows``, and each block of ``query_rows`` queries meets each of them. Where a
+    search radius are learned from ``sample_rows`` rows at most; every row is indexed once, in
+    blocks of about ``block_rows``, and the queries are sent to the blocks. Where a
     block has fewer than ``k`` codes in the radius, it is widened until there are enough, so a
     query gets all candidates if there are fewer than ``k``. Scores are cosines in double
     precision; ties go to the smaller id. Vectors that are null, zero, hold null or
     non-finite components, or differ in length from most take no part. Rows with a query's
     own id aren't its candidates, and repeated rows count once.
     """
-    rows = (vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"), queries.alias("asked"))
+    rows = (vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"), queries.alias("asked"))
             .where(F.col("vec_id").isNotNull() & usable(F.col("v"))).dropDuplicates(["vec_id", "v"]))
     lengths = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    result = "query_id long, rank int, vec_id long, score double"
     if not lengths:
-        return vectors.sparkSession.createDataFrame([], result)
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = stored(rows.where(F.size("v") == lengths[0]["n"]), "vectors")
-    total, asked = rows.agg(F.count("*"), F.count_if("asked")).first()
+    total = rows.count()
     share = min(1.0, 1.2 * sample_rows / total)
     sample = unit(np.array([r["v"] for r in rows.select("v").sample(share, seed=1).limit(sample_rows).collect()]
                            or [rows.first()["v"]]))
     mean, rotation = learn_rotation(sample)
     radius = learn_radius(sample, codes(sample, mean, rotation), k, recall)
-    blocks, query_blocks = -(-total // block_rows), max(1, -(-asked // query_rows))
-
-    def search(_: tuple, query: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if query.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        wanted, own = unit(np.stack(query["v"])), unit(np.stack(block["v"]))
-        index, ids, found = SubstringIndex(codes(own, mean, rotation)), block["vec_id"].to_numpy(), []
-        for qid, vector, code in zip(query["vec_id"], wanted, codes(wanted, mean, rotation), strict=True):
-            reach = radius
-            while True:
-                places = index.within(code, reach)
-                places = places[ids[places] != qid]
-                if len(places) >= k or reach >= _SUBSTRING_BITS * len(code):
-                    break
-                reach += len(code)
-            score = (own[places] * vector).sum(axis=1)
-            best = np.lexsort((ids[places], -score))[:k]
-            found.append(pd.DataFrame({"query_id": qid, "vec_id": ids[places][best], "score": score[best]}))
-        return pd.concat(found)
-
-    # Both sides need keys of the same type: equal numbers of other types are dealt to other tasks.
-    def spread(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
-
-    left = spread(rows.where("asked"), "q", query_blocks, "b", blocks).groupBy("q", "b")
-    right = spread(rows, "b", blocks, "q", query_blocks).groupBy("q", "b")
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score double")
-    # Each query has k rows from each block: the smallest k of (-score, id) are its answer.
-    best = found.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("best"))
-    return (best.select("query_id", F.posexplode(F.slice("best", 1, k)).alias("at", "hit"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.far")).alias("score")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, index = -1, [], None
+        for block, asking, ids, vectors in _runs(batches):
+            own = unit(vectors)
+            if not asking:
+                if block != number:
+                    number, held, index = block, [], None
+                held.append((ids, own))
+            elif block == number:
+                if index is None:
+                    index = SubstringIndex(*map(np.concatenate, zip(*held, strict=True)), mean, rotation)
+                    held = []
+                yield pa.RecordBatch.from_arrays(index.nearest(ids, own, k, radius), ["query_id", "vec_id", "score"])
+
+    blocks = -(-total // block_rows)
+    indexed = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asking"), "vec_id", "v")
+    asked = rows.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asking"), "vec_id", "v")
+    # A block's vectors come first and its queries after them, so that only the vectors are held.
+    found = (indexed.unionByName(asked).repartition(blocks, "block").sortWithinPartitions("block", "asking")
+             .mapInArrow(search, "query_id long, vec_id long, score double"))
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """Consecutive rows ``(block, asking, id, vector)`` that agree in the first two, as arrays."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        block, asking, ids = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
+        vectors = batch.column(3).flatten().to_numpy().reshape(len(ids), -1)
+        edges = np.flatnonzero((block[1:] != block[:-1]) | (asking[1:] != asking[:-1])) + 1
+        for start, stop in pairwise([0, *edges.tolist(), len(ids)]):
+            yield int(block[start]), bool(asking[start]), ids[start:stop], vectors[start:stop]

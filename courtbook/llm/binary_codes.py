@@ -158,7 +158,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
     indexed = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asking"), "vec_id", "v")
     asked = rows.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asking"), "vec_id", "v")
     # A block's vectors come first and its queries after them, so that only the vectors are held.
-    found = (indexed.unionByName(asked).repartition(blocks, "block").sortWithinPartitions("block", "asking")
+    found = (indexed.unionByName(asked).repartitionById(blocks, "block").sortWithinPartitions("block", "asking")
              .mapInArrow(search, "query_id long, vec_id long, score double"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)

@@ -1,18 +1,22 @@
-"""SentencePiece encoding and decoding as a shortest path through a transducer.
-
-Three parts are composed with each text: the normaliser, which marks spaces and the start;
-the pieces, each an arc over its characters; and byte fallback for characters without a
-piece. A byte-pair model joins neighbours in a fixed order, which a path can only
-keep if no two neighbouring pieces would be joined otherwise. An arc therefore costs 1 after a piece
-that it may follow, and is closed after any other. In the tropical semiring the
-shortest path is then the model's own segmentation.
+"""SentencePiece encoding and decoding as the cheapest path through a weighted transducer.
+
+Three machines are compiled into one. The normaliser reads a space and writes a mark, and
+writes one before the text. The pieces read their characters and write an id. Byte fallback
+reads any character without a piece and writes an id for each of its bytes. Composed with
+a text, they give arcs between places of the text, and the cheapest path in the tropical
+semiring (costs add up along a path, the least one wins) is the segmentation.
+
+An id costs 1. A byte-pair model joins neighbours in a fixed order, so two pieces can only
+follow each other if that order wouldn't have joined them otherwise; after any other
+piece, an arc costs infinity.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,37 @@ from pyspark.sql import functions as F
 
 _SPACE = "▁"
 # No piece reaches from letters to other characters, so each run is a text of its own.
-_UNIT = regex.compile(r"▁*[\p{L}\p{M}]+|▁*[^\p{L}\p{M}▁]+|▁+")
+_UNIT = regex.compile(r"[ ▁]*[\p{L}\p{M}]+|[ ▁]*[^\p{L}\p{M} ▁]+|[ ▁]+")
+_WRITES = ""  # the key of what a state writes when a piece ends there; all other keys are characters
 _REMEMBERED = 300_000
 
 
+def normaliser() -> dict[str, str]:
+    """What the normaliser writes for the characters that it changes; it has one state."""
+    return {" ": _SPACE}
+
+
+def piece_machine(pieces: Iterable[str]) -> dict:
+    """The start of a machine that reads pieces; each state leads from characters to further states."""
+    start: dict = {}
+    for piece in pieces:
+        state = start
+        for char in piece:
+            state = state.setdefault(char, {})
+        state[_WRITES] = piece
+    return start
+
+
+def compose(first: dict[str, str], second: dict) -> dict:
+    """A machine that reads what ``first`` reads and does what ``second`` does with the result."""
+    states = [second]
+    while states:
+        state = states.pop()
+        states += [after for char, after in state.items() if char != _WRITES]
+        state.update({char: state[written] for char, written in first.items() if written in state})
+    return second
+
+
 class PieceTransducer:
     """Encoder and decoder of one byte-pair model, given as the bytes of its file."""
 
@@ -39,11 +70,10 @@ class PieceTransducer:
         if any(not _UNIT.fullmatch(piece) for piece in self.ids):
             raise ValueError("pieces that reach over a space or the end of a word aren't supported")
         self.scores = {piece: spm.get_score(i) for piece, i in self.ids.items()}
-        # Every beginning of a piece, and whether it is a whole one.
-        self.starts = {piece[:n]: piece[:n] in self.ids for piece in self.ids for n in range(1, len(piece) + 1)}
         self.bytes = [spm.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts = {i: piece.replace(_SPACE, " ").encode() for piece, i in self.ids.items()}
         self.texts |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.start = compose(normaliser(), piece_machine(self.ids))
         self.follows: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
 
@@ -72,32 +102,33 @@ class PieceTransducer:
             border -= at < border
 
     def shortest_path(self, unit: str) -> list[str]:
-        """The pieces of a text without inner spaces.
+        """The pieces on the cheapest path through the composition with a text without inner spaces.
 
-        Only one open path leads to each place, so the first one found is the shortest.
-        Trying the longest arcs first finds it after few others.
+        All open paths to a place end in the same piece, so a place needs only one state.
         """
-        size, at, starts, follows = len(unit), 0, self.starts, self.follows
-        last, arcs = [""] * (size + 1), []
-        while at < size:
-            # A single character always has an arc: its piece, or else its bytes.
-            before = last[at]
-            arcs.append((before, unit[at], at + 1))
-            for end in range(at + 2, size + 1):
-                piece = unit[at:end]
-                if piece not in starts:
-                    break
-                if starts[piece] and not last[end]:
-                    arcs.append((before, piece, end))
-            while True:
-                before, piece, at = arcs.pop()
-                if last[at]:
-                    continue
+        size, start, follows = len(unit), self.start, self.follows
+        cost, last = [0.0] + [inf] * size, [""] * (size + 1)
+        for at, char in enumerate(unit):
+            here, before = cost[at], last[at]
+            if here == inf:
+                continue
+            state = start.get(char)
+            if state is None or _WRITES not in state:  # byte fallback
+                arcs = [(at + 1, char, here + len(char.encode()))]
+            else:
+                arcs = []
+            end = at
+            while state:
+                end += 1
+                piece = state.get(_WRITES)
+                if piece and here + 1 < cost[end]:
+                    arcs.append((end, piece, here + 1))
+                state = state.get(unit[end]) if end < size else None
+            for end, piece, total in arcs:
                 fits = not before or follows.get((before, piece))
                 if fits or (fits is None and self.may_follow(before, piece)):
-                    last[at] = piece
-                    break
-        path = []
+                    cost[end], last[end] = total, piece
+        path, at = [], size
         while at:
             path.append(last[at])
             at -= len(last[at])
@@ -111,7 +142,7 @@ class PieceTransducer:
 
     def encode(self, text: str) -> np.ndarray:
         known, parts = self.units, []
-        for unit in _UNIT.findall(_SPACE + text.replace(" ", _SPACE)) if text else ():
+        for unit in _UNIT.findall(" " + text) if text else ():  # read as a space, the mark before the text
             ids = known.get(unit)
             if ids is None:
                 if len(known) >= _REMEMBERED:

@@ -39,6 +39,8 @@ _HASHED_CUTS = np.uint64(15)
 #: Lines of so many words are paragraphs, too.
 _LINE_WORDS = 20
 _TEXTS_AT_ONCE = 64
+#: A task remembers about so many paragraphs that have keys already.
+_REMEMBERED = 1 << 17
 
 
 @dataclass
@@ -159,7 +161,7 @@ def _paragraphs(docs: DataFrame, similarity: float, shingle_words: int, bands: i
     """Every paragraph: its document, first and next word, place in characters, two hashes and band keys.
 
     A line that is one sentence is there twice, the second time ``listed``.
-    A paragraph met before in the same task has no keys, nor has one so short that only an equal
+    A paragraph met shortly before in the same task has no keys, nor has one so short that only an equal
     one is similar enough.
     """
     least = next(n for n in range(1, 1 << 20) if n >= similarity * (n + 1) or similarity == 1)
@@ -173,6 +175,8 @@ def _paragraphs(docs: DataFrame, similarity: float, shingle_words: int, bands: i
                 if found is None or not len(found.pid):
                     continue
                 new = []
+                if len(indexed) > _REMEMBERED:
+                    indexed.clear()
                 for k, (node, size) in enumerate(zip((found.pid ^ found.is_line).tolist(), found.size.tolist(), strict=True)):
                     if size >= least and node not in indexed:
                         indexed.add(node)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtbook.jobs import staging
 from courtbook.operators.batches import layer_progress
-from courtbook.plans.staging_replay import fates, load_outcomes, normalised_log
+from courtbook.plans.staging_replay import fates, kept_lines, load_outcomes, normalised_log
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.files import all_stored_rows
 from courtbook.sources.layered import LayeredTable, SchemaConflict
@@ -341,3 +341,25 @@ def test_purge_keeps_what_readers_see(spark, table):
     assert (bag(table.staged()), bag(table.production())) == (staged, production)
     stored = all_stored_rows(spark, table.staging_path, table.staged().schema)
     assert bag(stored) == staged
+
+
+def test_replay_work_follows_kinds_of_lines_not_repeated_loads(spark):
+    import datetime as dt
+
+    # A made-up log that loads one batch 40 times and names 300 different games in its reviews.
+    lines = spark.range(1000).selectExpr("id AS line_id", "7L AS batch_id", "id % 500 AS game_id", "CAST(id % 3 AS INT) AS points")
+    log = []
+    for load in range(40):
+        log += [("append", None, 7), *(("delete", f" Game_ID = {g} ", None) for g in range(load, 300, 40)),
+                ("delete", "points > 1 AND game_id < 100", None), ("promote", None, None)]
+    actions = spark.createDataFrame(
+        [(i, "box_scores", *call, dt.datetime(2000, 1, 1) + dt.timedelta(hours=i), "tester") for i, call in enumerate(log)],
+        "action_id long, dataset string, action string, predicate string, batch_id long, issued_at timestamp_ntz, issued_by string")
+    kept = kept_lines(actions, lines, "box_scores")
+    found = {r.line_id: r.copies for r in kept.collect()}
+    want = {}
+    for n in range(1000):
+        if not (n % 3 > 1 and n % 500 < 100):
+            want[n] = 39 if n % 500 < 300 else 40
+    assert found == want
+    assert fates(actions, lines, "box_scores").count() == sum(want.values())

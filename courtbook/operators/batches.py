@@ -25,12 +25,13 @@ def layer_progress(layers: dict[str, DataFrame]) -> DataFrame:
     """How far each named layer has got: layer, newest_batch_id, newest_rows, total_rows.
 
     Rows are counted per batch before anything is brought together. An empty layer
-    gives a row with NULL, 0 and 0.
+    gives a row with NULL, 0 and 0. Where a layer has a column ``copies``, a row counts that often.
     """
 
     def progress(name: str, rows: DataFrame) -> DataFrame:
+        copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
         newest = F.max(F.when(F.col("batch_id").isNotNull(), F.struct("batch_id", "count")))
-        return rows.groupBy("batch_id").count().agg(newest.alias("newest"), F.sum("count").alias("total")).select(
+        return rows.groupBy("batch_id").agg(F.sum(copies).alias("count")).agg(newest.alias("newest"), F.sum("count").alias("total")).select(
             F.lit(name).alias("layer"), F.col("newest.batch_id").alias("newest_batch_id"),
             F.coalesce("newest.count", F.lit(0)).alias("newest_rows"), F.coalesce("total", F.lit(0)).alias("total_rows"))
 

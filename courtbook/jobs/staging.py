@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtbook.operators import batches
 from courtbook.operators.lines import classify_lines
 from courtbook.functions.columns import guarded_ratio, status_clean
-from courtbook.plans.staging_replay import fates, load_outcomes
+from courtbook.plans.staging_replay import kept_lines, load_outcomes, repeated
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.session import work_dir
 from courtbook.sources.layered import LayeredTable
@@ -102,15 +102,15 @@ def replayed_box_scores(spark: SparkSession, data_dir: str) -> LayeredTable:
     """The box-score table as the staging log leaves it.
 
     The final staging and production contents are computed in one pass (see
-    ``plans.staging_replay``) and written to a fresh table.
+    ``plans.staging_replay``) and written to a fresh table. A line that the log
+    added several times is stored once, with its number of ``copies``.
     """
     lines = read_table(spark, data_dir, "game_lines")
-    result = fates(read_table(spark, data_dir, "stage_actions"), lines, BOX_SCORES).cache()
+    kept = kept_lines(read_table(spark, data_dir, "stage_actions"), lines, BOX_SCORES)
     table = LayeredTable(spark, work_dir(spark, "replayed_box_scores"), BOX_SCORES, BOX_SCORE_PARTITIONS)
-    table.append(result.where(F.col("layer") == "production").select(*GAME_LINE_COLUMNS))
+    table.append(kept.where(F.col("layer") == "production").select(*GAME_LINE_COLUMNS, "copies"))
     table.promote()
-    table.append(result.where(F.col("layer") == "staging").select(*GAME_LINE_COLUMNS))
-    result.unpersist()
+    table.append(kept.where(F.col("layer") == "staging").select(*GAME_LINE_COLUMNS, "copies"))
     return table
 
 
@@ -120,7 +120,7 @@ def stage_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     both = table.production().withColumn("layer", F.lit("production")).unionByName(
         table.staged().withColumn("layer", F.lit("staging"))
     )
-    return both.select("layer", *GAME_LINE_COLUMNS)
+    return repeated(both).select("layer", *GAME_LINE_COLUMNS)
 
 
 def layer_progress(spark: SparkSession, data_dir: str) -> DataFrame:

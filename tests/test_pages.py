@@ -3,7 +3,9 @@
 import hashlib
 import tempfile
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +268,16 @@ def test_row_span_zero_reaches_to_the_end_of_the_row_group():
     for _, r, c, _, value in table_cells(page):
         rows.setdefault(r, []).append(value)
     assert rows == {0: ["a", "1"], 1: ["a", "2"], 2: ["a", "3"], 3: ["b", "4"]}
+
+
+def test_pages_are_read_from_a_batch_one_by_one():
+    # Twenty made-up pages of a megabyte: a task holds one of them as a Python string, not all.
+    page = "<title>t</title><p>" + "x" * 1_000_000
+    batch = pa.RecordBatch.from_pydict({"cache_key": [str(i) for i in range(20)] + ["none"], "html": [page] * 20 + [None]})
+    tracemalloc.start()
+    try:
+        keys = [key for key, html in ops._pages_of([batch]) if len(html) == len(page)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert keys == [str(i) for i in range(20)] and peak < 5_000_000

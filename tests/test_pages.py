@@ -281,3 +281,8 @@ def test_pages_are_read_from_a_batch_one_by_one():
     finally:
         tracemalloc.stop()
     assert keys == [str(i) for i in range(20)] and peak < 5_000_000
+
+
+def test_elements_of_a_page_carry_no_dictionary_of_their_own():
+    # A page has hundreds of elements; making a dictionary for each costs parsing time and memory.
+    assert not any(hasattr(node, "__dict__") for node in parse_html(MESSY).elements())

@@ -1,22 +1,23 @@
 """Log-linear language model with hashed context features and a class-factored softmax.
 
-``P(word | context) = P(class | context) * P(word | class)``. The class layer is a
+``P(word | context) = P(class | context) * P(word | class, context)``. The class layer is a
 maximum-entropy model over hashed features of the words before: unigram, bigram and two skips.
 Tasks update its weights on their own documents and the updates are averaged, round by
-round. The word layer has one bias per word, whose best fit follows from corpus counts. Its
-table grows with the corpus, so only the most frequent words are sent to the tasks; the others
-meet their counts in a join.
+round. The word layer is a maximum-entropy model, too: each word has a bias and a feature for every
+kind of word that it was seen after. One such feature is active at a time, so the weights that give
+each its smoothed count follow from corpus counts. Their table grows with the corpus; only those of
+the most frequent words are sent to the tasks, the others meet their words in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,14 @@ from courtbook.llm.storage import stored
 _SHAPES = 2048
 _CONTEXTS = 64
 _FEATURES = 5
-_END = b""
+_END = np.uint64(0)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# A random number for each byte; A-Z have those of a-z.
+_BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES[65:91] = _BYTES[97:123]
+_BASE = 0xD1342543DE82EF95
+_BATCH_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -46,31 +53,47 @@ class Settings:
 
 @dataclass(frozen=True)
 class Tokens:
-    """The words of a batch of texts, each text closed by an end token."""
+    """The words of a batch of texts in order, each text closed by an end token."""
 
-    codes: np.ndarray
     starts: np.ndarray
     hashes: np.ndarray
     shapes: np.ndarray
 
+    @property
+    def before(self) -> np.ndarray:
+        """The kind of word before each token: one of ``_CONTEXTS``, by its last letters."""
+        return np.concatenate(([0], self.shapes[:-1])) % _CONTEXTS
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ keys >> np.uint64(32)) * _MIX
+    return keys ^ keys >> np.uint64(29)
+
+
+@cache
+def _powers(base: int, length: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(length, base, np.uint64))))
+
 
 def tokens_of(texts: pa.Array) -> Tokens:
-    """Lower-case words between ASCII white space, by code; null texts have the end token only."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    flat = lists.flatten().dictionary_encode()
-    words = [w.encode() for w in flat.dictionary.to_pylist()]
-    codes = flat.indices.to_numpy().astype(np.int64)
-    size = np.diff(lists.offsets.to_numpy())
-    text = np.repeat(np.arange(len(size)), size)
-    if b"" in words:  # white space at either end leaves empty strings
-        real = codes != words.index(b"")
-        codes, text = codes[real], text[real]
-    size = np.bincount(text, minlength=len(size))
-    codes = np.insert(codes, np.cumsum(size), len(words))
-    words.append(_END)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-    shapes = np.array([1 + xxhash.xxh32_intdigest((b"^" + w)[-3:]) % (_SHAPES - 1) for w in words[:-1]] + [0], np.int64)
-    return Tokens(codes, np.concatenate(([0], np.cumsum(size + 1)[:-1])).astype(np.int64), hashes, shapes)
+    """Lower-case words between ASCII white space; null texts have the end token only.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over all texts at once.
+    """
+    texts = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary()))
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]: ends[-1]]
+    ends = ends[1:] - ends[0]
+    inside = np.concatenate(([False], ~_SPACE[data]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    first, last = edges[::2], edges[1::2]
+    size = 1 << max(16, int(len(data)).bit_length())
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(_BASE, size)[: len(data)])))
+    words = mixed((sums[last] - sums[first]) * _powers(pow(_BASE, -1, 1 << 64), size)[first])
+    letters = [np.where(last - n >= first, _BYTES[data[np.maximum(last - n, 0)]], np.uint64(n)) * np.uint64(2 * n + 1) for n in (1, 2, 3)]
+    shapes = 1 + (mixed(letters[0] ^ letters[1] ^ letters[2]) % np.uint64(_SHAPES - 1)).astype(np.int64)
+    upto = np.searchsorted(first, ends)
+    return Tokens(np.concatenate(([0], upto[:-1] + np.arange(1, len(upto)))), np.insert(words, upto, _END), np.insert(shapes, upto, 0))
 
 
 def context_rows(tokens: Tokens, feature_rows: int) -> np.ndarray:
@@ -78,14 +101,14 @@ def context_rows(tokens: Tokens, feature_rows: int) -> np.ndarray:
 
     Row 0 belongs to a feature that every token has, and isn't listed.
     """
-    word, place = tokens.hashes[tokens.codes], np.arange(len(tokens.codes))
+    word, place = tokens.hashes, np.arange(len(tokens.hashes))
     since = place - np.repeat(tokens.starts, np.diff([*tokens.starts, len(place)]))
     back = [np.where(since >= n, word[np.maximum(place - n, 0)], np.uint64(n)) for n in (1, 2, 3)]
     keys = [back[0], back[0] * _MIX ^ back[1], back[1], back[2]]
     rows = []
     for n, key in enumerate(keys, 2):
-        mixed = (key ^ np.uint64(n)) * _MIX
-        rows.append(((mixed ^ mixed >> np.uint64(32)) * _MIX >> np.uint64(20)).astype(np.int64) % (feature_rows - 1) + 1)
+        spread = (key ^ np.uint64(n)) * _MIX
+        rows.append(((spread ^ spread >> np.uint64(32)) * _MIX >> np.uint64(20)).astype(np.int64) % (feature_rows - 1) + 1)
     return np.stack(rows)
 
 
@@ -128,39 +151,36 @@ def update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.
 
 def _map_texts(texts: DataFrame, schema: str, work) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A few hundred texts at a time keep the arrays small.
-        yield from work(part for batch in batches for at in range(0, batch.num_rows, 512) if (part := batch.slice(at, 512)).num_rows)
+        # A few hundred texts at a time, fewer if they are long, keep the arrays small.
+        def parts() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                step = max(1, min(512, _BATCH_BYTES * batch.num_rows // max(1, batch.nbytes)))
+                yield from (batch.slice(at, step) for at in range(0, batch.num_rows, step))
+
+        yield from work(parts())
 
     return texts.mapInArrow(run, schema)
 
 
-def word_counts(training: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``(h, shape, c)`` of every word and the end token, and how often the shapes follow each context.
+def word_counts(training: DataFrame) -> DataFrame:
+    """``(h, shape, c, after)`` of every word and the end token: ``after`` has its count ``n`` for each kind of word before.
 
     A shape is a hash of the last letters. Words are told apart by 64-bit hashes.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        follows = np.zeros(_SHAPES * _CONTEXTS, np.int64)
-
-        def rows(h: np.ndarray, shape: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(shape.astype(np.int64)), pa.array(n)], ["h", "shape", "n"])
-
         for batch in batches:
             tokens = tokens_of(batch.column(0))
-            shape = tokens.shapes[tokens.codes]
-            before = np.concatenate(([0], shape[:-1])) % _CONTEXTS
-            follows += np.bincount(shape * _CONTEXTS + before, minlength=len(follows))
-            yield rows(tokens.hashes, tokens.shapes, np.bincount(tokens.codes, minlength=len(tokens.hashes)))
-        cells = np.flatnonzero(follows)
-        yield rows(cells.astype(np.uint64), np.full(len(cells), -1), follows[cells])
+            before = tokens.before
+            order = np.lexsort((before, tokens.hashes))
+            h, kind = tokens.hashes[order], before[order]
+            first = np.flatnonzero(np.concatenate(([True], (h[1:] != h[:-1]) | (kind[1:] != kind[:-1]))))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(h[first].view(np.int64)), pa.array(tokens.shapes[order[first]].astype(np.int16)), pa.array(kind[first].astype(np.int8)),
+                pa.array(np.diff(first, append=len(order)))], ["h", "shape", "before", "n"])
 
-    counts = stored(_map_texts(training, "h long, shape long, n long", count).where("n > 0")
-                    .groupBy("h", "shape").agg(F.sum("n").alias("c")), "word-counts")
-    follows = np.zeros(_SHAPES * _CONTEXTS)
-    for row in counts.where("shape = -1").collect():  # at most one row for each shape and context
-        follows[row["h"]] = row["c"]
-    return counts.where("shape >= 0"), follows.reshape(_SHAPES, _CONTEXTS)
+    seen = _map_texts(training, "h long, shape short, before byte, n long", count).groupBy("h", "shape", "before").agg(F.sum("n").alias("n"))
+    return stored(seen.groupBy("h", "shape").agg(F.sum("n").alias("c"), F.collect_list(F.struct("before", "n")).alias("after")), "word-counts")
 
 
 def shape_classes(follows: np.ndarray, classes: int) -> np.ndarray:
@@ -194,7 +214,7 @@ def train(training: DataFrame, classes: np.ndarray, settings: Settings) -> np.nd
             own, seen = start.copy(), np.zeros(len(start), np.int64)
             for batch in batches:
                 tokens = tokens_of(batch.column(0))
-                rows, target = context_rows(tokens, len(own)), classes[tokens.shapes[tokens.codes]]
+                rows, target = context_rows(tokens, len(own)), classes[tokens.shapes]
                 for at in range(0, len(target), settings.minibatch):
                     part = slice(at, at + settings.minibatch)
                     update(own, seen, rows[:, part], target[part], settings.rate)
@@ -217,14 +237,18 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
 
     Returns id, held_out, n_tokens, n_known, train_tokens, base_score (add-one unigram model)
     and score, both as log10 of the text's probability. Unknown words of a class share the
-    probability that words seen once have in it. Null and empty texts are an end token. Rows
+    probability that words seen once have in it, in every context. Null and empty texts are an end token. Rows
     are scored one by one, repeated ones too. A null ``held_out`` counts as false. Without
     training rows the models are uniform over classes and every token is unknown.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     training = rows.where("not held_out").select("text", F.pmod(F.xxhash64("text"), F.lit(settings.rounds)).alias("round"))
-    counts, follows = word_counts(training.select("text"))
-    classes = shape_classes(follows, settings.classes)
+    counts = word_counts(training.select("text"))
+    # At most one row for each shape and kind of word before.
+    follows = counts.select("shape", F.explode("after").alias("a")).groupBy("shape", "a.before").agg(
+        F.sum("a.n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("a.n") == 1).alias("once"), F.count_if(F.col("a.n") == 2).alias("twice")).toPandas()
+    shape, before = follows["shape"].to_numpy(np.int64), follows["before"].to_numpy(np.int64)
+    classes = shape_classes(np.bincount(shape * _CONTEXTS + before, follows["n"].to_numpy(float), _SHAPES * _CONTEXTS).reshape(_SHAPES, _CONTEXTS), settings.classes)
     weights = train(training, classes, settings)
 
     by_shape = counts.groupBy("shape").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).toPandas()
@@ -232,47 +256,66 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     total, vocabulary = int(sums["n"].sum()), int(sums["v"].sum())
     unseen = (sums["once"] + 0.5) / (sums["n"] + 1)
     unseen[0] = 0 if sums["n"][0] else 1
-    with np.errstate(divide="ignore"):
-        log_unseen, log_seen = np.log10(unseen), np.log10((1 - unseen) / np.maximum(sums["n"], 1))
+    each = (1 - unseen) / np.maximum(sums["n"], 1)
     base = -np.log10(total + vocabulary + 1)
 
+    # A context feature's count is lowered by ``discount``; what a context loses goes to all words of the class by their
+    # biases. ``P = (max(n - discount, 0) + lent * bias) / times``, where ``times`` counts the class after such a word.
+    once, twice = follows["once"].sum(), follows["twice"].sum()
+    discount = float((once + 0.5) / (once + 2 * twice + 1))
+    place = classes[shape] * _CONTEXTS + before
+    times, kinds = (np.bincount(place, follows[k].to_numpy(float), settings.classes * _CONTEXTS) for k in ("n", "v"))
+    lent, times = np.where(times > 0, discount * kinds, 1), np.maximum(times, 1)
+
     # Fewer than ``frequent`` words can each make up over one in ``frequent`` tokens.
-    top = counts.where(F.col("c") * settings.frequent > total).select("h", "c").toPandas().sort_values("h")
-    top_hash, top_count = top["h"].to_numpy(np.int64), top["c"].to_numpy(np.int64)
+    top = counts.where(F.col("c") * settings.frequent > total).select("h", "c", "after.before", "after.n").toArrow().combine_chunks().sort_by("h")
+    top_hash, top_count = top["h"].to_numpy(), top["c"].to_numpy()
+    pairs = np.repeat(np.arange(len(top)), pc.list_value_length(top["before"]).to_numpy()) * _CONTEXTS + pc.list_flatten(top["before"]).to_numpy()
+    order = np.argsort(pairs)
+    pairs, pair_count = pairs[order], pc.list_flatten(top["n"]).to_numpy()[order]
+
+    def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``wanted`` are in the sorted ``keys``, and whether they are there."""
+        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+        return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             tokens = tokens_of(batch.column(2))
-            rows = context_rows(tokens, len(weights))
-            group = classes[tokens.shapes]
-            logs = np.concatenate([class_logs(weights, rows[:, at: at + settings.minibatch], group[part]) for at in range(0, len(tokens.codes), settings.minibatch)
-                if len(part := tokens.codes[at: at + settings.minibatch])]) / np.log(10)
-            own = tokens.hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(top_hash, own), max(0, len(top_hash) - 1))
-            known = top_hash[at] == own if len(top_hash) else np.zeros(len(own), bool)
-            c = np.where(known, top_count[at] if len(top_hash) else 0, 1)
-            here = known[tokens.codes]
-            add = lambda values: np.add.reduceat(np.where(here, values[tokens.codes], 0), tokens.starts)
-            rare = tokens.codes[~here]
-            edges = np.concatenate(([0], np.cumsum(np.add.reduceat((~here).astype(np.int64), tokens.starts)))).astype(np.int32)
+            rows, group = context_rows(tokens, len(weights)), classes[tokens.shapes]
+            logs = np.concatenate([class_logs(weights, rows[:, at: at + settings.minibatch], group[at: at + settings.minibatch])
+                                   for at in range(0, len(group), settings.minibatch)]) / np.log(10)
+            own, before = tokens.hashes.view(np.int64), tokens.before
+            place = group * _CONTEXTS + before
+            word, here = find(top_hash, own)
+            c, n = np.zeros(len(own)), np.zeros(len(own))
+            c[here] = top_count[word[here]]
+            pair, met = find(pairs, word[here] * _CONTEXTS + before[here])
+            n[np.flatnonzero(here)[met]] = pair_count[pair[met]]
+            inside = np.log10((np.maximum(n - discount, 0) + lent[place] * c * each[group]) / times[place], out=np.zeros(len(own)), where=here)
+            add = lambda values: np.add.reduceat(values, tokens.starts)
+            edges = np.concatenate(([0], np.cumsum(add((~here).astype(np.int64))))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + np.arange(batch.num_rows)), batch.column(0), batch.column(1),
-                pa.array(np.diff([*tokens.starts, len(tokens.codes)])), pa.array(add(np.ones(len(own), np.int64))),
-                pa.array(add(np.log10(c + 1.0))), pa.array(add(np.log10(c) + log_seen[group]) + np.add.reduceat(logs.astype(float), tokens.starts)),
-                pa.ListArray.from_arrays(edges, pa.array(own[rare])), pa.ListArray.from_arrays(edges, pa.array(group[rare]))],
-                ["row", "id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "groups"])
+                pa.array(np.diff([*tokens.starts, len(own)])), pa.array(add(here.astype(np.int64))), pa.array(add(np.log10(c + 1))), pa.array(add(inside + logs)),
+                pa.ListArray.from_arrays(edges, pa.array(own[~here])), pa.ListArray.from_arrays(edges, pa.array(place[~here].astype(np.int32)))],
+                ["row", "id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "places"])
             row += batch.num_rows
 
     id_type = docs.schema[id_col].dataType.simpleString()
     measured = stored(_map_texts(rows, f"row long, id {id_type}, held_out boolean, n_tokens long, n_known long, base double, "
-                                       "score double, rare array<long>, groups array<long>", measure), "scores")
-    of_group = lambda values: F.get(F.array(*(F.lit(float(v)) for v in values)), F.col("g.groups").cast("int"))
-    rest = (measured.select("row", F.explode(F.arrays_zip("rare", "groups")).alias("g"))
-            .join(counts.select("h", "c"), F.col("g.rare") == F.col("h"), "left")
+                                       "score double, rare array<long>, places array<int>", measure), "scores")
+    places = docs.sparkSession.createDataFrame(
+        [(k, k % _CONTEXTS, *map(float, (lent[k], times[k], each[k // _CONTEXTS], unseen[k // _CONTEXTS]))) for k in range(len(lent))],
+        "place int, before int, lent double, times double, each double, unseen double")
+    n = F.coalesce(F.get("after.n", F.array_position("after.before", F.col("before").cast("byte")).cast("int") - 1), F.lit(0))
+    bias = F.coalesce(F.col("c") * F.col("each"), "unseen")
+    rest = (measured.select("row", F.explode(F.arrays_zip("rare", "places")).alias("g")).select("row", F.col("g.rare").alias("h"), F.col("g.places").alias("place"))
+            .join(counts.select("h", "c", "after"), "h", "left").join(F.broadcast(places), "place")
             .groupBy("row").agg(
                 F.count("c").alias("more_known"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("more_base"),
-                F.sum(F.when(F.col("c").isNull(), of_group(log_unseen)).otherwise(F.log10("c") + of_group(log_seen))).alias("more_score")))
+                F.sum(F.log10((F.greatest(n - discount, F.lit(0.0)) + F.col("lent") * bias) / F.col("times"))).alias("more_score")))
     more = lambda name: F.coalesce(f"more_{name}", F.lit(0))
     return measured.join(rest, "row", "left").select(
         "id", "held_out", "n_tokens", (F.col("n_known") + more("known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -193,6 +193,16 @@ def test_language_model_beats_the_unigram_model(spark):
     assert score(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_language_model_tells_words_of_a_class_apart_by_context(spark):
+    # Words with the same ending share a class, and both are equally frequent.
+    texts = ["the running", "of sitting"] * 200 + ["the running", "the sitting", "of running", "of sitting", "of neverseen"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got, joined = ({r.id: r.score for r in score(docs, F.col("doc_id") >= 400, settings=Settings(frequent=frequent)).collect()}
+                   for frequent in (1 << 21, 1))
+    assert got[400] > got[401] + 1 and got[403] > got[402] + 1
+    assert all(abs(got[k] - joined[k]) < 1e-9 for k in got)  # the same whether weights are sent or joined
+
+
 @pytest.mark.parametrize("counts,sequences", [({8: 3, 2: 3}, 3), ({5: 4, 3: 2, 2: 2}, 3), ({1: 25}, 3), ({7: 2, 3: 1, 1: 5}, 3), ({}, 0)])
 def test_best_fit(counts, sequences):
     places = packing.best_fit(counts, 10).tolist()

@@ -65,6 +65,42 @@ class Tokens:
         return np.concatenate(([0], self.shapes[:-1])) % _CONTEXTS
 
 
+@dataclass(frozen=True)
+class Frequent:
+    """Sorted frequent words with their counts.
+
+    Bit k of a word's ``kinds`` is set if it was seen after kind k of word. Its counts for these kinds stand in ``after``
+    from ``first`` on, so that every task's copy takes little more than a number for each.
+    """
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    kinds: np.ndarray
+    first: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Table) -> Frequent:
+        """From ``h``, ``c``, ``kinds`` and the list ``after``, in any order of words."""
+        order = np.argsort(words["h"].to_numpy())
+        length, after = pc.list_value_length(words["after"]).to_numpy().astype(np.int64), pc.list_flatten(words["after"]).to_numpy()
+        return cls(*(words[k].to_numpy()[order] for k in ("h", "c", "kinds")), (np.cumsum(length) - length)[order],
+                   after.astype(np.min_scalar_type(after.max(initial=0))))
+
+    def look_up(self, hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each token is here, its count, and its count after that kind of word."""
+        c, n = np.zeros(len(hashes)), np.zeros(len(hashes))
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), c, n
+        word = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        here = self.hashes[word] == hashes
+        c[here] = self.counts[word[here]]
+        kinds, bit = self.kinds[word].view(np.uint64), np.uint64(1) << before.astype(np.uint64)
+        met = here & (kinds & bit != 0)
+        n[met] = self.after[self.first[word[met]] + np.bitwise_count(kinds[met] & (bit[met] - np.uint64(1)))]
+        return here, c, n
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     keys = (keys ^ keys >> np.uint64(32)) * _MIX
     return keys ^ keys >> np.uint64(29)
@@ -149,12 +185,12 @@ def update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.
         move(ordered[first].astype(np.int64), np.diff(first, append=len(order)), np.add.reduceat(error.take(order, axis=0), first))
 
 
-def _map_texts(texts: DataFrame, schema: str, work) -> DataFrame:
+def _map_texts(texts: DataFrame, schema: str, work, at_once: int = 512) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A few hundred texts at a time, fewer if they are long, keep the arrays small.
+        # A few texts at a time, fewer if they are long, keep the arrays small.
         def parts() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                step = max(1, min(512, _BATCH_BYTES * batch.num_rows // max(1, batch.nbytes)))
+                step = max(1, min(at_once, _BATCH_BYTES * batch.num_rows // max(1, batch.nbytes)))
                 yield from (batch.slice(at, step) for at in range(0, batch.num_rows, step))
 
         yield from work(parts())
@@ -268,16 +304,10 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     lent, times = np.where(times > 0, discount * kinds, 1), np.maximum(times, 1)
 
     # Fewer than ``frequent`` words can each make up over one in ``frequent`` tokens.
-    top = counts.where(F.col("c") * settings.frequent > total).select("h", "c", "after.before", "after.n").toArrow().combine_chunks().sort_by("h")
-    top_hash, top_count = top["h"].to_numpy(), top["c"].to_numpy()
-    pairs = np.repeat(np.arange(len(top)), pc.list_value_length(top["before"]).to_numpy()) * _CONTEXTS + pc.list_flatten(top["before"]).to_numpy()
-    order = np.argsort(pairs)
-    pairs, pair_count = pairs[order], pc.list_flatten(top["n"]).to_numpy()[order]
-
-    def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where ``wanted`` are in the sorted ``keys``, and whether they are there."""
-        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-        return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+    in_order = F.array_sort("after")
+    kinds = F.aggregate("after", F.lit(0).cast("long"), lambda bits, a: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), a["before"].cast("int"))))
+    top = docs.sparkSession.sparkContext.broadcast(Frequent.of(
+        counts.where(F.col("c") * settings.frequent > total).select("h", "c", kinds.alias("kinds"), in_order["n"].alias("after")).toArrow()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
@@ -288,11 +318,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                                    for at in range(0, len(group), settings.minibatch)]) / np.log(10)
             own, before = tokens.hashes.view(np.int64), tokens.before
             place = group * _CONTEXTS + before
-            word, here = find(top_hash, own)
-            c, n = np.zeros(len(own)), np.zeros(len(own))
-            c[here] = top_count[word[here]]
-            pair, met = find(pairs, word[here] * _CONTEXTS + before[here])
-            n[np.flatnonzero(here)[met]] = pair_count[pair[met]]
+            here, c, n = top.value.look_up(own, before)
             inside = np.log10((np.maximum(n - discount, 0) + lent[place] * c * each[group]) / times[place], out=np.zeros(len(own)), where=here)
             add = lambda values: np.add.reduceat(values, tokens.starts)
             edges = np.concatenate(([0], np.cumsum(add((~here).astype(np.int64))))).astype(np.int32)
@@ -305,7 +331,8 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
 
     id_type = docs.schema[id_col].dataType.simpleString()
     measured = stored(_map_texts(rows, f"row long, id {id_type}, held_out boolean, n_tokens long, n_known long, base double, "
-                                       "score double, rare array<long>, places array<int>", measure), "scores")
+                                       "score double, rare array<long>, places array<int>", measure, at_once=128), "scores")
+    top.destroy()
     places = docs.sparkSession.createDataFrame(
         [(k, k % _CONTEXTS, *map(float, (lent[k], times[k], each[k // _CONTEXTS], unseen[k // _CONTEXTS]))) for k in range(len(lent))],
         "place int, before int, lent double, times double, each double, unseen double")

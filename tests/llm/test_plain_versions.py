@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -93,6 +95,21 @@ def test_base_score_matches_a_plain_unigram_model(spark):
         assert r.base_score == pytest.approx(base, rel=1e-9) and -math.inf < r.score < 0
 
 
+def test_frequent_words_keep_their_counts_in_little_memory():
+    rng = random.Random(26)
+    after = {h: {k: rng.randint(1, 70_000) for k in rng.sample(range(64), rng.randint(1, 64))} for h in rng.sample(range(-10**18, 10**18), 500)}
+    bits = [sum(1 << k for k in own) for own in after.values()]
+    words = maxent_lm.Frequent.of(pa.table({
+        "h": list(after), "c": [sum(own.values()) for own in after.values()], "kinds": np.array(bits, np.uint64).view(np.int64),
+        "after": [[own[k] for k in sorted(own)] for own in after.values()]}))
+    asked = [(h, k) for h in [*after, 5, 10**18] for k in range(64)]
+    here, c, n = words.look_up(np.array([h for h, _ in asked]), np.array([k for _, k in asked]))
+    assert here.tolist() == [h in after for h, _ in asked]
+    assert c.tolist() == [sum(after.get(h, {}).values()) for h, _ in asked]
+    assert n.tolist() == [after.get(h, {}).get(k, 0) for h, k in asked]
+    assert sum(a.nbytes for a in vars(words).values()) <= 4 * sum(map(len, after.values())) + 32 * len(after)
+
+
 def test_repeated_lines_match_a_plain_search(spark):
     rng = random.Random(25)
     rows = [(k, "\n".join(rng.choice(["a", "b ", "\tc", "d", "", " "]) for _ in range(rng.randint(0, 14)))) for k in range(60)]

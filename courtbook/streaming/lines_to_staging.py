@@ -13,10 +13,10 @@ from courtbook.streaming.sinks import file_stream, read_epochs, write_epoch
 
 
 def _route(batch: DataFrame, epoch: int, staging: str, quarantine: str, columns: list[str]) -> None:
-    checked = classify_lines(batch).persist()
+    # Reading and checking the batch's files for each of the two writes takes less than making a copy of it.
+    checked = classify_lines(batch)
     write_epoch(checked.where(F.col("valid")).select(*columns), staging, epoch)
     write_epoch(checked.where(~F.col("valid")).select(*columns, "reason"), quarantine, epoch)
-    checked.unpersist()
 
 
 def start_lines_to_staging(spark: SparkSession, source: str, schema: T.StructType, staging: str,

@@ -11,7 +11,7 @@ from courtbook.operators.sources import latest_texts, symbol_blocks
 from courtbook.schema import GAME_LINE_COLUMNS
 from courtbook.sources.tables import read_table
 from courtbook.streaming.lines_to_staging import quarantined_lines, staged_lines, start_lines_to_staging
-from courtbook.streaming import page_parse, symbol_stream
+from courtbook.streaming import lines_to_staging, page_parse, symbol_stream
 from courtbook.streaming.sinks import read_epochs, write_epoch
 from courtbook.streaming.totals import TOTALS_SCHEMA, current_totals, start_player_totals, write_totals
 from tests.compare import rows_of
@@ -60,6 +60,17 @@ def test_lines_to_staging_exactly_once(spark, odd):
     assert quarantined.where("reason is null").count() == 0
 
 
+def test_a_batch_is_routed_without_keeping_a_copy(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(lines_to_staging, "write_epoch", lambda df, path, epoch: written.update(
+        {path: (df.count(), df._jdf.queryExecution().executedPlan().toString())}))
+    batch = spark.createDataFrame([(1, "final", 9, 30), (None, "final", 9, 30), (2, "dnp", None, None)],
+                                  "player_id long, status string, points long, minutes long")
+    lines_to_staging._route(batch, 0, "staging", "quarantine", batch.columns)
+    assert {path: n for path, (n, _) in written.items()} == {"staging": 2, "quarantine": 1}
+    assert not any("InMemory" in plan for _, plan in written.values())
+
+
 def test_replayed_epoch_replaces_its_output(spark):
     out = tempfile.mkdtemp(prefix="epochs-") + "/sink"
     df = spark.createDataFrame([(1, 10), (2, 20)], "k long, v long")

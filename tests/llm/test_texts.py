@@ -1,6 +1,8 @@
 """Archives, main texts, tokenizing, packing, search and scoring, on rows made up for the tests."""
 
+import cProfile
 import os
+import pstats
 import random
 import zlib
 
@@ -118,6 +120,21 @@ def test_transducer_gives_the_models_own_ids():
         assert ours.decode(ids) == text
 
 
+def test_new_words_are_encoded_together():
+    """A word that wasn't met before takes a step of the search with all others, not many calls of its own."""
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices(["ba", "ler", "tion", "sch", "é"], k=6)) for _ in range(6000)]  # no real words
+    ours, theirs = transducer(model()), sentencepiece.SentencePieceProcessor(model_proto=model())
+    texts = [" ".join(made_up[at: at + 500]) for at in range(0, 6000, 500)]
+    ours.units.clear()
+    with cProfile.Profile() as profile:
+        ids = [*ours.encode_all(texts)]
+    assert [i.tolist() for i in ids] == theirs.encode(texts)
+    assert pstats.Stats(profile).total_calls < 10 * len(set(made_up))
+    long = ["".join(made_up[at: at + 50]) for at in range(0, 6000, 50)]
+    assert [i.tolist() for i in ours.encode_all(long)] == theirs.encode(long)
+
+
 def test_encoding_round_trip(spark):
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate([None, *ODD])], "doc_id long, text string, ids int")
     back = decode_ids(encode_texts(docs, model()), model())
